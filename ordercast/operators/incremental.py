@@ -22,7 +22,7 @@ from ordercast.schemas import FACT_COLUMNS, LANDED_FEED_COLUMNS
 KEY = "order_item_id"
 VERSION = "ingested_at"
 FEED_NAMES = [n for n, _ in LANDED_FEED_COLUMNS]
-STORED_COLUMNS = FACT_COLUMNS + [VERSION, "_tie", "bucket"]
+STORED_COLUMNS = FACT_COLUMNS + [VERSION, "bucket"]
 
 
 def bucket_of(key: F.Column, buckets: int) -> F.Column:
@@ -30,23 +30,22 @@ def bucket_of(key: F.Column, buckets: int) -> F.Column:
 
 
 def _newest_first() -> list[F.Column]:
-    return [F.col(VERSION).desc_nulls_last(), F.col("_tie").desc()]
+    """Newest landing first; rows landed at the same instant are ordered by their staged
+    values, so the survivor never depends on arrival order (rows that stage alike are
+    interchangeable)."""
+    return [F.col(VERSION).desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in FACT_COLUMNS]
 
 
 def stored_versions(feed_rows: DataFrame, buckets: int) -> DataFrame:
     """The newest landed version of each non-null line, staged for storage.
 
-    Verbatim repeats count once.  Rows landed at the same instant with
-    different content are ordered by a content hash (``_tie``), the same on
-    every run, so the merge never depends on arrival order.
+    Rows whose order date does not parse are kept (as deletions), so a line's
+    newest version always decides whether it is in the fact.
     """
-    tagged = (feed_rows.where(F.col(KEY).isNotNull()).select(*FEED_NAMES)
-              .withColumn("_tie", F.xxhash64(*[F.col(c) for c in FEED_NAMES])))
+    staged = stage_order_columns(feed_rows.where(F.col(KEY).isNotNull()), carry=(VERSION,))
     w = Window.partitionBy(KEY).orderBy(*_newest_first())
-    newest = tagged.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
-    staged = stage_order_columns(newest, carry=(VERSION, "_tie"))
-    return staged.select(*FACT_COLUMNS, VERSION, "_tie",
-                         bucket_of(F.col(KEY), buckets).alias("bucket"))
+    newest = staged.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
+    return newest.select(*FACT_COLUMNS, VERSION, bucket_of(F.col(KEY), buckets).alias("bucket"))
 
 
 def stored_schema(spark: SparkSession):

@@ -555,12 +555,7 @@ FROM fct WHERE product_id IS NOT NULL GROUP BY order_week, product_id
 
 # Latest landed version of each line, staged; lines whose newest row has a bad date drop out.
 FACT_INCREMENTAL_MERGE = f"""
-WITH newest AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY order_item_id ORDER BY ingested_at DESC) AS rn
-    FROM (SELECT DISTINCT * FROM order_item_feed WHERE order_item_id IS NOT NULL)
-  ) WHERE rn = 1
-), stg AS (
+WITH staged AS (
   SELECT *, CAST(order_ts AS DATE) AS order_date,
          date_trunc('week', order_ts)::TIMESTAMP AS order_week,
          shipping_days_actual - shipping_days_scheduled AS shipping_delay_days,
@@ -580,9 +575,13 @@ WITH newest AS (
            order_item_profit_ratio AS profit_ratio, order_region AS region,
            order_country AS country, order_state AS state, market, order_status,
            customer_segment, ingested_at
-    FROM newest)
+    FROM order_item_feed WHERE order_item_id IS NOT NULL)
+), newest AS (
+  SELECT *, row_number() OVER (PARTITION BY order_item_id ORDER BY ingested_at DESC NULLS LAST,
+         {", ".join(c.strip() + " ASC NULLS LAST" for c in FACT_COLUMNS.split(","))}) AS rn
+  FROM staged
 )
-SELECT {FACT_COLUMNS}, ingested_at FROM stg WHERE order_ts IS NOT NULL
+SELECT {FACT_COLUMNS}, ingested_at FROM newest WHERE rn = 1 AND order_ts IS NOT NULL
 """
 
 # Weekly demand -------------------------------------------------------------------
@@ -787,3 +786,9 @@ SELECT category_id, units_on_hand, counted_at, count_id FROM (
         WHERE units_on_hand IS NOT NULL AND counted_at <= TIMESTAMP '2022-01-31 23:59:59')
 ) WHERE rn = 1
 """
+
+# The streamed fact ends equal to the merged fact; the streamed weekly aggregate is the
+# weekly aggregate of that fact.
+STREAM_FACT_UPSERT = FACT_INCREMENTAL_MERGE
+STREAM_WEEKLY_ORDERS = (f"WITH fct AS ({FACT_INCREMENTAL_MERGE}), "
+                        f"dim_product AS ({DIM_PRODUCT_SELECT})" + AGG_WEEKLY_ORDERS_SELECT)
