@@ -156,11 +156,13 @@ def best_model(comparison: DataFrame, models: tuple[str, ...] = BASELINE_MODELS,
 
 def best_forecasts(series: DataFrame, best: DataFrame, horizon: int = 4,
                    key: str = "category_id", time: str = "order_week",
-                   value: str = "units_sold", interval_width: float = 0.8) -> DataFrame:
+                   value: str = "units_sold", interval_width: float = 0.8,
+                   models: tuple[str, ...] = ALL_MODELS) -> DataFrame:
     """Refit each series' winning model on all its rows; unrounded forecasts.
 
-    Baselines for every series come from one window pass; fitted models run
-    only on the series they won (a semi join on the winners).
+    ``models`` are the candidates the winners were chosen from.  Baselines for
+    every series come from one window pass; fitted models run only on the
+    series they won (a semi join on the winners).
     """
     z = interval_z(interval_width)
     series = series.where(F.col(value).isNotNull())
@@ -172,7 +174,7 @@ def best_forecasts(series: DataFrame, best: DataFrame, horizon: int = 4,
         "yhat", "yhat_lower", "yhat_upper")
     winners = best.select(key, F.col("best_model").alias("model"))
     out = base.join(winners, [key, "model"])
-    fitted_names = [m for m in ALL_MODELS if m not in BASELINE_MODELS]
+    fitted_names = [m for m in models if m not in BASELINE_MODELS]
     from ordercast.operators import models as fitted
     for m in fitted_names:
         chosen = series.join(winners.where(F.col("model") == m).select(key), key, "left_semi")

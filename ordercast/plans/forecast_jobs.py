@@ -175,15 +175,20 @@ def _best_forecasts(spark, root) -> DataFrame:
         bt.summarize_cv(bt.cross_validate(series, fc.BASELINE_MODELS, **BACKTEST)),
         fc.BASELINE_MODELS)
     best = bt.best_model(comparison, fc.BASELINE_MODELS)
-    return bt.best_forecasts(series, best, horizon=4)
+    return bt.best_forecasts(series, best, horizon=4, models=fc.BASELINE_MODELS)
+
+
+def _exported(spark: SparkSession, df: DataFrame, name: str, order: list) -> DataFrame:
+    """Compute a result once: keep it as Parquet, export it in ``order`` as CSV, return it."""
+    kept = _kept(spark, df, name).orderBy(*order)
+    export_csv(kept, work_folder(spark, "exports") + f"/{name}")
+    return kept
 
 
 def best_model_forecast(spark, root):
     """The winners' four-week forecast, exported as a CSV file with a header row."""
-    table = bt.best_model_forecast(_best_forecasts(spark, root))
-    path = work_folder(spark, "exports") + "/forecast_4w"
-    export_csv(table, path)
-    return table
+    return _exported(spark, bt.best_model_forecast(_best_forecasts(spark, root)), "forecast_4w",
+                     ["category_id", "week"])
 
 
 def forecast_whole_units(spark, root):
@@ -219,9 +224,8 @@ def risk_table(spark, root):
     """Risk from the winners' forecasts and the stand-in stock, exported as CSV."""
     series = filled_series(spark, root)
     table = inv.risk_table(_best_forecasts(spark, root), inv.estimate_stock(series))
-    path = work_folder(spark, "exports") + "/stockout_risk_scores"
-    export_csv(table, path)
-    return table
+    return _exported(spark, table, "stockout_risk_scores",
+                     [F.col("stockout_prob_current").desc_nulls_last(), "category_id"])
 
 
 def risk_table_counted_stock(spark, root):
