@@ -16,7 +16,7 @@ from tests.rows import feed
 def test_order_dates_parse_strictly(spark):
     raw = feed(spark, [{"order_item_id": i, "order_date": d} for i, d in enumerate(
         ["1/1/2018 0:00", "01/31/2018 22:56", "2/30/2018 1:00", "junk", None, "2018-01-02 10:00",
-         ""])])
+         "", "1/1/2018 1:00\n", "1/1/2018 24:00", "1/1/18 1:00"])])
     got = {r.order_item_id: r.order_ts for r in wh.stg_orders(raw).collect()}
     assert got == {0: dt.datetime(2018, 1, 1, 0, 0), 1: dt.datetime(2018, 1, 31, 22, 56)}
 
