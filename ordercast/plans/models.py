@@ -19,6 +19,9 @@ from ordercast.sources.tables import write_table
 STAGING_VIEWS = ["stg_orders", "stg_products", "stg_customers"]
 MART_TABLES = ["dim_date", "dim_product", "dim_customer", "fct_orders", "agg_weekly_orders",
                "agg_shipping_scorecard"]
+# Build order: the fact first, so every later mart reads it instead of the feed.
+BUILD_ORDER = ["fct_orders", "dim_product", "dim_date", "dim_customer", "agg_weekly_orders",
+               "agg_shipping_scorecard"]
 
 
 class Warehouse:
@@ -50,7 +53,9 @@ class Warehouse:
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return wh.dim_date(self.spark, self.calendar_start, self.calendar_days, stg=self.stg_orders)
+        # The fact carries every staged order date, so the calendar start comes
+        # from it (a written fact is scanned instead of re-staging the feed).
+        return wh.dim_date(self.spark, self.calendar_start, self.calendar_days, stg=self.fct_orders)
 
     @cached_property
     def dim_product(self) -> DataFrame:
@@ -58,7 +63,8 @@ class Warehouse:
 
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return wh.dim_customer(self.stg_customers, self.stg_orders)
+        # First order dates come from the fact: its rows and dates are the staged ones.
+        return wh.dim_customer(self.stg_customers, self.fct_orders)
 
     @cached_property
     def fct_orders(self) -> DataFrame:
@@ -87,16 +93,28 @@ class Warehouse:
         """Write every mart in full under ``location`` and read them back from Parquet.
 
         The fact is written first and the later marts read it back, so the
-        feed is staged once.  Returns the table paths.
+        feed is staged once (the product and customer dimensions still read
+        their few columns of the feed).  Returns the table paths.
         """
         paths = {}
-        for name in MART_TABLES:
+        for name in BUILD_ORDER:
             path = f"{location.rstrip('/')}/{name}"
             write_table(getattr(self, name), path)
             self.__dict__[name] = self.spark.read.parquet(path)
             paths[name] = path
         return paths
 
+    @classmethod
+    def from_marts(cls, spark: SparkSession, raw: DataFrame, location: str) -> "Warehouse":
+        """A warehouse whose marts are read from a folder written by :meth:`materialise`.
+
+        Reports then scan the written marts instead of staging the feed again.
+        """
+        built = cls(spark, raw)
+        for name in MART_TABLES:
+            built.__dict__[name] = spark.read.parquet(f"{location.rstrip('/')}/{name}")
+        return built
+
     def register_marts(self) -> None:
         for name in MART_TABLES:
             getattr(self, name).createOrReplaceTempView(name)
