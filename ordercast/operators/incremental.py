@@ -13,7 +13,7 @@ that an older version landing later cannot bring the line back;
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordercast.operators.warehouse import stage_order_columns
@@ -29,11 +29,31 @@ def bucket_of(key: F.Column, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
-def _newest_first() -> list[F.Column]:
-    """Newest landing first; rows landed at the same instant are ordered by their staged
-    values, so the survivor never depends on arrival order (rows that stage alike are
-    interchangeable)."""
-    return [F.col(VERSION).desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in FACT_COLUMNS]
+def _newest_first_key() -> F.Column:
+    """A sort key whose smallest value is the version to keep.
+
+    Newest landing first; rows landed at the same instant are ordered by their
+    staged values (ascending, NULL last), so the survivor never depends on
+    arrival order (rows that stage alike are interchangeable).
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    version = F.timestamp_diff("MICROSECOND", epoch, F.col(VERSION))
+    parts = [F.coalesce(-version, F.lit(2 ** 62))]
+    for c in FACT_COLUMNS:
+        parts.append(F.struct(F.col(c).isNull(), F.col(c)))
+    return F.struct(*parts)
+
+
+def keep_newest(rows: DataFrame) -> DataFrame:
+    """One row per line: the newest version.
+
+    An aggregate (``min_by``), not a window, so the choice is combined map-side:
+    a line landed many times never gathers all its copies in one task.
+    """
+    payload = [c for c in rows.columns if c != KEY]
+    picked = rows.groupBy(KEY).agg(
+        F.min_by(F.struct(*[F.col(c) for c in payload]), _newest_first_key()).alias("_row"))
+    return picked.select(KEY, *[F.col(f"_row.{c}").alias(c) for c in payload])
 
 
 def stored_versions(feed_rows: DataFrame, buckets: int) -> DataFrame:
@@ -43,8 +63,7 @@ def stored_versions(feed_rows: DataFrame, buckets: int) -> DataFrame:
     newest version always decides whether it is in the fact.
     """
     staged = stage_order_columns(feed_rows.where(F.col(KEY).isNotNull()), carry=(VERSION,))
-    w = Window.partitionBy(KEY).orderBy(*_newest_first())
-    newest = staged.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
+    newest = keep_newest(staged.select(*FACT_COLUMNS, VERSION))
     return newest.select(*FACT_COLUMNS, VERSION, bucket_of(F.col(KEY), buckets).alias("bucket"))
 
 
@@ -81,8 +100,7 @@ def merge_into_fact(spark: SparkSession, batch: DataFrame, path: str, buckets: i
     touched = incoming.select("bucket").distinct()
     existing = read_stored(spark, path).join(F.broadcast(touched), "bucket", "left_semi")
     both = existing.select(*STORED_COLUMNS).unionByName(incoming.select(*STORED_COLUMNS))
-    w = Window.partitionBy(KEY).orderBy(*_newest_first())
-    merged = (both.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn"))
+    merged = keep_newest(both).select(*STORED_COLUMNS)
     # The merged rows are about to replace the files they were read from, so
     # cut the lineage in the shared checkpoint folder first.
     merged = merged.checkpoint(eager=True)
