@@ -227,6 +227,8 @@ def holdout_forecasts(split: DataFrame, model: str = "naive", weeks: int = 8,
         steps = baseline_steps(last_train, key, weeks, interval_z(0.8), (model,))
         return steps.select(key, "step", "actual", "yhat")
     from ordercast.operators import models as fitted
+    if callable(model):
+        return fitted.holdout_grouped(split, model, key, time, value, clip=clip)
     if model not in fitted.FITTERS:
         raise KeyError(f"unknown forecasting model: {model!r}")
     return fitted.holdout_grouped(split, fitted.FITTERS[model], key, time, value, clip=clip)
@@ -244,18 +246,21 @@ def holdout_accuracy(split: DataFrame, model: str = "naive", weeks: int = 8,
         round_half_even(F.avg(f), 0).alias("avg_forecast"))
 
 
-def holdout_backtest(split: DataFrame, models: tuple[str, str] = ("additive", "sarima"),
+def holdout_backtest(split: DataFrame, models: tuple = ("additive", "sarima"),
                      weeks: int = 8, key: str = "category_id", time: str = "order_week",
                      value: str = "units_sold") -> DataFrame:
     """Holdout MAPE of two models on unclipped forecasts and the winner per series.
 
-    The first model wins only when strictly better; an undefined score never wins.
+    ``models`` holds two model names, or (label, fitter) pairs.  The first
+    model wins only when strictly better; an undefined score never wins.
     """
-    first, second = models
+    pairs = [m if isinstance(m, tuple) else (m, m) for m in models]
+    (first, _), (second, _) = pairs
     scores = []
-    for m in models:
+    for label, m in pairs:
         steps = holdout_forecasts(split, m, weeks, key, time, value, clip=False)
-        scores.append(steps.groupBy(key).agg(mape(F.col("actual"), F.col("yhat")).alias(f"{m}_mape")))
+        scores.append(steps.groupBy(key).agg(
+            mape(F.col("actual"), F.col("yhat")).alias(f"{label}_mape")))
     both = scores[0].join(scores[1], key, "full")
     a, b = F.col(f"{first}_mape"), F.col(f"{second}_mape")
     winner = (F.when(a.isNotNull() & (b.isNull() | (a < b)), F.lit(first))

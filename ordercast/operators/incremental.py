@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordercast.operators.warehouse import stage_order_columns
+from ordercast.session import checkpoint_root
 from ordercast.schemas import FACT_COLUMNS, LANDED_FEED_COLUMNS
 
 KEY = "order_item_id"
@@ -96,6 +97,7 @@ def merge_into_fact(spark: SparkSession, batch: DataFrame, path: str, buckets: i
     version of each line wins, whichever side it comes from, so replaying a
     batch (for example after a failure) changes nothing.
     """
+    checkpoint_root(spark)
     incoming = stored_versions(batch, buckets)
     touched = incoming.select("bucket").distinct()
     existing = read_stored(spark, path).join(F.broadcast(touched), "bucket", "left_semi")

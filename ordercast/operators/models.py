@@ -121,34 +121,40 @@ def fit_additive(history: pd.DataFrame, horizon: int, interval_width: float = 0.
 
 # Seasonal ARIMA by conditional sum of squares ----------------------------------
 
-def _poly_mul(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.convolve(a, b)
+def _lag_poly(coef: float, lag: int, sign: float) -> np.ndarray:
+    """1 + sign * coef * B^lag."""
+    poly = np.zeros(lag + 1)
+    poly[0], poly[lag] = 1.0, sign * coef
+    return poly
 
 
 def _ar_poly(phi: float, big_phi: float, d: int, big_d: int, s: int) -> np.ndarray:
     """Coefficients of (1 - phi B)(1 - Phi B^s)(1 - B)^d (1 - B^s)^D, lowest power first."""
-    poly = np.array([1.0, -phi])
-    seasonal = np.zeros(s + 1)
-    seasonal[0], seasonal[s] = 1.0, -big_phi
-    poly = _poly_mul(poly, seasonal)
+    poly = np.convolve(_lag_poly(phi, 1, -1.0), _lag_poly(big_phi, s, -1.0))
     for _ in range(d):
-        poly = _poly_mul(poly, np.array([1.0, -1.0]))
-    diff_s = np.zeros(s + 1)
-    diff_s[0], diff_s[s] = 1.0, -1.0
+        poly = np.convolve(poly, np.array([1.0, -1.0]))
     for _ in range(big_d):
-        poly = _poly_mul(poly, diff_s)
+        poly = np.convolve(poly, _lag_poly(1.0, s, -1.0))
     return poly
 
 
-def _residuals(y: np.ndarray, ar: np.ndarray, theta: float) -> np.ndarray:
-    """e_t = sum_j ar_j y_{t-j} - theta e_{t-1}, from the first fully observed t."""
+def _ma_poly(theta: float, big_theta: float, s: int) -> np.ndarray:
+    """Coefficients of (1 + theta B)(1 + Theta B^s)."""
+    return np.convolve(_lag_poly(theta, 1, 1.0), _lag_poly(big_theta, s, 1.0))
+
+
+def _residuals(y: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
+    """e_t = sum_j ar_j y_{t-j} - sum_{j>=1} ma_j e_{t-j}, from the first fully observed t."""
     p = len(ar) - 1
     u = np.convolve(y, ar)[p:len(y)]
-    e = np.empty_like(u)
-    prev = 0.0
-    for i, ui in enumerate(u):
-        prev = ui - theta * prev
-        e[i] = prev
+    lags = [(j, float(ma[j])) for j in range(1, len(ma)) if ma[j] != 0.0]
+    e = np.zeros(len(u))
+    for i in range(len(u)):
+        acc = u[i]
+        for j, m in lags:
+            if i >= j:
+                acc -= m * e[i - j]
+        e[i] = acc
     return e
 
 
@@ -182,64 +188,79 @@ def _nelder_mead(f, x0: np.ndarray, iters: int = 200, step: float = 0.1) -> np.n
     return pts[int(np.argmin(vals))]
 
 
-def _arima_forecast(y: np.ndarray, horizon: int, d: int, big_d: int, s: int,
-                    seasonal_ar: bool, interval_width: float, clip: bool) -> pd.DataFrame:
+def _arima_forecast(y: np.ndarray, horizon: int, order: tuple[int, int, int],
+                    seasonal_order: tuple[int, int, int, int], interval_width: float,
+                    clip: bool) -> pd.DataFrame:
+    """Fit (p,d,q)(P,D,Q,s) with p, q, P, Q in {0, 1} and forecast with psi-weight bands.
+
+    A seasonal term is held at 0 while the differenced history is shorter
+    than one season plus a few points, since it cannot be estimated yet.
+    """
+    p, d, q = order
+    big_p, big_d, big_q, s = seasonal_order
     n = len(y)
     lags = d + big_d * s
     if n - lags < 4:
         raise ValueError("too few observations after differencing")
-    use_sar = seasonal_ar and big_d * s > 0 and (n - lags) > s + 8
+    seasonal_ok = (n - lags) > s + 8
+    names = [k for k, on in (("phi", p), ("theta", q), ("sphi", big_p and seasonal_ok),
+                             ("stheta", big_q and seasonal_ok)) if on]
 
     def unpack(x):
-        phi, theta = np.tanh(x[0]), np.tanh(x[1])
-        big_phi = np.tanh(x[2]) if use_sar else 0.0
-        return phi, theta, big_phi
+        vals = dict(zip(names, np.tanh(x)))
+        return (vals.get("phi", 0.0), vals.get("theta", 0.0), vals.get("sphi", 0.0),
+                vals.get("stheta", 0.0))
 
     def css(x):
-        phi, theta, big_phi = unpack(x)
-        e = _residuals(y, _ar_poly(phi, big_phi, d, big_d, s), theta)
+        phi, theta, sphi, stheta = unpack(x)
+        e = _residuals(y, _ar_poly(phi, sphi, d, big_d, s), _ma_poly(theta, stheta, s))
         val = float(np.dot(e, e))
         return val if np.isfinite(val) else 1e300
 
-    x = _nelder_mead(css, np.zeros(3 if use_sar else 2))
-    phi, theta, big_phi = unpack(x)
-    ar = _ar_poly(phi, big_phi, d, big_d, s)
-    e = _residuals(y, ar, theta)
+    x = _nelder_mead(css, np.zeros(len(names))) if names else np.zeros(0)
+    phi, theta, sphi, stheta = unpack(x)
+    ar, ma = _ar_poly(phi, sphi, d, big_d, s), _ma_poly(theta, stheta, s)
+    e = _residuals(y, ar, ma)
     sigma2 = float(np.dot(e, e)) / max(len(e), 1)
     if not np.isfinite(sigma2):
         raise FloatingPointError("non-finite fit")
-    p = len(ar) - 1
-    hist = list(y)
-    last_e = e[-1] if len(e) else 0.0
+    p_ar, q_ma = len(ar) - 1, len(ma) - 1
+    hist, errs = list(y), list(np.zeros(p_ar)) + list(e)
     preds = []
-    for h in range(1, horizon + 1):
-        val = -float(np.dot(ar[1:], np.array(hist[::-1][:p])))
-        if h == 1:
-            val += theta * last_e
+    for _ in range(horizon):
+        val = -float(np.dot(ar[1:], np.array(hist[::-1][:p_ar])))
+        val += float(np.dot(ma[1:], np.array(errs[::-1][:q_ma]))) if q_ma else 0.0
         preds.append(val)
         hist.append(val)
-    # psi weights of the full model
+        errs.append(0.0)
     psi = np.zeros(horizon)
     psi[0] = 1.0
     for j in range(1, horizon):
-        acc = theta if j == 1 else 0.0
-        for i in range(1, min(j, p) + 1):
-            acc += -ar[i] * psi[j - i]
+        acc = ma[j] if j <= q_ma else 0.0
+        for i in range(1, min(j, p_ar) + 1):
+            acc -= ar[i] * psi[j - i]
         psi[j] = acc
-    sd = np.sqrt(sigma2 * np.cumsum(psi ** 2))
-    half = _z(interval_width) * sd
+    half = _z(interval_width) * np.sqrt(sigma2 * np.cumsum(psi ** 2))
     yhat = np.array(preds)
     return _frame(yhat, yhat - half, yhat + half, clip)
 
 
 def fit_sarima(history: pd.DataFrame, horizon: int, interval_width: float = 0.8,
-               clip: bool = True, season: int = 52) -> pd.DataFrame:
-    """Seasonal ARIMA (1,1,1)(1,1,0,52); ARIMA(1,1,1) when the seasonal fit fails."""
+               clip: bool = True, order: tuple[int, int, int] = (1, 1, 1),
+               seasonal_order: tuple[int, int, int, int] = (1, 1, 0, 52)) -> pd.DataFrame:
+    """Seasonal ARIMA, by default (1,1,1)(1,1,0,52); ARIMA(1,1,1) when the seasonal fit fails."""
     y = history["value"].to_numpy(dtype=float)
     try:
-        return _arima_forecast(y, horizon, 1, 1, season, True, interval_width, clip)
+        return _arima_forecast(y, horizon, order, seasonal_order, interval_width, clip)
     except Exception:
-        return _arima_forecast(y, horizon, 1, 0, season, False, interval_width, clip)
+        return _arima_forecast(y, horizon, (1, 1, 1), (0, 0, 0, seasonal_order[3]),
+                               interval_width, clip)
+
+
+def fit_sarima_seasonal_ma(history: pd.DataFrame, horizon: int, interval_width: float = 0.8,
+                           clip: bool = True) -> pd.DataFrame:
+    """The older holdout run's variant: seasonal order (0,1,1,52)."""
+    return fit_sarima(history, horizon, interval_width, clip, seasonal_order=(0, 1, 1, 52))
 
 
 FITTERS: dict[str, Fitter] = {"additive": fit_additive, "sarima": fit_sarima}

@@ -15,6 +15,7 @@ from ordercast.operators import backtest as bt
 from ordercast.operators import forecasting as fc
 from ordercast.operators import inventory as inv
 from ordercast.operators import series as ser
+from ordercast.operators.models import fit_sarima_seasonal_ma
 from ordercast.plans.models import Warehouse
 from ordercast.session import work_folder
 from ordercast.sources.stock import read_stock_counts
@@ -284,7 +285,9 @@ def holdout_forecast_run(spark, root):
     series = ser.fill_weekly_gaps(ser.top_series(weekly_demand(spark, root), k=5))
     series = _kept(spark, series, "top_series")
     split = bt.holdout_split(series, weeks=8)
-    export_csv(bt.holdout_backtest(split, ("additive", "sarima"), weeks=8), f"{out}/model_accuracy")
+    # The older run's seasonal ARIMA uses seasonal order (0,1,1,52).
+    older = ("additive", ("sarima", fit_sarima_seasonal_ma))
+    export_csv(bt.holdout_backtest(split, older, weeks=8), f"{out}/model_accuracy")
     forecasts = fc.forecast(series, "additive", horizon=4)
     whole = bt.forecast_whole_units(forecasts)
     export_csv(whole, f"{out}/forecast_4w")

@@ -22,6 +22,7 @@ from ordercast.operators import warehouse as wh
 from ordercast.operators.incremental import (
     KEY, current_fact, merge_into_fact, read_stored, stored_versions)
 from ordercast.schemas import LANDED_FEED_SCHEMA
+from ordercast.session import checkpoint_root
 
 PRODUCT_TUPLE_COLUMNS = ["product_id", "product_name", "list_price", "status_flag", "category_id",
                          "category_name", "department_id", "department_name"]
@@ -83,6 +84,7 @@ def _weekly_rows(fct: DataFrame, dim_prod: DataFrame) -> DataFrame:
 def revise_weekly(spark: SparkSession, batch: DataFrame, fact_path: str, products_path: str,
                   weekly_path: str, buckets: int) -> None:
     """Merge one batch into the fact and product tuples, then rebuild the touched weeks."""
+    checkpoint_root(spark)
     stored = read_stored(spark, fact_path)
     incoming = stored_versions(batch, buckets).select(KEY, "order_week", "product_id", "bucket")
     old_dim = wh.dim_product(spark.read.parquet(products_path))
