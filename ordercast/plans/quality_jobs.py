@@ -13,8 +13,6 @@ from ordercast.plans.models import MART_TABLES, STAGING_VIEWS, Warehouse
 from ordercast.session import work_folder
 from ordercast.sources.feed import read_feed
 
-# The test runs pin "today" so that results do not drift with the calendar.
-TEST_AS_OF = "2027-01-09"
 
 
 def _models(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -46,7 +44,8 @@ def late_flag_drift(spark, root):
     return q.check_flag_drift(Warehouse.from_folder(spark, root).fct_orders, min_agreement=95)
 
 
-def future_orders(spark, root, as_of: str | None = TEST_AS_OF):
+def future_orders(spark, root, as_of: str | None = None):
+    """Up to ten fact rows dated after ``as_of`` (default: today)."""
     return q.check_no_future_orders(Warehouse.from_folder(spark, root).fct_orders, as_of, 10)
 
 
@@ -54,7 +53,7 @@ def data_test_run(spark, root):
     """All 39 declared tests over freshly written marts."""
     wh = Warehouse.from_folder(spark, root)
     wh.materialise(work_folder(spark, "warehouse"))
-    return q.quality_report(wh.models(), as_of=TEST_AS_OF)
+    return q.quality_report(wh.models())
 
 
 def table_profiles(spark, root):
@@ -79,7 +78,7 @@ def build_star_schema(spark, root):
     wh.register_views()
     wh.materialise(location)
     wh.register_marts()
-    report = q.quality_report(wh.models(), as_of=TEST_AS_OF)
+    report = q.quality_report(wh.models())
     report.write.parquet(f"{location}/data_test_results")
     kinds = {n: "view" for n in STAGING_VIEWS} | {n: "table" for n in MART_TABLES}
     return _row_counts({n: getattr(wh, n) for n in STAGING_VIEWS + MART_TABLES}, kinds)
