@@ -658,18 +658,22 @@ SELECT f.category_id,
 FROM filled f JOIN s ON f.category_id = s.category_id GROUP BY f.category_id
 """
 
-_POSITIONS = """
+def _positions(key: str = "category_id") -> str:
+    return f"""
 , pos AS (
-  SELECT *, row_number() OVER (PARTITION BY category_id ORDER BY order_week) AS p,
-         count(*) OVER (PARTITION BY category_id) AS n,
-         avg(units_sold) OVER (PARTITION BY category_id ORDER BY order_week
+  SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY order_week) AS p,
+         count(*) OVER (PARTITION BY {key}) AS n,
+         avg(units_sold) OVER (PARTITION BY {key} ORDER BY order_week
              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cmean,
-         stddev_samp(units_sold) OVER (PARTITION BY category_id ORDER BY order_week
+         stddev_samp(units_sold) OVER (PARTITION BY {key} ORDER BY order_week
              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS csd
   FROM filled
 )
 """
 
+
+_POSITIONS = _positions()
+
 MAKE_FOLDS = FILLED_CTES + _POSITIONS + """
 SELECT a.category_id, ((a.p - 104) // 4)::INTEGER AS fold_id, a.order_week AS train_end,
        b.order_week AS test_start, c.order_week AS test_end, a.p::INTEGER AS train_size
@@ -679,11 +683,16 @@ WHERE a.p >= 104 AND (a.p - 104) % 4 = 0 AND a.p + 4 <= a.n AND (a.p - 104) // 4
 """
 
 
+def _seasonal_lookup(key: str, anchor: str, week: str) -> str:
+    """The latest value at or before one season before ``week``, else the anchor's mean."""
+    return (f"coalesce((SELECT s.units_sold FROM pos s WHERE s.{key} = {anchor}.{key} "
+            f"AND s.order_week <= {week} - INTERVAL 364 DAY "
+            f"ORDER BY s.order_week DESC LIMIT 1), {anchor}.cmean)")
+
+
 def _forecast(model: str) -> str:
     point = ("a.units_sold" if model == "naive" else
-             "coalesce((SELECT s.units_sold FROM pos s WHERE s.category_id = a.category_id "
-             "AND s.order_week <= a.order_week + INTERVAL (7 * k) DAY - INTERVAL 364 DAY "
-             "ORDER BY s.order_week DESC LIMIT 1), a.cmean)")
+             _seasonal_lookup("category_id", "a", "a.order_week + INTERVAL (7 * k) DAY"))
     return FILLED_CTES + _POSITIONS + f"""
 , f AS (
   SELECT a.category_id, k::INTEGER AS step, a.order_week + INTERVAL (7 * k) DAY AS week,
@@ -700,62 +709,159 @@ FROM f
 FORECAST_NAIVE = _forecast("naive")
 FORECAST_SEASONAL_NAIVE = _forecast("seasonal_naive")
 
-CV_CTES = FILLED_CTES + _POSITIONS + """
+
+def _cv(series_ctes: str, key: str) -> str:
+    """Baseline backtest CTEs (cv, summary, comparison, best, forecasts) over ``filled``."""
+    return series_ctes + _positions(key) + f"""
 , folds AS (
-  SELECT category_id, ((p - 104) // 4)::INTEGER AS fold_id, p AS train_size, order_week AS train_end,
+  SELECT {key}, ((p - 104) // 4)::INTEGER AS fold_id, p AS train_size, order_week AS train_end,
          units_sold AS last_value, cmean, csd
   FROM pos WHERE p >= 104 AND (p - 104) % 4 = 0 AND p + 4 <= n AND (p - 104) // 4 < 8
 ), steps AS (
   SELECT f.*, k, t.units_sold AS actual, t.order_week AS week,
-         coalesce((SELECT s.units_sold FROM pos s WHERE s.category_id = f.category_id
-                   AND s.order_week <= f.train_end + INTERVAL (7 * k) DAY - INTERVAL 364 DAY
-                   ORDER BY s.order_week DESC LIMIT 1), f.cmean) AS seasonal
+         {_seasonal_lookup(key, "f", "f.train_end + INTERVAL (7 * k) DAY")} AS seasonal
   FROM folds f, range(1, 5) r(k), pos t
-  WHERE t.category_id = f.category_id AND t.p = f.train_size + k
+  WHERE t.{key} = f.{key} AND t.p = f.train_size + k
 ), scored AS (
-  SELECT category_id, 'naive' AS model, fold_id, train_end, train_size, k, week, actual,
+  SELECT {key}, 'naive' AS model, fold_id, train_end, train_size, k, week, actual,
          last_value AS yhat FROM steps
   UNION ALL
-  SELECT category_id, 'seasonal_naive', fold_id, train_end, train_size, k, week, actual,
+  SELECT {key}, 'seasonal_naive', fold_id, train_end, train_size, k, week, actual,
          seasonal FROM steps
 ), cv AS (
-  SELECT category_id, model, fold_id, train_end, min(week) AS test_start, max(week) AS test_end,
+  SELECT {key}, model, fold_id, train_end, min(week) AS test_start, max(week) AS test_end,
          train_size::INTEGER AS train_size,
          avg(CASE WHEN actual <> 0 THEN abs((actual - yhat) / actual) END) * 100 AS mape,
          avg(CASE WHEN abs(actual) + abs(yhat) <> 0
                   THEN abs(actual - yhat) / ((abs(actual) + abs(yhat)) / 2) END) * 100 AS smape,
          avg(abs(actual - yhat)) AS mae, sqrt(avg((actual - yhat) * (actual - yhat))) AS rmse,
          NULL::VARCHAR AS error
-  FROM scored GROUP BY category_id, model, fold_id, train_end, train_size
+  FROM scored GROUP BY {key}, model, fold_id, train_end, train_size
 ), summary AS (
-  SELECT category_id, model, avg(mape) AS mean_mape, median(mape) AS median_mape,
+  SELECT {key}, model, avg(mape) AS mean_mape, median(mape) AS median_mape,
          avg(smape) AS mean_smape, avg(mae) AS mean_mae, avg(rmse) AS mean_rmse,
          count(mape) AS n_folds
-  FROM cv GROUP BY category_id, model
+  FROM cv GROUP BY {key}, model
 ), comparison AS (
-  SELECT category_id,
+  SELECT {key},
          round_even(max(median_mape) FILTER (WHERE model = 'naive'), 1) AS naive,
          round_even(max(median_mape) FILTER (WHERE model = 'seasonal_naive'), 1) AS seasonal_naive
-  FROM summary GROUP BY category_id
+  FROM summary GROUP BY {key}
+), best AS (
+  SELECT {key},
+         CASE WHEN naive IS NOT NULL AND (seasonal_naive IS NULL OR naive <= seasonal_naive)
+              THEN 'naive' ELSE 'seasonal_naive' END AS best_model,
+         least(coalesce(naive, seasonal_naive), coalesce(seasonal_naive, naive)) AS score, naive
+  FROM comparison WHERE naive IS NOT NULL OR seasonal_naive IS NOT NULL
+), forecasts AS (
+  SELECT a.{key}, b.best_model, k::INTEGER AS step, a.order_week + INTERVAL (7 * k) DAY AS week,
+         CASE WHEN b.best_model = 'naive' THEN a.units_sold
+              ELSE {_seasonal_lookup(key, "a", "a.order_week + INTERVAL (7 * k) DAY")} END AS yhat,
+         a.csd AS s
+  FROM pos a JOIN best b ON a.{key} = b.{key}, range(1, 5) r(k) WHERE a.p = a.n
+), bounded AS (
+  SELECT {key}, best_model, step, week, yhat,
+         CASE WHEN s IS NOT NULL THEN greatest(0, yhat - 1.282 * s) END AS yhat_lower,
+         CASE WHEN s IS NOT NULL THEN yhat + 1.282 * s END AS yhat_upper
+  FROM forecasts
 )
 """
 
+
+CV_CTES = _cv(FILLED_CTES, "category_id")
+
 CROSS_VALIDATE_BASELINES = CV_CTES + "SELECT * FROM cv"
 SUMMARIZE_CV = CV_CTES + "SELECT * FROM summary"
 MODEL_COMPARISON = CV_CTES + "SELECT * FROM comparison"
 BEST_MODEL = CV_CTES + """
-SELECT category_id,
-       CASE WHEN naive IS NOT NULL AND (seasonal_naive IS NULL OR naive <= seasonal_naive)
-            THEN 'naive' ELSE 'seasonal_naive' END AS best_model,
-       round_even(least(coalesce(naive, seasonal_naive), coalesce(seasonal_naive, naive)), 1)
-           AS best_mape,
-       round_even(least(coalesce(naive, seasonal_naive), coalesce(seasonal_naive, naive)) - naive, 1)
-           AS vs_naive,
-       round_even((least(coalesce(naive, seasonal_naive), coalesce(seasonal_naive, naive)) - naive)
-                  * 100 / nullif(naive, 0), 1) AS vs_naive_pct
-FROM comparison WHERE naive IS NOT NULL OR seasonal_naive IS NOT NULL
+SELECT category_id, best_model, round_even(score, 1) AS best_mape,
+       round_even(score - naive, 1) AS vs_naive,
+       round_even((score - naive) * 100 / nullif(naive, 0), 1) AS vs_naive_pct
+FROM best
+"""
+
+BEST_MODEL_FORECAST = CV_CTES + """
+SELECT week, category_id, best_model, round_even(yhat, 1) AS forecast_units,
+       round_even(yhat_lower, 1) AS lower_80, round_even(yhat_upper, 1) AS upper_80
+FROM bounded ORDER BY category_id, week
+"""
+
+FORECAST_WHOLE_UNITS = CV_CTES + """
+SELECT week, round_even(greatest(0, yhat), 0) AS forecast_units,
+       round_even(greatest(0, yhat_lower), 0) AS lower_80,
+       round_even(greatest(0, yhat_upper), 0) AS upper_80, category_id
+FROM bounded ORDER BY category_id, week
+"""
+
+_STOCK = """
+, stock AS (
+  SELECT category_id, avg(units_sold) * 1.5 AS current_stock FROM (
+    SELECT *, row_number() OVER (PARTITION BY category_id ORDER BY order_week DESC) AS b
+    FROM filled) WHERE b <= 4 GROUP BY category_id
+), health AS (
+  SELECT f.category_id, round_even(coalesce(s.current_stock, 0), 0)::BIGINT AS current_stock,
+         round_even(f.total, 0)::BIGINT AS forecast_4w,
+         CASE WHEN f.total > coalesce(s.current_stock, 0) THEN 'STOCK-OUT RISK'
+              WHEN coalesce(s.current_stock, 0) > 3 * f.total THEN 'OVERSTOCK RISK'
+              ELSE 'OK' END AS flag
+  FROM (SELECT category_id, sum(round_even(greatest(0, yhat), 0)) AS total FROM bounded
+        GROUP BY category_id) f
+  LEFT JOIN stock s ON f.category_id = s.category_id
+)
 """
 
+INVENTORY_HEALTH = CV_CTES + _STOCK + """
+SELECT category_id, current_stock, forecast_4w, forecast_4w - current_stock AS gap, flag
+FROM health
+"""
+
+DAYS_OF_COVER = CV_CTES + _STOCK + """
+SELECT category_id, current_stock, forecast_4w,
+       current_stock / (nullif(forecast_4w, 0) / 28.0) AS days_of_cover
+FROM health ORDER BY days_of_cover ASC NULLS LAST, category_id
+"""
+
+SHORTFALL_SUMMARY = CV_CTES + _STOCK + """
+SELECT coalesce(sum(forecast_4w), 0)::BIGINT AS total_forecast,
+       coalesce(sum(current_stock), 0)::BIGINT AS total_stock,
+       coalesce(sum(forecast_4w - current_stock), 0)::BIGINT AS total_gap
+FROM health
+"""
+
+_PRODUCT_SERIES = WAREHOUSE_CTES + """
+, weekly AS (
+  SELECT order_week, product_id, coalesce(sum(quantity), 0)::DOUBLE AS units_sold
+  FROM fct WHERE product_id IS NOT NULL GROUP BY order_week, product_id
+), spans AS (
+  SELECT product_id, min(order_week) AS f, max(order_week) AS l FROM weekly GROUP BY product_id
+), grid AS (
+  SELECT product_id, unnest(generate_series(f, l, INTERVAL 7 DAY)) AS order_week FROM spans
+), filled AS (
+  SELECT g.order_week, g.product_id, coalesce(w.units_sold, 0) AS units_sold
+  FROM grid g LEFT JOIN weekly w ON g.product_id = w.product_id AND g.order_week = w.order_week
+)
+"""
+
+PRODUCT_BASELINE_BACKTEST = _cv(_PRODUCT_SERIES, "product_id") + "SELECT * FROM cv"
+
+_FEED_CATEGORY_SERIES = WAREHOUSE_CTES + f"""
+, agg AS ({AGG_WEEKLY_ORDERS_SELECT}),
+weekly AS (
+  SELECT category_id, order_week, coalesce(sum(units_sold::DOUBLE), 0) AS units_sold
+  FROM agg WHERE category_id IS NOT NULL AND order_week IS NOT NULL
+  GROUP BY category_id, order_week
+), spans AS (
+  SELECT category_id, min(order_week) AS f, max(order_week) AS l FROM weekly GROUP BY category_id
+), grid AS (
+  SELECT category_id, unnest(generate_series(f, l, INTERVAL 7 DAY)) AS order_week FROM spans
+), filled AS (
+  SELECT g.order_week, g.category_id, coalesce(w.units_sold, 0) AS units_sold
+  FROM grid g LEFT JOIN weekly w ON g.category_id = w.category_id AND g.order_week = w.order_week
+)
+"""
+
+FEED_CATEGORY_BACKTEST = _cv(_FEED_CATEGORY_SERIES, "category_id") + "SELECT * FROM cv"
+
 HOLDOUT_SPLIT = FILLED_CTES + """
 SELECT *, CASE WHEN row_number() OVER (PARTITION BY category_id ORDER BY order_week DESC) <= 8
                THEN 'test' ELSE 'train' END AS split
@@ -792,3 +898,23 @@ SELECT category_id, units_on_hand, counted_at, count_id FROM (
 STREAM_FACT_UPSERT = FACT_INCREMENTAL_MERGE
 STREAM_WEEKLY_ORDERS = (f"WITH fct AS ({FACT_INCREMENTAL_MERGE}), "
                         f"dim_product AS ({DIM_PRODUCT_SELECT})" + AGG_WEEKLY_ORDERS_SELECT)
+
+INGEST_RAW_FEED = "SELECT * FROM order_item_feed"
+
+FUTURE_ORDERS = WAREHOUSE_CTES + """
+SELECT order_item_id, order_id, order_date FROM fct WHERE order_date > current_date
+ORDER BY order_date DESC, order_item_id ASC NULLS LAST LIMIT 10
+"""
+
+BUILD_STAR_SCHEMA = _MODELS_CTES + f"""
+, scorecard AS ({SCORECARD_SELECT}), agg AS ({AGG_WEEKLY_ORDERS_SELECT})
+SELECT 'stg_orders' AS model, 'view' AS kind, (SELECT count(*) FROM stg) AS row_count
+UNION ALL SELECT 'stg_products', 'view', (SELECT count(*) FROM stg_products)
+UNION ALL SELECT 'stg_customers', 'view', (SELECT count(*) FROM stg_customers)
+UNION ALL SELECT 'dim_date', 'table', (SELECT count(*) FROM dim_date)
+UNION ALL SELECT 'dim_product', 'table', (SELECT count(*) FROM dim_product)
+UNION ALL SELECT 'dim_customer', 'table', (SELECT count(*) FROM dim_customer)
+UNION ALL SELECT 'fct_orders', 'table', (SELECT count(*) FROM fct)
+UNION ALL SELECT 'agg_weekly_orders', 'table', (SELECT count(*) FROM agg)
+UNION ALL SELECT 'agg_shipping_scorecard', 'table', (SELECT count(*) FROM scorecard)
+"""

@@ -69,6 +69,16 @@ JOBS = {
     "holdout_accuracy": (fj.holdout_accuracy, sql.HOLDOUT_ACCURACY),
     "estimate_stock": (fj.estimate_stock, sql.ESTIMATE_STOCK),
     "latest_stock_counts": (fj.latest_stock_counts, sql.LATEST_STOCK_COUNTS),
+    "ingest_raw_feed": (wj.ingest_raw_feed_job, sql.INGEST_RAW_FEED),
+    "build_star_schema": (qj.build_star_schema, sql.BUILD_STAR_SCHEMA),
+    "future_orders": (qj.future_orders, sql.FUTURE_ORDERS),
+    "best_model_forecast": (fj.best_model_forecast, sql.BEST_MODEL_FORECAST),
+    "forecast_whole_units": (fj.forecast_whole_units, sql.FORECAST_WHOLE_UNITS),
+    "inventory_health": (fj.inventory_health, sql.INVENTORY_HEALTH),
+    "days_of_cover": (fj.days_of_cover, sql.DAYS_OF_COVER),
+    "shortfall_summary": (fj.shortfall_summary, sql.SHORTFALL_SUMMARY),
+    "product_baseline_backtest": (fj.product_baseline_backtest, sql.PRODUCT_BASELINE_BACKTEST),
+    "feed_category_backtest": (fj.feed_category_backtest, sql.FEED_CATEGORY_BACKTEST),
 }
 
 
