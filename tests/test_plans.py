@@ -32,3 +32,29 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     schema = plan.split("ReadSchema:")[1].split("\n")[0]
     assert "product_description" not in schema and "customer_email" not in schema
     assert "order_item_total" in schema
+
+
+def _single_partition_inputs(plan: str) -> list[str]:
+    """For each exchange into one partition, the plan lines beneath it down to the next exchange."""
+    lines = plan.splitlines()
+    out = []
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            below = []
+            for nxt in lines[i + 1:]:
+                if "Exchange" in nxt:
+                    below.append(nxt)
+                    break
+                below.append(nxt)
+            out.append("\n".join(below))
+    return out
+
+
+def test_global_windows_only_over_aggregates(spark, sf001):
+    for job in (wj.on_time_trend, wj.top_categories_revenue, wj.segment_profitability,
+                wj.regional_performance, wj.shipping_mode_share, wj.kpis_year_over_year,
+                wj.on_time_vs_target):
+        for below in _single_partition_inputs(plan_of(job(spark, sf001))):
+            # Whatever feeds a single partition has been aggregated (or re-shuffled after
+            # an aggregate) and never reads the fact directly.
+            assert "Scan parquet" not in below, (job.__name__, below)
