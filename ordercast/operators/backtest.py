@@ -61,7 +61,7 @@ def fold_anchors(anchors: DataFrame, initial_train_size: int, horizon: int, step
         pos.cast("int").alias("train_size"))
 
 
-def make_folds(series: DataFrame, initial_train_size: int = 104, horizon: int = 4, step: int = 4,
+def make_folds(series: DataFrame, initial_train_size: int = 100, horizon: int = 4, step: int = 4,
                max_folds: int | None = None, key: str = "category_id",
                time: str = "order_week", value: str = "units_sold") -> DataFrame:
     """One row per series and fold: training end, test window and training size."""
@@ -80,7 +80,7 @@ def score_steps(steps: DataFrame, key: str) -> DataFrame:
 
 
 def cross_validate(series: DataFrame, models: tuple[str, ...] = BASELINE_MODELS,
-                   initial_train_size: int = 104, horizon: int = 4, step: int = 4,
+                   initial_train_size: int = 100, horizon: int = 4, step: int = 4,
                    max_folds: int | None = None, key: str = "category_id",
                    time: str = "order_week", value: str = "units_sold",
                    interval_width: float = 0.8) -> DataFrame:

@@ -103,3 +103,32 @@ def test_cv_single_value_is_null(spark):
 def test_top_series_keeps_whole_series(spark):
     df = weekly(spark, {1: [1, 1], 2: [5, 5], 3: [3, 3]})
     assert sorted({r.category_id for r in ser.top_series(df, k=2).collect()}) == [2, 3]
+
+
+def test_weekly_csv_and_table_preference(spark, tmp_path):
+    from ordercast.sources.weekly_export import load_weekly_demand
+    rows = [("2020-01-06", 5, 3, 2, "7", 1.0, 9.5, 0.1, 0.1)]
+    cols = ("Order_Week string, CATEGORY_ID bigint, Order_Count bigint, unique_orders bigint, "
+            "Total_Quantity string, total_gross_sales double, Total_Net_Sales double, "
+            "total_profit double, avg_profit_ratio double")
+    path = str(tmp_path / "weekly_csv")
+    spark.createDataFrame(rows, cols).write.option("header", True).csv(path)
+    from_csv = load_weekly_demand(spark, path, table="no_such_weekly_table", fmt="csv").collect()
+    assert [(r.category_id, r.units_sold, r.orders, r.net_sales) for r in from_csv] == [
+        (5, 7.0, 3, 9.5)]
+    table_rows = [("2020-01-13", 6, 4, 2, "8", 1.0, 2.5, 0.1, 0.1)]
+    spark.createDataFrame(table_rows, cols).createOrReplaceTempView("weekly_export_test_view")
+    try:
+        from_table = load_weekly_demand(spark, path, table="weekly_export_test_view",
+                                        fmt="csv").collect()
+    finally:
+        spark.catalog.dropTempView("weekly_export_test_view")
+    assert [(r.category_id, r.units_sold) for r in from_table] == [(6, 8.0)]
+
+
+def test_existing_orders_column_is_not_replaced(spark):
+    df = spark.createDataFrame([("2020-01-06", 1, 99, 5, "3", 1.0)],
+                               "order_week string, category_id bigint, order_count bigint, "
+                               "orders bigint, total_quantity string, total_net_sales double")
+    row = typed_weekly_demand(df).collect()[0]
+    assert row.orders == 5
