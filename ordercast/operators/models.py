@@ -274,10 +274,8 @@ def _spread(series: DataFrame, key: str) -> DataFrame:
     An explicit count keeps adaptive execution from merging many CPU-heavy
     small groups into one task; the grouped call that follows reuses it.
     """
-    spark = series.sparkSession
-    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
-            spark.sparkContext.defaultParallelism)
-    return series.repartition(n, key)
+    from ordercast.session import parallelism
+    return series.repartition(parallelism(series.sparkSession), key)
 
 
 def _key_type(df: DataFrame, key: str) -> str:

@@ -32,6 +32,27 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     )
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; None under Spark Connect."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
+def is_local(spark: SparkSession) -> bool:
+    sc = _context(spark)
+    master = sc.master if sc is not None else spark.conf.get("spark.master", "")
+    return str(master).startswith("local")
+
+
+def parallelism(spark: SparkSession) -> int:
+    """Task slots to spread CPU-heavy groups over (at least the shuffle partitions)."""
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sc = _context(spark)
+    return max(shuffle, sc.defaultParallelism) if sc is not None else shuffle
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
@@ -40,15 +61,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     fresh private folder, so tests and laptops work; on a cluster the setting
     is required, since executors cannot see a machine-local folder.
     """
-    sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    sc = _context(spark)
+    root = spark.conf.get("spark.checkpoint.dir", None) or (
+        sc.getCheckpointDir() if sc is not None else None)
     if not root:
-        if not sc.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="ordercast-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
-    if not sc.getCheckpointDir():
+    if sc is not None and not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 

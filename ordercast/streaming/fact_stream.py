@@ -42,11 +42,23 @@ def _empty_fact(spark: SparkSession, path: str, buckets: int) -> None:
     stored_versions(empty, buckets).write.mode("errorifexists").partitionBy("bucket").parquet(path)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder exists, on any file system Spark can read."""
+    from pyspark.errors import AnalysisException
+    try:
+        spark.read.format("parquet").load(path).schema
+        return True
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return False
+        # An existing folder with no data files yet still counts as existing.
+        return "UNABLE_TO_INFER_SCHEMA" in str(err)
+
+
 def upsert_fact_stream(spark: SparkSession, stream: DataFrame, fact_path: str, checkpoint: str,
                        buckets: int = 64, trigger_once: bool = True):
     """Start a query merging every micro-batch of ``stream`` into the fact at ``fact_path``."""
-    from pathlib import Path
-    if not Path(fact_path.replace("file:", "")).exists():
+    if not _exists(spark, fact_path):
         _empty_fact(spark, fact_path, buckets)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -126,10 +138,9 @@ def revise_weekly(spark: SparkSession, batch: DataFrame, fact_path: str, product
 def stream_weekly_orders(spark: SparkSession, landing: str, work: str, checkpoint: str,
                          buckets: int = 64, max_files_per_trigger: int | None = 1) -> DataFrame:
     """Keep the weekly category aggregate current from the landing stream; return it."""
-    from pathlib import Path
     fact_path, products_path = f"{work}/fact", f"{work}/product_tuples"
     weekly_path = f"{work}/agg_weekly_orders"
-    if not Path(fact_path.replace("file:", "")).exists():
+    if not _exists(spark, fact_path):
         _empty_fact(spark, fact_path, buckets)
         empty = spark.createDataFrame([], LANDED_FEED_SCHEMA)
         wh.stg_products(empty).write.mode("errorifexists").parquet(products_path)
