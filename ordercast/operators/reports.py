@@ -93,18 +93,23 @@ def kpis_year_over_year(fct: DataFrame) -> DataFrame:
         exact_pct("is_on_time_flag").alias("_on_time"),
         exact_int_mean("shipping_delay_days").alias("_delay"))
     w = Window.orderBy("year")
-    prev = lambda c: F.lag(c, 1).over(w)
-    def pct_change(c):
-        return F.try_divide((F.col(c) - prev(c)) * 100, F.nullif(prev(c), F.lit(0))).cast("double")
-    return g.select(
-        F.col("year").cast("int").alias("year"), "orders",
-        F.col("_rev").cast("double").alias("revenue"),
-        F.col("_on_time").cast("double").alias("on_time_pct"),
-        F.col("_delay").cast("double").alias("avg_delay_days"),
-        pct_change("orders").alias("orders_change_pct"),
-        pct_change("_rev").alias("revenue_change_pct"),
-        (F.col("_on_time") - prev("_on_time")).cast("double").alias("on_time_change_pts"),
-        (F.col("_delay") - prev("_delay")).cast("double").alias("avg_delay_change"),
+
+    def prev(c: str):
+        return F.lag(c, 1).over(w)
+
+    def pct_change(c: str):
+        return F.try_divide((F.col(c) - prev(c)) * 100.0, F.nullif(prev(c), F.lit(0.0)))
+
+    yearly = g.select(F.col("year").cast("int").alias("year"), "orders",
+                      F.col("_rev").cast("double").alias("revenue"),
+                      F.col("_on_time").cast("double").alias("on_time_pct"),
+                      F.col("_delay").cast("double").alias("avg_delay_days"))
+    return yearly.select(
+        "*",
+        pct_change("orders").cast("double").alias("orders_change_pct"),
+        pct_change("revenue").alias("revenue_change_pct"),
+        (F.col("on_time_pct") - prev("on_time_pct")).alias("on_time_change_pts"),
+        (F.col("avg_delay_days") - prev("avg_delay_days")).alias("avg_delay_change"),
     ).orderBy("year")
 
 
@@ -141,9 +146,11 @@ def late_rate_by_region(scorecard: DataFrame) -> DataFrame:
         F.sum("line_items").alias("line_items"),
         F.sum(F.col("line_items").cast(WHOLE) * F.col("pct_late").cast("decimal(10,1)"))
         .alias("_weighted"))
+    # The weighted sum is exact; the unrounded ratio is taken in double precision.
     return g.select("region", "line_items",
-                    F.try_divide(F.col("_weighted"), F.col("line_items").cast(WHOLE))
-                    .cast("double").alias("pct_late")).orderBy(F.col("region").asc_nulls_last())
+                    F.try_divide(F.col("_weighted").cast("double"),
+                                 F.col("line_items").cast("double")).alias("pct_late")
+                    ).orderBy(F.col("region").asc_nulls_last())
 
 
 def worst_lanes(scorecard: DataFrame, k: int = 10) -> DataFrame:
