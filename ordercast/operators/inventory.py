@@ -53,6 +53,13 @@ def demand_sigma(lower: Column, upper: Column, ci_width: float = 0.8) -> Column:
     return F.when(half.isNotNull(), F.greatest(half, F.lit(MIN_SIGMA)))
 
 
+def demand_distribution(totals: DataFrame, ci_width: float = 0.8,
+                        key: str = "category_id") -> DataFrame:
+    """Normal demand per series from horizon totals: mean is the point, sigma from the band."""
+    return totals.select(key, F.col("point").alias("mean"),
+                         demand_sigma(F.col("lower"), F.col("upper"), ci_width).alias("sigma"))
+
+
 def stockout_probability(point: Column, sigma: Column, stock: Column) -> Column:
     """P(demand > stock) for normal demand: 1 - Phi((stock - point) / sigma)."""
     return normal_sf((stock - point) / sigma)

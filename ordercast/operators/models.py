@@ -75,7 +75,16 @@ def fit_additive(history: pd.DataFrame, horizon: int, interval_width: float = 0.
                  clip: bool = True, n_changepoints: int = 25, changepoint_range: float = 0.8,
                  changepoint_scale: float = 0.05, seasonality_scale: float = 10.0,
                  fourier_order: int = 10) -> pd.DataFrame:
-    """Trend with changepoints plus yearly seasonality, by penalised least squares."""
+    """Trend with changepoints plus yearly seasonality, fitted as a posterior mode.
+
+    Values are scaled by their largest magnitude.  Priors follow the published
+    model: Laplace(0, ``changepoint_scale``) on the rate changes (an L1 penalty,
+    solved by iteratively reweighted least squares), Normal(0,
+    ``seasonality_scale``) on the Fourier terms and Normal(0, 5) on the base
+    rate and offset.  The band adds to the residual noise the spread of future
+    rate changes, arriving as often as in the history with the mean fitted size,
+    so it widens with the horizon.
+    """
     y = history["value"].to_numpy(dtype=float)
     n = len(y)
     if n < 2:
@@ -84,7 +93,7 @@ def fit_additive(history: pd.DataFrame, horizon: int, interval_width: float = 0.
     epoch_days = week.astype("datetime64[D]").astype(np.int64).astype(float)
     d = epoch_days - epoch_days[0]
     span = d[-1] if d[-1] > 0 else 1.0
-    step_days = 7.0
+    step_days = float(np.median(np.diff(d))) if n > 1 else 7.0
     fut_days = d[-1] + step_days * np.arange(1, horizon + 1)
     scale = float(np.max(np.abs(y))) or 1.0
     ys = y / scale
@@ -104,18 +113,31 @@ def fit_additive(history: pd.DataFrame, horizon: int, interval_width: float = 0.
         return np.hstack(parts)
 
     x = design(d)
-    prior_sd = np.concatenate([[5.0, 5.0], np.full(len(cp_t), changepoint_scale),
-                               np.full(2 * fourier_order, seasonality_scale)])
+    n_cp = len(cp_t)
+    base_sd = np.concatenate([[5.0, 5.0], np.full(n_cp, changepoint_scale),
+                              np.full(2 * fourier_order, seasonality_scale)])
     sigma2 = max(float(np.var(ys)), 1e-4) * 0.25
     beta = np.zeros(x.shape[1])
-    for _ in range(4):
-        penalty = np.diag(sigma2 / prior_sd ** 2)
-        beta = np.linalg.solve(x.T @ x + penalty, x.T @ ys)
+    deltas = np.full(n_cp, changepoint_scale)
+    for _ in range(8):
+        weights = sigma2 / base_sd ** 2
+        # Laplace prior: |delta| / scale is approximated by delta^2 / (2 scale |delta_prev|).
+        weights[2:2 + n_cp] = sigma2 / (changepoint_scale * (np.abs(deltas) + 1e-4))
+        beta = np.linalg.solve(x.T @ x + np.diag(weights), x.T @ ys)
+        deltas = beta[2:2 + n_cp]
         resid = ys - x @ beta
         sigma2 = max(float(np.mean(resid ** 2)), 1e-8)
-    fitted_sd = np.sqrt(float(np.sum(resid ** 2)) / max(n - 1, 1)) * scale
+    noise_var = float(np.sum(resid ** 2)) / max(n - 1, 1)
+    # Future rate changes: arrival rate per unit of scaled time, Laplace sizes.
+    rate = n_cp / max(d[cps[-1]] / span, 1e-9) if n_cp else 0.0
+    size = float(np.mean(np.abs(deltas))) if n_cp else 0.0
+    dt_step = step_days / span
+    h = np.arange(1, horizon + 1)
+    trend_var = np.array([rate * dt_step * 2 * size ** 2 * np.sum((dt_step * np.arange(1, j + 1)) ** 2)
+                          for j in h])
+    sd = np.sqrt(noise_var + trend_var) * scale
     yhat = design(fut_days) @ beta * scale
-    half = _z(interval_width) * fitted_sd
+    half = _z(interval_width) * sd
     return _frame(yhat, yhat - half, yhat + half, clip)
 
 

@@ -219,3 +219,13 @@ def test_normal_tail_matches_python(spark):
     got = [r.p for r in df.select(normal_cdf(F.col("x")).alias("p")).collect()]
     for x, p in zip(xs, got):
         assert p == pytest.approx(0.5 * math.erfc(-x / math.sqrt(2)), rel=1e-12, abs=1e-300)
+
+
+def test_demand_distribution_sigma(spark):
+    totals = spark.createDataFrame([(1, 100.0, 74.36, 125.64), (2, 5.0, 5.0, 5.0)],
+                                   "category_id bigint, point double, lower double, upper double")
+    got = {r.category_id: r for r in inv.demand_distribution(totals, 0.8).collect()}
+    assert got[1].sigma == pytest.approx(20.0) and got[1].mean == 100.0
+    assert got[2].sigma == 1e-6
+    wide = inv.demand_distribution(totals, 0.9).collect()
+    assert {r.category_id: r.sigma for r in wide}[1] == pytest.approx(51.28 / 2 / 1.645)
