@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs, written for DuckDB over the raw tables.
+"""The jobs stated in SQL, written for DuckDB over the raw tables.
 
 Each constant states in plain SQL what one job returns, with the tables
 registered as views under their own names (``order_item_feed``,

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns what its SQL states, on two data sets."""
+"""Every job with an SQL statement returns what its statement says, on two data sets."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import pytest
 
 from ordercast.plans import forecast_jobs as fj
 from ordercast.plans import quality_jobs as qj
-from ordercast.plans import reference_sql as sql
+from ordercast.plans import sql_statements as sql
 from ordercast.plans import warehouse_jobs as wj
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
@@ -84,7 +84,7 @@ JOBS = {
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, name, scale):
+def test_job_matches_sql_statements(spark, name, scale):
     job, statement = JOBS[name]
     folder = data_dir(scale)
     assert_same(job(spark, folder), duck(folder, statement))
