@@ -10,7 +10,8 @@ newer one.
 
 The weekly aggregate is revised for the weeks each batch touches only: the
 weeks of the changed lines before and after the change, plus the weeks of
-any product whose dimension row changed.
+any product whose dimension row changed.  A week-partitioned projection of
+the fact holds each week's lines, so a revision reads only those weeks.
 """
 
 from __future__ import annotations
@@ -93,62 +94,99 @@ def _weekly_rows(fct: DataFrame, dim_prod: DataFrame) -> DataFrame:
     return wh.agg_weekly_orders(fct, dim_prod)
 
 
+# Columns the weekly aggregate needs from each current line, kept partitioned by week.
+BY_WEEK_COLUMNS = [KEY, "order_week", "product_id", "order_id", "quantity", "gross_sales",
+                   "net_sales", "profit", "is_late_flag", "shipping_delay_days"]
+
+
+def _week_part(c: F.Column) -> F.Column:
+    return F.date_format(c, "yyyy-MM-dd")
+
+
+def _by_week_schema(spark: SparkSession):
+    empty = spark.createDataFrame([], LANDED_FEED_SCHEMA)
+    cols = current_fact(stored_versions(empty, 1)).select(*BY_WEEK_COLUMNS)
+    return cols.withColumn("week_part", F.lit("").cast("string")).schema
+
+
+def _read_by_week(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(_by_week_schema(spark)).parquet(path)
+
+
 def revise_weekly(spark: SparkSession, batch: DataFrame, fact_path: str, products_path: str,
-                  weekly_path: str, buckets: int) -> None:
-    """Merge one batch into the fact and product tuples, then rebuild the touched weeks."""
+                  by_week_path: str, weekly_path: str, buckets: int) -> None:
+    """Merge one batch, then revise only the weeks it touches.
+
+    The lines of each week are kept in a week-partitioned projection of the
+    fact, so revising a week reads that week's partition, not the whole fact.
+    A week is revised when a changed line left or entered it, or when it
+    holds a product whose dimension row changed.
+    """
     checkpoint_root(spark)
-    stored = read_stored(spark, fact_path)
-    incoming = stored_versions(batch, buckets).select(KEY, "order_week", "product_id", "bucket")
-    old_dim = wh.dim_product(spark.read.parquet(products_path))
-    merged_tuples = (spark.read.parquet(products_path).unionByName(wh.stg_products(batch))
-                     .distinct().checkpoint(eager=True))
-    new_dim = wh.dim_product(merged_tuples)
-    changed_products = (new_dim.exceptAll(old_dim).select("product_id")
-                        .unionByName(old_dim.exceptAll(new_dim).select("product_id")).distinct()
-                        .checkpoint(eager=True))
-    # Weeks touched by this batch, taken before the fact and the tuples are
-    # rewritten: the old weeks of changed lines, the new weeks, and the weeks
-    # of products whose dimension row changed.
-    in_buckets = stored.join(F.broadcast(incoming.select("bucket").distinct()), "bucket",
-                             "left_semi")
-    touched = (in_buckets.join(incoming.select(KEY), KEY, "left_semi").select("order_week")
-               .unionByName(incoming.select("order_week"))
-               .unionByName(current_fact(stored).join(changed_products, "product_id", "left_semi")
-                            .select("order_week"))
-               .where(F.col("order_week").isNotNull()).distinct()
-               .checkpoint(eager=True))
+    incoming = stored_versions(batch, buckets).select(KEY, "bucket")
+    keys = incoming.select(KEY)
+    hit = F.broadcast(incoming.select("bucket").distinct())
+
+    def lines_of_batch(stored: DataFrame) -> DataFrame:
+        return current_fact(stored.join(hit, "bucket", "left_semi")).join(keys, KEY, "left_semi")
+
+    before = (lines_of_batch(read_stored(spark, fact_path))
+              .select(_week_part(F.col("order_week")).alias("week_part")).distinct()
+              .checkpoint(eager=True))
+    old_tuples = spark.read.parquet(products_path)
+    merged_tuples = (old_tuples.unionByName(wh.stg_products(batch)).distinct()
+                     .checkpoint(eager=True))
+    old_dim, new_dim = wh.dim_product(old_tuples), wh.dim_product(merged_tuples)
+    changed = (new_dim.exceptAll(old_dim).select("product_id")
+               .unionByName(old_dim.exceptAll(new_dim).select("product_id")).distinct())
+
+    # Only what must outlive a rewrite of the files it was read from is checkpointed.
     merge_into_fact(spark, batch, fact_path, buckets)
-    fact = current_fact(read_stored(spark, fact_path))
-    # Products of lines that changed only now are in the merged fact, so add their weeks too.
-    weeks = touched.unionByName(
-        fact.join(changed_products, "product_id", "left_semi")
-        .select("order_week")).where(F.col("order_week").isNotNull()).distinct()
-    merged_tuples.write.mode("overwrite").parquet(products_path)
-    weekly = _weekly_rows(fact.join(F.broadcast(weeks), "order_week", "left_semi"), new_dim)
-    weekly = weekly.withColumn("week_part", F.date_format("order_week", "yyyy-MM-dd"))
-    # The aggregate is small (weeks x categories); it is rewritten whole, with
-    # untouched weeks kept as they were and touched weeks rebuilt from the fact.
-    kept = _read_weekly(spark, weekly_path).join(
-        F.broadcast(weeks.select(F.date_format("order_week", "yyyy-MM-dd").alias("week_part"))),
-        "week_part", "left_anti")
-    (kept.unionByName(weekly.select(kept.columns)).checkpoint(eager=True)
+    after = (lines_of_batch(read_stored(spark, fact_path)).select(*BY_WEEK_COLUMNS)
+             .withColumn("week_part", _week_part(F.col("order_week"))))
+    touched = before.unionByName(after.select("week_part")).distinct()
+
+    # Rewrite the touched week partitions of the projection.  Each gets a marker
+    # row (no line id), so a week whose last line left is emptied, not kept stale.
+    by_week = _read_by_week(spark, by_week_path)
+    kept = (by_week.join(F.broadcast(touched), "week_part", "left_semi")
+            .where(F.col(KEY).isNotNull()).join(keys, KEY, "left_anti"))
+    markers = touched.select(*[F.lit(None).cast(t).alias(n) for n, t in
+                               by_week.select(*BY_WEEK_COLUMNS).dtypes], "week_part")
+    parts = kept.unionByName(after).unionByName(markers.select(kept.columns))
+    (parts.checkpoint(eager=True).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("week_part").parquet(by_week_path))
+
+    # Weeks to re-aggregate: the touched ones and those holding a changed product.
+    by_week = _read_by_week(spark, by_week_path).where(F.col(KEY).isNotNull())
+    redo = (touched.unionByName(by_week.join(F.broadcast(changed), "product_id", "left_semi")
+                                .select("week_part")).distinct())
+    rows = by_week.join(F.broadcast(redo), "week_part", "left_semi").drop("week_part")
+    weekly = _weekly_rows(rows, new_dim).withColumn("week_part", _week_part(F.col("order_week")))
+    # The aggregate itself is small (weeks x categories) and is rewritten whole.
+    kept_weekly = _read_weekly(spark, weekly_path).join(F.broadcast(redo), "week_part", "left_anti")
+    (kept_weekly.unionByName(weekly.select(kept_weekly.columns)).checkpoint(eager=True)
      .write.mode("overwrite").partitionBy("week_part").parquet(weekly_path))
+    merged_tuples.write.mode("overwrite").parquet(products_path)
 
 
 def stream_weekly_orders(spark: SparkSession, landing: str, work: str, checkpoint: str,
                          buckets: int = 64, max_files_per_trigger: int | None = 1) -> DataFrame:
     """Keep the weekly category aggregate current from the landing stream; return it."""
     fact_path, products_path = f"{work}/fact", f"{work}/product_tuples"
-    weekly_path = f"{work}/agg_weekly_orders"
+    by_week_path, weekly_path = f"{work}/fact_by_week", f"{work}/agg_weekly_orders"
     if not _exists(spark, fact_path):
         _empty_fact(spark, fact_path, buckets)
         empty = spark.createDataFrame([], LANDED_FEED_SCHEMA)
         wh.stg_products(empty).write.mode("errorifexists").parquet(products_path)
+        (spark.createDataFrame([], _by_week_schema(spark))
+         .write.mode("errorifexists").partitionBy("week_part").parquet(by_week_path))
         (spark.createDataFrame([], _weekly_schema(spark))
          .write.mode("errorifexists").partitionBy("week_part").parquet(weekly_path))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        revise_weekly(batch.sparkSession, batch, fact_path, products_path, weekly_path, buckets)
+        revise_weekly(batch.sparkSession, batch, fact_path, products_path, by_week_path,
+                      weekly_path, buckets)
 
     query = (read_feed_stream(spark, landing, max_files_per_trigger).writeStream
              .foreachBatch(apply).option("checkpointLocation", checkpoint)
