@@ -1,7 +1,7 @@
 """Upserting landed feed rows into the order-item fact, latest landed version winning.
 
-The stored fact is hash-bucketed on ``order_item_id`` (a ``bucket``
-partition column), so a merge rewrites only the buckets its batch touches:
+The stored fact is split on ``order_item_id`` into partitions (a ``bucket``
+column, see :class:`FactLayout`), so a merge rewrites only the ones its batch touches:
 it reads those buckets, keeps the newest version of every line, cuts the
 lineage with ``checkpoint()`` and overwrites just those partitions.
 
@@ -13,6 +13,8 @@ that an older version landing later cannot bring the line back;
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +28,34 @@ FEED_NAMES = [n for n, _ in LANDED_FEED_COLUMNS]
 STORED_COLUMNS = FACT_COLUMNS + [VERSION, "bucket"]
 
 
-def bucket_of(key: F.Column, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+@dataclass(frozen=True)
+class FactLayout:
+    """How the stored fact is split into partitions (the ``bucket`` column).
+
+    By default a hash of the line id picks one of ``buckets`` partitions: even
+    sizes, but a batch of changes spread over all lines touches every bucket.
+    With ``id_range`` set, a partition holds a contiguous range of that many
+    line ids instead; where ids grow with time, as order line ids usually do,
+    a batch of restated and late lines touches only the few recent ranges, so
+    a merge rewrites a small part of the fact.  Either way every version of a
+    line maps to the same partition.
+    """
+
+    buckets: int = 64
+    id_range: int | None = None
+
+    def bucket(self, key: F.Column) -> F.Column:
+        if self.id_range:
+            return F.floor(key / F.lit(self.id_range)).cast("int")
+        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
+
+
+def as_layout(layout: "FactLayout | int") -> FactLayout:
+    return layout if isinstance(layout, FactLayout) else FactLayout(buckets=int(layout))
+
+
+def bucket_of(key: F.Column, layout: "FactLayout | int") -> F.Column:
+    return as_layout(layout).bucket(key)
 
 
 def _newest_first_key() -> F.Column:
@@ -57,7 +85,7 @@ def keep_newest(rows: DataFrame) -> DataFrame:
     return picked.select(KEY, *[F.col(f"_row.{c}").alias(c) for c in payload])
 
 
-def stored_versions(feed_rows: DataFrame, buckets: int) -> DataFrame:
+def stored_versions(feed_rows: DataFrame, buckets: "FactLayout | int") -> DataFrame:
     """The newest landed version of each non-null line, staged for storage.
 
     Rows whose order date does not parse are kept (as deletions), so a line's
@@ -84,13 +112,15 @@ def current_fact(stored: DataFrame) -> DataFrame:
     return stored.where(F.col("order_date").isNotNull()).select(*FACT_COLUMNS, VERSION)
 
 
-def create_fact(spark: SparkSession, feed_rows: DataFrame, path: str, buckets: int = 64) -> None:
+def create_fact(spark: SparkSession, feed_rows: DataFrame, path: str,
+                buckets: "FactLayout | int" = 64) -> None:
     """Write a new stored fact from landed rows."""
     (stored_versions(feed_rows, buckets).write.mode("errorifexists")
      .partitionBy("bucket").parquet(path))
 
 
-def merge_into_fact(spark: SparkSession, batch: DataFrame, path: str, buckets: int = 64) -> None:
+def merge_into_fact(spark: SparkSession, batch: DataFrame, path: str,
+                    buckets: "FactLayout | int" = 64) -> None:
     """Upsert landed rows into the stored fact at ``path`` in place.
 
     Only the buckets the batch touches are read and rewritten.  The newest
@@ -111,7 +141,7 @@ def merge_into_fact(spark: SparkSession, batch: DataFrame, path: str, buckets: i
 
 
 def incremental_fact(spark: SparkSession, feed: DataFrame, path: str, cutoff: str,
-                     buckets: int = 64) -> DataFrame:
+                     buckets: "FactLayout | int" = 64) -> DataFrame:
     """Build the fact from rows landed at or before ``cutoff``, then merge the later rows."""
     cut = F.lit(cutoff).cast("timestamp_ntz")
     create_fact(spark, feed.where(F.col(VERSION) <= cut), path, buckets)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordercast.operators import quality as q
-from ordercast.operators.incremental import incremental_fact
+from ordercast.operators.incremental import FactLayout, incremental_fact
 from ordercast.plans.models import MART_TABLES, STAGING_VIEWS, Warehouse
 from ordercast.session import work_folder
 from ordercast.sources.feed import read_feed
@@ -122,7 +122,12 @@ def adhoc_sql(spark, root, sql: str = SAMPLE_QUESTION):
     return run_sql(spark, sql)
 
 
-def fact_incremental_merge(spark, root, cutoff: str = "2021-07-01 00:00:00", buckets: int = 16):
-    """Build the fact from rows landed by ``cutoff`` and merge the later rows into it in place."""
+def fact_incremental_merge(spark, root, cutoff: str = "2021-07-01 00:00:00",
+                           layout: FactLayout = FactLayout(id_range=1000)):
+    """Build the fact from rows landed by ``cutoff`` and merge the later rows into it in place.
+
+    Line ids grow with order time, so id ranges keep a batch's rewrites to the
+    recent part of the fact.
+    """
     path = work_folder(spark, "fact_merge") + "/fact"
-    return incremental_fact(spark, read_feed(spark, root), path, cutoff, buckets)
+    return incremental_fact(spark, read_feed(spark, root), path, cutoff, layout)
