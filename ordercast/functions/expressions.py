@@ -112,7 +112,3 @@ def round_half_up(c: Column, places: int) -> Column:
 def round_half_even(c: Column, places: int) -> Column:
     """Round half to even and return a double."""
     return F.bround(c, places).cast("double")
-
-
-def as_double(c: Column) -> Column:
-    return c.cast("double")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ordercast.functions.stats import interval_z
 from ordercast.operators.forecasting import (
-    ALL_MODELS, BASELINE_MODELS, anchor_columns, baseline_steps, forecast_baseline)
+    ALL_MODELS, BASELINE_MODELS, anchor_columns, baseline_steps)
 from ordercast.functions.expressions import round_half_even
 
 FOLD_COLUMNS = ["fold_id", "train_end", "test_start", "test_end", "train_size"]

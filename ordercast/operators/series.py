@@ -67,14 +67,6 @@ def fill_weekly_gaps(weekly: DataFrame, key: str = "category_id", time: str = "o
         F.coalesce(F.col(v), F.lit(0)).cast(types[v]).alias(v) for v in present])
 
 
-def with_positions(series: DataFrame, key: str = "category_id",
-                   time: str = "order_week") -> DataFrame:
-    """Add ``pos`` (1-based, in week order) and ``n`` (series length)."""
-    w = Window.partitionBy(key).orderBy(time)
-    return series.select("*", F.row_number().over(w).alias("pos"),
-                         F.count(F.lit(1)).over(Window.partitionBy(key)).alias("n"))
-
-
 def series_profile(series: DataFrame, key: str = "category_id", value: str = "units_sold",
                    time: str = "order_week", k: float = 3.0, min_n: int = 20) -> DataFrame:
     """Every diagnostic statistic of every series in one grouped pass.

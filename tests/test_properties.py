@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import functions as F
 
 from ordercast.operators import analyses, series as ser
-from ordercast.operators.incremental import create_fact, current_fact, incremental_fact, \
-    merge_into_fact, read_stored
+from ordercast.operators.incremental import (
+    create_fact, current_fact, incremental_fact, merge_into_fact, read_stored)
 from ordercast.plans import forecast_jobs as fj
 from ordercast.plans import warehouse_jobs as wj
 from ordercast.plans.models import Warehouse
