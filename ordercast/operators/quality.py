@@ -157,31 +157,73 @@ def orphan_fact_keys(models: dict[str, DataFrame]) -> DataFrame:
                    for r, c, p, k in RELATIONSHIP_CHECKS])
 
 
+def _test_row(name: str, kind: str, model: str, column: str | None, failures) -> F.Column:
+    return F.struct(F.lit(name).alias("test_name"), F.lit(kind).alias("test_type"),
+                    F.lit(model).alias("model"), F.lit(column).cast("string").alias("column_name"),
+                    failures.cast("bigint").alias("failures"))
+
+
+def _single_pass_tests(models: dict[str, DataFrame], as_of) -> DataFrame:
+    """Not-null, accepted-value and whole-table tests: one aggregate pass per model.
+
+    Each model is scanned once for all of its column tests; the three
+    whole-table tests ride along on the fact's pass.  The reconciliation
+    compares the fact's total with the weekly aggregate's after both passes.
+    """
+    nulls: dict[str, list[str]] = {}
+    for m, cols in NOT_NULL_CHECKS:
+        nulls.setdefault(m, []).extend(cols)
+    accepted: dict[str, list[tuple[str, list]]] = {}
+    for m, c, vals in ACCEPTED_CHECKS:
+        accepted.setdefault(m, []).append((c, vals))
+    today = F.current_date() if as_of is None else F.lit(as_of).cast("date")
+    frames, totals = [], []
+    for m in dict.fromkeys(list(nulls) + list(accepted)):
+        df = models[m]
+        tests = [_test_row(f"not_null_{m}_{c}", "not_null", m, c, F.count_if(F.col(c).isNull()))
+                 for c in nulls.get(m, [])]
+        tests += [_test_row(f"accepted_values_{m}_{c}", "accepted_values", m, c,
+                            F.count_distinct(F.when(~F.col(c).isin(list(vals)), F.col(c))))
+                  for c, vals in accepted.get(m, [])]
+        if m == "fct_orders":
+            late, on_time = F.col("is_late_flag"), F.col("is_on_time_flag")
+            agree = ((late == 1) & (on_time == 0)) | ((late == 0) & (on_time == 1))
+            pct = F.round(F.try_divide(F.count_if(agree).cast("decimal(20,0)") * 100,
+                                       F.count(F.lit(1)).cast("decimal(20,0)")), 2)
+            tests.append(_test_row("assert_late_flags_drift_within_threshold", "custom", m, None,
+                                   F.when(pct < 95, 1).otherwise(0)))
+            tests.append(_test_row("assert_no_future_orders", "custom", m, None,
+                                   F.least(F.count_if(F.col("order_date") > today), F.lit(10))))
+        frames.append(df.agg(F.array(*tests).alias("t"))
+                      .select(F.explode("t").alias("t")).select("t.*"))
+        if m in ("fct_orders", "agg_weekly_orders"):
+            totals.append(df.select(F.lit(m).alias("side"), "net_sales"))
+    both = totals[0].unionByName(totals[1]).agg(
+        F.round(F.coalesce(money_sum(F.when(F.col("side") == "fct_orders", F.col("net_sales"))),
+                           F.lit(0)), 2).alias("a"),
+        F.round(F.coalesce(money_sum(F.when(F.col("side") == "agg_weekly_orders",
+                                            F.col("net_sales"))), F.lit(0)), 2).alias("b"))
+    frames.append(both.select(_test_row(
+        "assert_revenue_reconciliation", "custom", "fct_orders", None,
+        F.when(F.abs(F.col("a") - F.col("b")) > 1, 1).otherwise(0)).alias("t")).select("t.*"))
+    return _union(frames)
+
+
 def quality_report(models: dict[str, DataFrame], as_of: str | date | None = None) -> DataFrame:
     """All 39 declared tests as one table: test name, model, column, failures and status.
 
     ``failures`` counts offending rows for not-null checks, offending values
-    for unique and accepted-value checks, orphan keys for relationships, and
-    0 or 1 for the three whole-table tests (the future-order sample counts rows).
+    for unique and accepted-value checks, orphan keys for relationships, 0 or
+    1 for the reconciliation and flag-drift tests, and the sampled rows (at
+    most ten) for the future-order test.  Column tests share one scan per
+    model; unique keys and relationships need their own grouping or join.
     """
-    frames = []
+    frames = [_single_pass_tests(models, as_of)]
     for m, c in UNIQUE_CHECKS:
         v = check_unique(models[m], c, m)
         frames.append(v.agg(F.count(F.lit(1)).alias("failures")).select(
             F.lit(f"unique_{m}_{c}").alias("test_name"), F.lit("unique").alias("test_type"),
             F.lit(m).alias("model"), F.lit(c).alias("column_name"), "failures"))
-    for m, cols in NOT_NULL_CHECKS:
-        nn = check_not_null(models[m], cols, m)
-        frames.append(nn.select(
-            F.concat(F.lit(f"not_null_{m}_"), F.col("column_name")).alias("test_name"),
-            F.lit("not_null").alias("test_type"), "model", "column_name",
-            F.col("null_rows").alias("failures")))
-    for m, c, vals in ACCEPTED_CHECKS:
-        v = check_accepted_values(models[m], c, vals, m)
-        frames.append(v.agg(F.count(F.lit(1)).alias("failures")).select(
-            F.lit(f"accepted_values_{m}_{c}").alias("test_name"),
-            F.lit("accepted_values").alias("test_type"), F.lit(m).alias("model"),
-            F.lit(c).alias("column_name"), "failures"))
     fct = models["fct_orders"]
     for r, c, p, k in RELATIONSHIP_CHECKS:
         v = check_relationship(fct, c, models[p], k, r)
@@ -189,14 +231,6 @@ def quality_report(models: dict[str, DataFrame], as_of: str | date | None = None
             F.lit(f"relationships_fct_orders_{c}").alias("test_name"),
             F.lit("relationships").alias("test_type"), F.lit("fct_orders").alias("model"),
             F.lit(c).alias("column_name"), "failures"))
-    custom = [("assert_revenue_reconciliation", check_reconciliation(fct, models["agg_weekly_orders"])),
-              ("assert_late_flags_drift_within_threshold", check_flag_drift(fct)),
-              ("assert_no_future_orders", check_no_future_orders(fct, as_of))]
-    for name, v in custom:
-        frames.append(v.agg(F.count(F.lit(1)).alias("failures")).select(
-            F.lit(name).alias("test_name"), F.lit("custom").alias("test_type"),
-            F.lit("fct_orders").alias("model"), F.lit(None).cast("string").alias("column_name"),
-            "failures"))
     report = _union(frames).withColumn("failures", F.col("failures").cast("bigint"))
     return report.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
 

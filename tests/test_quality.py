@@ -67,3 +67,23 @@ def test_future_sample_is_capped(spark):
     rows = [{"order_item_id": i, "order_date": "1/1/2031 1:00"} for i in range(15)]
     m = models_of(spark, rows)
     assert q.check_no_future_orders(m["fct_orders"], "2027-01-09").count() == 10
+
+
+def test_report_agrees_with_each_check(spark):
+    import os
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    m = Warehouse.from_folder(spark, folder).models()
+    report = {r.test_name: r.failures for r in q.quality_report(m, "2027-01-09").collect()}
+    assert len(report) == 39
+    for r in q.not_null_violations(m).collect():
+        assert report[f"not_null_{r.model}_{r.column_name}"] == r.null_rows
+    bad = {}
+    for r in q.accepted_value_violations(m).collect():
+        bad[(r.model, r.column_name)] = bad.get((r.model, r.column_name), 0) + 1
+    for mdl, col, _ in q.ACCEPTED_CHECKS:
+        assert report[f"accepted_values_{mdl}_{col}"] == bad.get((mdl, col), 0)
+    fct = m["fct_orders"]
+    assert report["assert_revenue_reconciliation"] == q.check_reconciliation(
+        fct, m["agg_weekly_orders"]).count()
+    assert report["assert_late_flags_drift_within_threshold"] == q.check_flag_drift(fct).count()
+    assert report["assert_no_future_orders"] == q.check_no_future_orders(fct, "2027-01-09").count()
