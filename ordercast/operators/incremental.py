@@ -58,6 +58,14 @@ def bucket_of(key: F.Column, layout: "FactLayout | int") -> F.Column:
     return as_layout(layout).bucket(key)
 
 
+def _ntz_micros(ts: F.Column) -> F.Column:
+    """Microseconds since 1970-01-01 of a wall-clock time, without any time zone."""
+    days = F.unix_date(ts.cast("date")).cast("long")
+    clock = (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("long")
+    seconds = (F.date_part(F.lit("SECOND"), ts) * 1000000).cast("long")
+    return days * 86400000000 + clock * 1000000 + seconds
+
+
 def _newest_first_key() -> F.Column:
     """A sort key whose smallest value is the version to keep.
 
@@ -65,8 +73,7 @@ def _newest_first_key() -> F.Column:
     staged values (ascending, NULL last), so the survivor never depends on
     arrival order (rows that stage alike are interchangeable).
     """
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    version = F.timestamp_diff("MICROSECOND", epoch, F.col(VERSION))
+    version = _ntz_micros(F.col(VERSION))
     parts = [F.coalesce(-version, F.lit(2 ** 62))]
     for c in FACT_COLUMNS:
         parts.append(F.struct(F.col(c).isNull(), F.col(c)))
@@ -85,15 +92,19 @@ def keep_newest(rows: DataFrame) -> DataFrame:
     return picked.select(KEY, *[F.col(f"_row.{c}").alias(c) for c in payload])
 
 
+def _staged_versions(feed_rows: DataFrame, buckets: "FactLayout | int") -> DataFrame:
+    """Every landed row of a non-null line, staged for storage (bad order dates kept)."""
+    staged = stage_order_columns(feed_rows.where(F.col(KEY).isNotNull()), carry=(VERSION,))
+    return staged.select(*FACT_COLUMNS, VERSION, bucket_of(F.col(KEY), buckets).alias("bucket"))
+
+
 def stored_versions(feed_rows: DataFrame, buckets: "FactLayout | int") -> DataFrame:
     """The newest landed version of each non-null line, staged for storage.
 
     Rows whose order date does not parse are kept (as deletions), so a line's
     newest version always decides whether it is in the fact.
     """
-    staged = stage_order_columns(feed_rows.where(F.col(KEY).isNotNull()), carry=(VERSION,))
-    newest = keep_newest(staged.select(*FACT_COLUMNS, VERSION))
-    return newest.select(*FACT_COLUMNS, VERSION, bucket_of(F.col(KEY), buckets).alias("bucket"))
+    return keep_newest(_staged_versions(feed_rows, buckets)).select(*STORED_COLUMNS)
 
 
 def stored_schema(spark: SparkSession):
@@ -128,9 +139,10 @@ def merge_into_fact(spark: SparkSession, batch: DataFrame, path: str,
     batch (for example after a failure) changes nothing.
     """
     checkpoint_root(spark)
-    incoming = stored_versions(batch, buckets)
+    incoming = _staged_versions(batch, buckets)
     touched = incoming.select("bucket").distinct()
     existing = read_stored(spark, path).join(F.broadcast(touched), "bucket", "left_semi")
+    # One pass keeps the newest of the stored and the incoming versions of each line.
     both = existing.select(*STORED_COLUMNS).unionByName(incoming.select(*STORED_COLUMNS))
     merged = keep_newest(both).select(*STORED_COLUMNS)
     # The merged rows are about to replace the files they were read from, so
