@@ -73,3 +73,15 @@ def test_older_version_never_replaces_newer(spark, sf001):
     got = current_fact(read_stored(spark, path))
     want = incremental_fact(spark, feed, work_folder(spark, "t") + "/g", "2021-06-01 00:00:00", 8)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_reports_read_back_from_written_marts(spark, sf001):
+    built = Warehouse.from_folder(spark, sf001)
+    location = work_folder(spark, "t-marts")
+    built.materialise(location)
+    again = Warehouse.from_marts(spark, built.raw, location)
+    a = analyses.shipping_mode_performance(again.fct_orders).collect()
+    b = wj.shipping_mode_performance(spark, sf001).collect()
+    assert a == b
+    plan = again.agg_weekly_orders._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan parquet" in plan and "order_item_feed" not in plan
