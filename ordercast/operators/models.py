@@ -157,12 +157,12 @@ def _ar_poly(phi: float, big_phi: float, d: int, big_d: int, s: int) -> np.ndarr
         poly = np.convolve(poly, np.array([1.0, -1.0]))
     for _ in range(big_d):
         poly = np.convolve(poly, _lag_poly(1.0, s, -1.0))
-    return poly
+    return np.trim_zeros(poly, "b")
 
 
 def _ma_poly(theta: float, big_theta: float, s: int) -> np.ndarray:
     """Coefficients of (1 + theta B)(1 + Theta B^s)."""
-    return np.convolve(_lag_poly(theta, 1, 1.0), _lag_poly(big_theta, s, 1.0))
+    return np.trim_zeros(np.convolve(_lag_poly(theta, 1, 1.0), _lag_poly(big_theta, s, 1.0)), "b")
 
 
 def _residuals(y: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> np.ndarray:

@@ -229,3 +229,16 @@ def test_demand_distribution_sigma(spark):
     assert got[2].sigma == 1e-6
     wide = inv.demand_distribution(totals, 0.9).collect()
     assert {r.category_id: r.sigma for r in wide}[1] == pytest.approx(51.28 / 2 / 1.645)
+
+
+def test_fitted_models_on_short_series(spark):
+    df = weekly(spark, {1: [5.0] * 6, 2: [float(i % 9) for i in range(40)], 3: [1.0]})
+    sarima = {(r.category_id, r.step): r.yhat for r in fc.forecast(df, "sarima", 4).collect()}
+    assert all(sarima[(k, s)] is not None for k in (1, 2) for s in range(1, 5))
+    assert sarima[(3, 1)] is None  # one week cannot be differenced
+    cv = bt.cross_validate(df, ("additive", "sarima"), 20, 4, 4, 2).collect()
+    assert {(r.model, r.error) for r in cv} == {("additive", None), ("sarima", None)}
+    split = bt.holdout_split(df, 8)
+    won = {r.category_id: r.winner for r in bt.holdout_backtest(split, ("additive", "sarima"), 8)
+           .collect()}
+    assert set(won) == {2}
