@@ -34,6 +34,7 @@ def weekly_demand(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filled_series(spark: SparkSession, root: str) -> DataFrame:
+    """The export's weekly series, each on its own regular 7-day grid."""
     return ser.fill_weekly_gaps(weekly_demand(spark, root))
 
 
@@ -50,56 +51,69 @@ def product_series(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_weekly_demand(spark, root):
+    """The typed weekly demand table."""
     return weekly_demand(spark, root)
 
 
 def top_series(spark, root):
+    """Rows of the five categories with the highest net sales."""
     return ser.top_series(weekly_demand(spark, root), k=5)
 
 
 def fill_weekly_gaps(spark, root):
+    """Weekly series regularised onto their own grids."""
     return filled_series(spark, root)
 
 
 def series_stats(spark, root):
+    """Length, mean, median, spread, range and zero weeks per series."""
     return ser.series_stats(filled_series(spark, root))
 
 
 def coefficient_of_variation(spark, root):
+    """Sample std over mean per series."""
     return ser.coefficient_of_variation(filled_series(spark, root))
 
 
 def outlier_counts(spark, root):
+    """Outlying weeks per series by z-score and by quartile fences."""
     return ser.outlier_counts(filled_series(spark, root), k=3.0)
 
 
 def structural_break(spark, root):
+    """Level shift between series halves with a Welch test."""
     return ser.structural_break(filled_series(spark, root), min_n=20)
 
 
 def diagnose_series(spark, root):
+    """One diagnostic row per series with its labels."""
     return ser.diagnose(filled_series(spark, root))
 
 
 def feed_series_diagnosis(spark, root):
+    """Diagnosis of the category series built from the feed."""
     return ser.diagnose(feed_category_series(spark, root))
 
 
 # Forecasts -------------------------------------------------------------------
 
 def forecast_naive(spark, root):
+    """Four-week naive forecast for every series."""
     return fc.forecast_naive(filled_series(spark, root), horizon=4)
 
 
 def forecast_seasonal_naive(spark, root):
+    """Four-week seasonal naive forecast for every series."""
     return fc.forecast_seasonal_naive(filled_series(spark, root), horizon=4, season=52)
 
 
 def forecast_additive(spark, root):
+    """Four-week additive trend and seasonality forecast for every series."""
     return fc.forecast(filled_series(spark, root), "additive", horizon=4)
 
 
 def forecast_sarima(spark, root):
+    """Four-week seasonal ARIMA forecast for every series."""
     return fc.forecast(filled_series(spark, root), "sarima", horizon=4)
 
 
@@ -123,6 +137,7 @@ def forecast_any_model(spark, root):
 # Backtests -------------------------------------------------------------------
 
 def make_folds(spark, root):
+    """Backtest folds: 104 initial weeks, horizon 4, step 4, at most 8."""
     return bt.make_folds(filled_series(spark, root), **BACKTEST)
 
 
@@ -134,43 +149,52 @@ def _kept(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 def cross_validate_baselines(spark, root):
+    """Fold metrics of the two baselines, kept as a table."""
     cv = bt.cross_validate(filled_series(spark, root), fc.BASELINE_MODELS, **BACKTEST)
     return _kept(spark, cv, "cv_baselines")
 
 
 def cross_validate_all_models(spark, root):
+    """Fold metrics of all four models, kept as a table."""
     cv = bt.cross_validate(filled_series(spark, root), fc.ALL_MODELS, **BACKTEST)
     return _kept(spark, cv, "cv_all_models")
 
 
 def product_baseline_backtest(spark, root):
+    """Baseline backtest of every product's weekly series."""
     cv = bt.cross_validate(product_series(spark, root), fc.BASELINE_MODELS, key="product_id",
                            **BACKTEST)
     return cv
 
 
 def feed_category_backtest(spark, root):
+    """Baseline backtest of the category series built from the feed."""
     return bt.cross_validate(feed_category_series(spark, root), fc.BASELINE_MODELS, **BACKTEST)
 
 
 def _baseline_summary(spark, root) -> DataFrame:
+    """Per series and model summary of the baseline backtest."""
     cv = bt.cross_validate(filled_series(spark, root), fc.BASELINE_MODELS, **BACKTEST)
     return bt.summarize_cv(cv)
 
 
 def summarize_cv(spark, root):
+    """Mean and median errors per series and model."""
     return _baseline_summary(spark, root)
 
 
 def model_comparison(spark, root):
+    """Rounded median MAPE per series, one column per baseline."""
     return bt.model_comparison(_baseline_summary(spark, root), fc.BASELINE_MODELS)
 
 
 def best_model(spark, root):
+    """Each series' best baseline and its gain over naive."""
     return bt.best_model(model_comparison(spark, root), fc.BASELINE_MODELS)
 
 
 def _best_forecasts(spark, root) -> DataFrame:
+    """Unrounded four-week forecasts of each series' winning baseline."""
     series = filled_series(spark, root)
     comparison = bt.model_comparison(
         bt.summarize_cv(bt.cross_validate(series, fc.BASELINE_MODELS, **BACKTEST)),
@@ -193,19 +217,23 @@ def best_model_forecast(spark, root):
 
 
 def forecast_whole_units(spark, root):
+    """The winners' forecasts in whole non-negative units."""
     return bt.forecast_whole_units(_best_forecasts(spark, root))
 
 
 def holdout_split(spark, root):
+    """Series rows marked train or (last eight weeks) test."""
     return bt.holdout_split(filled_series(spark, root), weeks=8)
 
 
 def holdout_accuracy(spark, root):
+    """Naive holdout MAPE, mean actual and mean forecast per series."""
     return bt.holdout_accuracy(bt.holdout_split(filled_series(spark, root), weeks=8),
                                model="naive", weeks=8)
 
 
 def holdout_backtest(spark, root):
+    """Additive versus seasonal ARIMA on the eight-week holdout."""
     return bt.holdout_backtest(bt.holdout_split(filled_series(spark, root), weeks=8),
                                models=("additive", "sarima"), weeks=8)
 
@@ -213,10 +241,12 @@ def holdout_backtest(spark, root):
 # Inventory -------------------------------------------------------------------
 
 def estimate_stock(spark, root):
+    """Stand-in stock: 1.5 times the mean of the last four weeks."""
     return inv.estimate_stock(filled_series(spark, root), weeks=4, factor=1.5)
 
 
 def latest_stock_counts(spark, root):
+    """Latest usable stock count per category at the end of the data."""
     counts = read_stock_counts(spark, table_path(root, "stock_counts"))
     return inv.latest_stock_counts(counts, as_of="2022-01-31 23:59:59")
 
@@ -230,22 +260,26 @@ def risk_table(spark, root):
 
 
 def risk_table_counted_stock(spark, root):
+    """Stock-out risk table driven by counted stock."""
     counted = latest_stock_counts(spark, root).select(
         "category_id", F.col("units_on_hand").cast("double").alias("current_stock"))
     return inv.risk_table(_best_forecasts(spark, root), counted)
 
 
 def inventory_health(spark, root):
+    """Stock-out, overstock or OK per series."""
     series = filled_series(spark, root)
     whole = bt.forecast_whole_units(_best_forecasts(spark, root))
     return inv.inventory_health(whole, inv.estimate_stock(series))
 
 
 def days_of_cover(spark, root):
+    """Days of demand covered by stock, lowest first."""
     return inv.days_of_cover(inventory_health(spark, root), days=28)
 
 
 def shortfall_summary(spark, root):
+    """Total forecast demand, stock and gap."""
     return inv.shortfall_summary(inventory_health(spark, root))
 
 

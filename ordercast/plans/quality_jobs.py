@@ -16,31 +16,38 @@ from ordercast.sources.feed import read_feed
 
 
 def _models(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Every model of the folder's warehouse, by name."""
     return Warehouse.from_folder(spark, root).models()
 
 
 def unique_key_violations(spark, root):
+    """Repeated non-null keys of the six declared unique columns."""
     return q.unique_key_violations(_models(spark, root))
 
 
 def not_null_violations(spark, root):
+    """Null counts of the twenty declared not-null columns."""
     return q.not_null_violations(_models(spark, root))
 
 
 def accepted_value_violations(spark, root):
+    """Values outside the declared lists, with counts."""
     return q.accepted_value_violations(_models(spark, root))
 
 
 def orphan_fact_keys(spark, root):
+    """Fact keys with no customer, product or calendar row."""
     return q.orphan_fact_keys(_models(spark, root))
 
 
 def revenue_reconciliation(spark, root):
+    """A row when fact and weekly aggregate totals differ by more than 1."""
     wh = Warehouse.from_folder(spark, root)
     return q.check_reconciliation(wh.fct_orders, wh.agg_weekly_orders, tolerance=1.0)
 
 
 def late_flag_drift(spark, root):
+    """A row when the two delivery flags agree on under 95% of lines."""
     return q.check_flag_drift(Warehouse.from_folder(spark, root).fct_orders, min_agreement=95)
 
 
@@ -57,10 +64,12 @@ def data_test_run(spark, root):
 
 
 def table_profiles(spark, root):
+    """Row counts, distinct keys, date ranges and totals of every model."""
     return q.profile_tables(_models(spark, root))
 
 
 def _row_counts(models: dict[str, DataFrame], kinds: dict[str, str]) -> DataFrame:
+    """One (model, kind, row_count) row per model."""
     frames = [df.agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(name).alias("model"), F.lit(kinds[name]).alias("kind"), "row_count")
         for name, df in models.items()]
@@ -116,6 +125,7 @@ ORDER BY Revenue DESC
 
 
 def adhoc_sql(spark, root, sql: str = SAMPLE_QUESTION):
+    """A sample question run through the ad-hoc SQL entry point."""
     wh = Warehouse.from_folder(spark, root)
     wh.register_views()
     wh.register_marts()

@@ -17,6 +17,7 @@ from ordercast.sources.tables import table_path
 
 
 def warehouse(spark: SparkSession, root: str) -> Warehouse:
+    """The lazily built model graph over the folder's feed."""
     return Warehouse.from_folder(spark, root)
 
 
@@ -27,26 +28,32 @@ def ingest_raw_feed_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stg_orders(spark, root):
+    """Typed order-item rows with parsed times, week, delay and both delivery flags."""
     return warehouse(spark, root).stg_orders
 
 
 def stg_products(spark, root):
+    """Distinct product attribute tuples seen in the feed."""
     return warehouse(spark, root).stg_products
 
 
 def stg_customers(spark, root):
+    """Distinct customer attribute tuples, without personal data."""
     return warehouse(spark, root).stg_customers
 
 
 def dim_date(spark, root):
+    """1500-day calendar from the Monday on or before the first order date."""
     return warehouse(spark, root).dim_date
 
 
 def dim_product(spark, root):
+    """One row per product: its highest-priced tuple and a price band."""
     return warehouse(spark, root).dim_product
 
 
 def dim_customer(spark, root):
+    """One row per customer with first order date and acquisition month and quarter."""
     return warehouse(spark, root).dim_customer
 
 
@@ -67,6 +74,7 @@ def agg_weekly_orders(spark, root):
 
 
 def agg_weekly_by_name(spark, root):
+    """Older weekly aggregate keyed by week, department and category names."""
     from ordercast.operators.warehouse import agg_weekly_by_name as build
     wh = warehouse(spark, root)
     return build(wh.fct_orders, wh.dim_product)
@@ -83,98 +91,120 @@ def agg_shipping_scorecard(spark, root):
 # Business analyses ---------------------------------------------------------
 
 def on_time_trend(spark, root):
+    """Weekly on-time rate, its four-week moving average and week-over-week change."""
     return analyses.on_time_trend(warehouse(spark, root).fct_orders)
 
 
 def top_categories_revenue(spark, root):
+    """Top 15 categories by revenue with margin, rank, share and 2020-2021 growth."""
     wh = warehouse(spark, root)
     return analyses.top_categories(wh.fct_orders, wh.dim_product, years=(2020, 2021), k=15)
 
 
 def shipping_mode_performance(spark, root):
+    """Volumes, revenue, days, late rate and late-delivery cost per shipping mode."""
     return analyses.shipping_mode_performance(warehouse(spark, root).fct_orders)
 
 
 def segment_profitability(spark, root):
+    """Customers, orders, revenue, profit, margins and profit share per segment."""
     return analyses.segment_profitability(warehouse(spark, root).fct_orders)
 
 
 def regional_performance(spark, root):
+    """Per region and market: volumes, ranks and a late-delivery flag."""
     return analyses.regional_performance(warehouse(spark, root).fct_orders)
 
 
 def cohort_retention(spark, root):
+    """Share of each quarterly acquisition cohort active in the next six quarters."""
     return analyses.cohort_retention(warehouse(spark, root).fct_orders)
 
 
 # Dashboard presets and KPI tables --------------------------------------------
 
 def revenue_by_category(spark, root):
+    """The ten category names with the highest net revenue."""
     wh = warehouse(spark, root)
     return reports.revenue_by_category(wh.fct_orders, wh.dim_product, k=10)
 
 
 def late_rate_by_mode(spark, root):
+    """Late-delivery percentage per shipping mode."""
     return reports.late_rate_by_mode(warehouse(spark, root).fct_orders)
 
 
 def weekly_order_volume(spark, root):
+    """Weekly orders summed over the category aggregate."""
     return reports.weekly_order_volume(warehouse(spark, root).agg_weekly_orders)
 
 
 def top_regions(spark, root):
+    """The ten order regions with the highest net revenue."""
     return reports.top_regions(warehouse(spark, root).fct_orders, k=10)
 
 
 def operations_kpis(spark, root):
+    """Line count, gross revenue, on-time percentage and mean delay."""
     return reports.operations_kpis(warehouse(spark, root).fct_orders)
 
 
 def kpis_year_over_year(spark, root):
+    """The headline KPIs per order year with year-over-year changes."""
     return reports.kpis_year_over_year(warehouse(spark, root).fct_orders)
 
 
 def on_time_vs_target(spark, root):
+    """Weekly mean of category on-time rates, its moving average and the 95% target."""
     wh = warehouse(spark, root)
     return reports.on_time_vs_target(wh.fct_orders, wh.dim_product, target=0.95)
 
 
 def shipping_mode_status(spark, root):
+    """Per mode: lines, on-time %, delay, late lines and a status."""
     return reports.shipping_mode_status(warehouse(spark, root).fct_orders)
 
 
 def late_rate_by_region(spark, root):
+    """Line-weighted late rate per region from the scorecard."""
     return reports.late_rate_by_region(warehouse(spark, root).agg_shipping_scorecard)
 
 
 def worst_lanes(spark, root):
+    """The ten mode-region lanes with the highest late percentage."""
     return reports.worst_lanes(warehouse(spark, root).agg_shipping_scorecard, k=10)
 
 
 def shipping_mode_share(spark, root):
+    """Each mode's share of all lines and of late lines."""
     return reports.shipping_mode_share(warehouse(spark, root).fct_orders)
 
 
 def top_categories_by_profit(spark, root):
+    """The five most profitable category names in 2021."""
     wh = warehouse(spark, root)
     return reports.top_categories_by_profit(wh.fct_orders, wh.dim_product, year=2021, k=5)
 
 
 def monthly_late_trend(spark, root):
+    """Monthly late rate of Standard Class shipments."""
     return reports.monthly_late_trend(warehouse(spark, root).fct_orders, mode="Standard Class")
 
 
 def slice_orders(spark, root):
+    """Fact rows of 2020 shipped Standard Class or First Class."""
     wh = warehouse(spark, root)
     return reports.slice_orders(wh.fct_orders, wh.dim_product, date_from="2020-01-01",
                                 date_to="2020-12-31", modes=["Standard Class", "First Class"])
 
 
 def weekly_demand_from_marts(spark, root, categories: list[int] | None = None):
+    """Weekly category demand from the weekly aggregate."""
     from ordercast.operators.series import weekly_demand
     return weekly_demand(warehouse(spark, root).agg_weekly_orders, categories)
 
 
 def weekly_demand_by_product(spark, root):
+    """Weekly demand per product, the input for product-level forecasting."""
     from ordercast.operators.series import weekly_demand_by_product as build
     return build(warehouse(spark, root).fct_orders)
