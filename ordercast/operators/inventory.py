@@ -28,15 +28,18 @@ def latest_stock_counts(counts: DataFrame, as_of: str | datetime = "2022-01-31 2
     """The most recent usable count per category at or before ``as_of``.
 
     Counts without units or after ``as_of`` are ignored and repeated rows
-    count once.  Ties on count time go to the latest entry, then the highest id.
+    count once.  Ties on count time go to the latest entry, then the highest
+    id.  The pick is an aggregate (``max_by``), combined map-side, so a
+    category with a very large share of the counts is not gathered in one task.
     """
-    usable = (counts.where(F.col("units_on_hand").isNotNull()
-                           & (F.col("counted_at") <= F.lit(as_of).cast("timestamp_ntz")))
-              .dropDuplicates())
-    w = Window.partitionBy(key).orderBy(F.col("counted_at").desc(), F.col("recorded_at").desc(),
-                                        F.col("count_id").desc())
-    return (usable.select("*", F.row_number().over(w).alias("_rn")).where("_rn = 1")
-            .select(key, "units_on_hand", "counted_at", "count_id"))
+    usable = counts.where(F.col("units_on_hand").isNotNull()
+                          & (F.col("counted_at") <= F.lit(as_of).cast("timestamp_ntz")))
+    order = F.struct("counted_at", "recorded_at", "count_id")
+    picked = usable.groupBy(key).agg(
+        F.max_by(F.struct("units_on_hand", "counted_at", "count_id"), order).alias("_c"))
+    return picked.select(key, F.col("_c.units_on_hand").alias("units_on_hand"),
+                         F.col("_c.counted_at").alias("counted_at"),
+                         F.col("_c.count_id").alias("count_id"))
 
 
 def forecast_totals(forecasts: DataFrame, key: str = "category_id") -> DataFrame:

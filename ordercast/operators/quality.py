@@ -55,12 +55,17 @@ def check_accepted_values(df: DataFrame, column: str, values: list, model: str)
 
 def check_relationship(child: DataFrame, column: str, parent: DataFrame, key: str,
                        relationship: str) -> DataFrame:
-    """Non-null child keys with no parent row, with the number of child rows carrying each."""
+    """Non-null child keys with no parent row, with the number of child rows carrying each.
+
+    Child keys are counted first (combined map-side), so the anti join sees one
+    row per distinct key and a key carried by a large share of the fact never
+    lands in a single task.
+    """
     dtype = dict(child.dtypes)[column]
     parents = parent.select(F.col(key).alias(column)).distinct()
-    orphans = (child.select(column).where(F.col(column).isNotNull())
-               .join(parents, column, "left_anti"))
-    return (orphans.groupBy(column).agg(F.count(F.lit(1)).alias("occurrences"))
+    counts = (child.select(column).where(F.col(column).isNotNull())
+              .groupBy(column).agg(F.count(F.lit(1)).alias("occurrences")))
+    return (counts.join(parents, column, "left_anti")
             .select(F.lit(relationship).alias("relationship"),
                     _as_text(F.col(column), dtype).alias("key_value"), "occurrences"))
 
