@@ -48,12 +48,19 @@ def top_categories(fct: DataFrame, dim_prod: DataFrame, years: tuple[int, int] =
     """
     y0, y1 = years
     year = F.year("order_date")
-    joined = _join_products(fct, dim_prod, "category_name")
-    cat = joined.groupBy("category_name").agg(
+    # Sums are additive, so the fact is first reduced to one row per product and
+    # only those rows meet the product dimension.
+    per_product = fct.groupBy("product_id").agg(
         money_sum("net_sales").alias("_rev"),
         money_sum("profit").alias("_profit"),
-        F.coalesce(money_sum(F.when(year == y0, F.col("net_sales"))), F.lit(0)).alias("_r0"),
-        F.coalesce(money_sum(F.when(year == y1, F.col("net_sales"))), F.lit(0)).alias("_r1"))
+        money_sum(F.when(year == y0, F.col("net_sales"))).alias("_r0"),
+        money_sum(F.when(year == y1, F.col("net_sales"))).alias("_r1"))
+    joined = _join_products(per_product, dim_prod, "category_name")
+    cat = joined.groupBy("category_name").agg(
+        F.sum("_rev").alias("_rev"),
+        F.sum("_profit").alias("_profit"),
+        F.coalesce(F.sum("_r0"), F.lit(0)).alias("_r0"),
+        F.coalesce(F.sum("_r1"), F.lit(0)).alias("_r1"))
     all_rows = Window.partitionBy(F.lit(0))
     ranked = cat.select(
         "*",

@@ -45,8 +45,9 @@ def _top(df: DataFrame, by: str, k: int, tie: str) -> DataFrame:
 
 def revenue_by_category(fct: DataFrame, dim_prod: DataFrame, k: int = 10) -> DataFrame:
     """The k category names with the highest net revenue (rounded to whole units)."""
-    g = (fct.join(dim_prod.select("product_id", "category_name"), "product_id")
-         .groupBy("category_name").agg(money_sum("net_sales").alias("_rev")))
+    per_product = fct.groupBy("product_id").agg(money_sum("net_sales").alias("_rev"))
+    g = (per_product.join(dim_prod.select("product_id", "category_name"), "product_id")
+         .groupBy("category_name").agg(F.sum("_rev").alias("_rev")))
     return _top(g, "_rev", k, "category_name").select(
         "category_name", round_half_up(F.col("_rev"), 0).alias("revenue"))
 
@@ -116,9 +117,11 @@ def kpis_year_over_year(fct: DataFrame) -> DataFrame:
 def on_time_vs_target(fct: DataFrame, dim_prod: DataFrame, target: float = 0.95,
                       window: int = 4) -> DataFrame:
     """Weekly unweighted mean of category on-time rates, its moving average, and the target."""
-    cat = (fct.join(dim_prod.select("product_id", "category_id"), "product_id")
+    per_product = fct.groupBy("order_week", "product_id").agg(
+        F.sum("is_on_time_flag").alias("_on_time"), F.count("is_on_time_flag").alias("_n"))
+    cat = (per_product.join(dim_prod.select("product_id", "category_id"), "product_id")
            .groupBy("order_week", "category_id")
-           .agg(F.avg("is_on_time_flag").alias("rate")))
+           .agg((F.sum("_on_time") / F.sum("_n")).alias("rate")))
     weekly = cat.groupBy("order_week").agg(F.avg("rate").alias("on_time_rate"))
     w = Window.orderBy("order_week").rowsBetween(-(window - 1), 0)
     return weekly.select("order_week", "on_time_rate",
@@ -178,10 +181,11 @@ def shipping_mode_share(fct: DataFrame) -> DataFrame:
 def top_categories_by_profit(fct: DataFrame, dim_prod: DataFrame, year: int = 2021,
                              k: int = 5) -> DataFrame:
     """The k most profitable category names in one order year."""
-    g = (fct.where(F.year("order_date") == year)
-         .join(dim_prod.select("product_id", "category_name"), "product_id")
-         .groupBy("category_name")
-         .agg(money_sum("profit").alias("_profit"), money_sum("net_sales").alias("_rev")))
+    per_product = (fct.where(F.year("order_date") == year).groupBy("product_id")
+                   .agg(money_sum("profit").alias("_profit"), money_sum("net_sales").alias("_rev")))
+    g = (per_product.join(dim_prod.select("product_id", "category_name"), "product_id")
+         .groupBy("category_name").agg(F.sum("_profit").alias("_profit"),
+                                       F.sum("_rev").alias("_rev")))
     return _top(g, "_profit", k, "category_name").select(
         "category_name", F.col("_profit").cast("double").alias("profit"),
         F.col("_rev").cast("double").alias("revenue"))
