@@ -13,6 +13,7 @@ from ordercast.llm.packing import cut_documents, pack, read_ranks
 from ordercast.llm.quality import QualityModel, fit_quality, score_quality
 from ordercast.llm.secrets import find_secrets, learn_randomness
 from ordercast.llm.simhash import simhash_groups
+from ordercast.llm.vectors import near_duplicate_vectors, nearest
 from ordercast.sources.tables import read_table
 
 #: Labelled texts of each class that a model is fitted on, at most.
@@ -84,3 +85,14 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", *[count(k).alias(f"n_{k}") for k in ("assign", "access", "hex")],
         F.sha2(listed(F.filter("secrets", lambda s: s.kind != "random")), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"))
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate groups of embeddings with a cosine of 0.9 and more."""
+    return near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one by inner product."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest(vectors.where("vec_id % 20 = 0"), vectors)
