@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 from ordercast.llm.common import bounded_examples
 from ordercast.llm.language import LanguageModel, fit_languages, identify
 from ordercast.llm.packing import cut_documents, pack, read_ranks
+from ordercast.llm.pages import extract_main_text
 from ordercast.llm.quality import QualityModel, fit_quality, score_quality
 from ordercast.llm.secrets import find_secrets, learn_randomness
 from ordercast.llm.simhash import simhash_groups
+from ordercast.llm.toxicity import fit_toxicity, score_toxicity
 from ordercast.llm.vectors import near_duplicate_vectors, nearest
 from ordercast.sources.tables import read_table
 
 #: Labelled texts of each class that a model is fitted on, at most.
 EXAMPLES_PER_CLASS = 2000
 LANGUAGE_EXAMPLES = 600
+TOXICITY_EXAMPLES = 1000
 SEQUENCE_TOKENS = 1024
 #: Ends each document in a packed sequence.
 END_ID = 2
@@ -96,3 +99,19 @@ def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one by inner product."""
     vectors = read_table(spark, folder, "embeddings")
     return nearest(vectors.where("vec_id % 20 = 0"), vectors)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic each document is, learnt from two thirds of the toxicity labels."""
+    docs, labels = (read_table(spark, folder, x) for x in ("documents", "labels"))
+    model = fit_toxicity(bounded_examples(docs, labels.where(~held_out(3, 1)), "toxic",
+                                          TOXICITY_EXAMPLES))
+    return score_toxicity(docs, model, keep=["doc_id"]).select(
+        "doc_id", held_out(3, 1).alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= ACCEPT).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = extract_main_text(read_table(spark, folder, "pages"), keep=["page_id", "url"])
+    return pages.withColumn("n_chars", F.length("text").cast("bigint"))
