@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ordercast.llm.common import bounded_examples
 from ordercast.llm.language import LanguageModel, fit_languages, identify
+from ordercast.llm.mixing import mix_layout, mixed_sizes
 from ordercast.llm.packing import cut_documents, pack, read_ranks
 from ordercast.llm.pages import extract_main_text
 from ordercast.llm.quality import QualityModel, fit_quality, score_quality
@@ -115,3 +116,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each web page."""
     pages = extract_main_text(read_table(spark, folder, "pages"), keep=["page_id", "url"])
     return pages.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words the training mix takes of each document, by source weights 3, 1, 2."""
+    return mixed_sizes(mix_layout(read_table(spark, folder, "documents"))).drop("source")
