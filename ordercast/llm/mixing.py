@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordercast.llm.common import cut_lineage
+from ordercast.session import parallelism
 
 #: Slots that one row of the slot table starts from, so that no array grows with a source.
-_RUN = 4096
+_RUN = 256
 
 
 def word_count(text: str) -> Column:
@@ -90,7 +91,9 @@ def mix_layout(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: flo
               .withColumn("to", F.least(F.col("begin") + F.col("size") - F.col("block") * block, F.lit(block))))
 
     length = F.when(F.col("take").isNotNull(), F.greatest(F.least("to", "take") - F.col("at"), F.lit(0)))
-    mixed = (pieces.join(_slots(sources, block, shard_blocks), ["name", "block"], "left")
+    # Slots grow with the corpus, which a size estimate from the few runs would not show.
+    slots = _slots(sources, block, shard_blocks).hint("merge")
+    mixed = (pieces.join(slots, ["name", "block"], "left")
              .withColumn("length", F.coalesce(length, F.lit(0))))
     return mixed.select(
         F.col("doc").alias(key), "source", "size", "begin", "source_size", "target",
@@ -112,7 +115,7 @@ def _slots(sources: DataFrame, block: int, shard_blocks: int) -> DataFrame:
             .withColumn("words", words).where("words > 0")
             .withColumn("run", F.explode(F.sequence(
                 F.lit(0).cast("bigint"), F.floor((F.col("words") - 1) / (block * _RUN))))))
-    slots = (runs.repartition("name", "pass", "run")
+    slots = (runs.repartition(parallelism(sources.sparkSession), "name", "pass", "run")
              .withColumn("slot", F.explode(F.sequence(
                  F.col("run") * _RUN,
                  F.least((F.col("run") + 1) * _RUN - 1, F.floor((F.col("words") - 1) / block))))))
