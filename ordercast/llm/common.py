@@ -37,7 +37,7 @@ def add_columns(rows: DataFrame, schema: str, make: Callable, source: str = "tex
 
     def run(batches):
         compute = make()
-        for batch in batches:
+        for batch in slices(batches):
             made = compute(batch.column(len(carried)).to_pylist())
             arrays = [pa.array(v, type=t) for v, t in zip(made, types)]
             yield pa.RecordBatch.from_arrays(
@@ -48,6 +48,13 @@ def add_columns(rows: DataFrame, schema: str, make: Callable, source: str = "tex
     return table.mapInArrow(run, out)
 
 
+def slices(batches, rows: int = 500):
+    """Record batches in smaller ones, so that few texts at a time are Python objects."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def bounded_examples(rows: DataFrame, labels: DataFrame, label: str, per_class: int,
                      key: str = "doc_id", text: str = "text") -> DataFrame:
     """At most ``per_class`` labelled texts of each class, chosen by a hash of the key.

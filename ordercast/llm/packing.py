@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordercast.llm.common import cut_lineage
+from ordercast.llm.common import cut_lineage, slices
 
 #: Where byte-level BPE splits a text; no word is backed out of once it is read.
 _SPLIT = (r"'(?:[stmd]|re|ve|ll)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++"
@@ -48,7 +48,7 @@ def cut_documents(docs: DataFrame, ranks: dict[bytes, int], end_id: int, capacit
     def run(batches):
         encode = tiktoken.Encoding("bpe", pat_str=_SPLIT, mergeable_ranks=ranks,
                                    special_tokens={}).encode_ordinary
-        for batch in batches:
+        for batch in slices(batches):
             rows, pieces = [], []
             for i, text in enumerate(batch.column(len(keep)).to_pylist()):
                 ids = np.array([*encode(text or ""), end_id], dtype="<u4")

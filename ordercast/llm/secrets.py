@@ -113,19 +113,15 @@ def _spans(model: RandomnessModel, text: str) -> list[dict]:
     return [{"kind": KINDS[k], "start": a, "end": b} for a, k, b in sorted(spans)]
 
 
-def redact(docs: DataFrame, text: str = "text", mark: str = "[secret]") -> DataFrame:
-    """Replace each stretch of text that ``secrets`` covers by ``mark`` and drop that column."""
-    def clean(rows):
-        for batch in rows:
-            batch[text] = [_cut(t, s, mark) for t, s in zip(batch[text], batch["secrets"])]
-            yield batch.drop(columns="secrets")
+def redact_secrets(docs: DataFrame, model: RandomnessModel, text: str = "text",
+                   mark: str = "[secret]") -> DataFrame:
+    """Replace each stretch of text that a secret covers by ``mark``; null texts stay null."""
+    def clean(texts):
+        return [[x and _cut(x, _spans(model, x), mark) for x in texts]]
+    return add_columns(docs, f"`{text}` string", lambda: clean, text).select(*docs.columns)
 
-    untouched = docs.where("coalesce(size(secrets), 0) <= 0").drop("secrets")
-    touched = docs.where("size(secrets) > 0")
-    return untouched.unionByName(touched.mapInPandas(clean, untouched.schema))
 
-
-def _cut(text: str, spans, mark: str) -> str:
+def _cut(text: str, spans: list[dict], mark: str) -> str:
     parts, at = [], 0
     for span in spans:
         if span["end"] > at:
