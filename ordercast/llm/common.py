@@ -64,11 +64,15 @@ def bounded_examples(rows: DataFrame, labels: DataFrame, label: str, per_class:
     and labels are ranked; the chosen keys, bounded in number by
     ``per_class`` x classes, are then looked up in the texts.
     """
+    table = (labels.select(F.col(key).alias("key"), F.col(label).alias("label"))
+             .where("key is not null and label is not null"))
+    # Thin each class to somewhat more than it gives before ranking what is left.
+    counts = table.groupBy("label").agg(F.count("*").alias("size"))
+    draw = F.pmod(F.xxhash64("key"), F.lit(1 << 30)) / (1 << 30)
     order = Window.partitionBy("label").orderBy(F.xxhash64("key"), "key")
-    chosen = (labels.select(F.col(key).alias("key"), F.col(label).alias("label"))
-              .where("key is not null and label is not null")
+    chosen = (table.join(counts, "label").where(draw < (1.2 * per_class + 100) / F.col("size"))
               .withColumn("rank", F.row_number().over(order))
-              .where(F.col("rank") <= per_class))
+              .where(F.col("rank") <= per_class).select("key", "label", "rank"))
     texts = rows.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     return (texts.join(F.broadcast(chosen), "key")
             .select("text", "label", (F.col("rank") % 2).alias("part")))

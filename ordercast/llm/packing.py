@@ -79,7 +79,7 @@ def pack(pieces: DataFrame, capacity: int, group_size: int = 50_000) -> DataFram
     out = StructType(pieces.schema.fields + StructType.fromDDL(
         "sequence_id bigint, offset bigint").fields)
 
-    def place(key, rows: pd.DataFrame) -> pd.DataFrame:
+    def place(key, rows):
         bins = best_fit(rows["length"].to_numpy(), capacity)
         bins = improve(bins, rows["length"].to_numpy(), capacity)
         sequence, offset = np.empty(len(rows), np.int64), np.empty(len(rows), np.int64)
