@@ -65,7 +65,8 @@ def top_categories(fct: DataFrame, dim_prod: DataFrame, years: tuple[int, int] =
     ranked = cat.select(
         "*",
         F.rank().over(Window.orderBy(F.col("_rev").desc_nulls_last())).alias("revenue_rank"),
-        (F.col("_rev") * 100 / F.sum("_rev").over(all_rows)).alias("_share"))
+        F.try_divide(F.col("_rev") * 100, F.nullif(F.sum("_rev").over(all_rows), F.lit(0)))
+        .alias("_share"))
     top = ranked.orderBy(F.col("_rev").desc_nulls_last(), F.col("category_name").asc_nulls_last()
                          ).limit(k)
     return top.select(

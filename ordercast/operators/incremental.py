@@ -2,8 +2,8 @@
 
 The stored fact is split on ``order_item_id`` into partitions (a ``bucket``
 column, see :class:`FactLayout`), so a merge rewrites only the ones its batch touches:
-it reads those buckets, keeps the newest version of every line, cuts the
-lineage with ``checkpoint()`` and overwrites just those partitions.
+it reads those buckets, keeps the newest version of every line, writes them anew and
+switches readers over with one commit (see :class:`VersionedTables`).
 
 A line whose newest landed version has an unparsable order date leaves the
 fact.  That newest version is still stored (with ``order_date`` NULL) so
@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordercast.operators.warehouse import stage_order_columns
-from ordercast.session import checkpoint_root
 from ordercast.schemas import FACT_COLUMNS, LANDED_FEED_COLUMNS
+from ordercast.sources.versioned import VersionedTables
 
 KEY = "order_item_id"
 VERSION = "ingested_at"
@@ -46,8 +46,8 @@ class FactLayout:
 
     def bucket(self, key: F.Column) -> F.Column:
         if self.id_range:
-            return F.floor(key / F.lit(self.id_range)).cast("int")
-        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
+            return F.floor(key / F.lit(self.id_range)).cast("bigint")
+        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("bigint")
 
 
 def as_layout(layout: "FactLayout | int") -> FactLayout:
@@ -113,9 +113,9 @@ def stored_schema(spark: SparkSession):
     return stored_versions(spark.createDataFrame([], LANDED_FEED_SCHEMA), 1).schema
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """Read the stored fact, also when no bucket holds rows yet."""
-    return spark.read.schema(stored_schema(spark)).parquet(path)
+def read_stored(spark: SparkSession, path: str, only: DataFrame | None = None) -> DataFrame:
+    """Read the stored fact, or just the partitions in ``only``; also when it holds no rows yet."""
+    return VersionedTables(spark, path).read("fact", stored_schema(spark), "bucket", only)
 
 
 def current_fact(stored: DataFrame) -> DataFrame:
@@ -126,30 +126,32 @@ def current_fact(stored: DataFrame) -> DataFrame:
 def create_fact(spark: SparkSession, feed_rows: DataFrame, path: str,
                 buckets: "FactLayout | int" = 64) -> None:
     """Write a new stored fact from landed rows."""
-    (stored_versions(feed_rows, buckets).write.mode("errorifexists")
-     .partitionBy("bucket").parquet(path))
+    if VersionedTables(spark, path).exists():
+        raise FileExistsError(f"a stored fact exists at {path}")
+    merge_into_fact(spark, feed_rows, path, buckets)
 
 
-def merge_into_fact(spark: SparkSession, batch: DataFrame, path: str,
-                    buckets: "FactLayout | int" = 64) -> None:
-    """Upsert landed rows into the stored fact at ``path`` in place.
-
-    Only the buckets the batch touches are read and rewritten.  The newest
-    version of each line wins, whichever side it comes from, so replaying a
-    batch (for example after a failure) changes nothing.
-    """
-    checkpoint_root(spark)
+def stage_merge(tables: VersionedTables, batch: DataFrame, buckets: "FactLayout | int") -> tuple:
+    """Write the merged partitions that a batch touches; the change to commit."""
     incoming = _staged_versions(batch, buckets)
     touched = incoming.select("bucket").distinct()
-    existing = read_stored(spark, path).join(F.broadcast(touched), "bucket", "left_semi")
+    existing = tables.read("fact", stored_schema(tables.spark), "bucket", touched)
     # One pass keeps the newest of the stored and the incoming versions of each line.
     both = existing.select(*STORED_COLUMNS).unionByName(incoming.select(*STORED_COLUMNS))
-    merged = keep_newest(both).select(*STORED_COLUMNS)
-    # The merged rows are about to replace the files they were read from, so
-    # cut the lineage in the shared checkpoint folder first.
-    merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(path))
+    folder = tables.stage(keep_newest(both).select(*STORED_COLUMNS), "fact", "bucket")
+    return "fact", "bucket", folder, touched
+
+
+def merge_into_fact(spark: SparkSession, batch: DataFrame, path: str,
+                    buckets: "FactLayout | int" = 64) -> None:
+    """Upsert landed rows into the stored fact at ``path``.
+
+    Only the partitions the batch touches are read and written anew.  The newest version of
+    each line wins, whichever side it comes from, so replaying a batch changes nothing;
+    a merge that is cut short leaves the fact as it was.
+    """
+    tables = VersionedTables(spark, path)
+    tables.commit(stage_merge(tables, batch, buckets))
 
 
 def incremental_fact(spark: SparkSession, feed: DataFrame, path: str, cutoff: str,

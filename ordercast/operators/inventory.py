@@ -70,9 +70,10 @@ def stockout_probability(point: Column, sigma: Column, stock: Column) -> Column:
 
 def recommended_order_quantity(point: Column, sigma: Column, stock: Column,
                                target_risk: float) -> Column:
-    """Whole units to order so the stock-out risk falls to ``target_risk``."""
-    q = normal_quantile(1 - target_risk)
-    return F.ceil(F.greatest(F.lit(0.0), point + sigma * F.lit(q) - stock)).cast("double")
+    """Whole units to order so the stock-out risk falls to ``target_risk``; NULL when the
+    forecast or the stock is unknown."""
+    short = point + sigma * F.lit(normal_quantile(1 - target_risk)) - stock
+    return F.when(short.isNotNull(), F.ceil(F.greatest(F.lit(0.0), short))).cast("double")
 
 
 def risk_band(p: Column) -> Column:

@@ -165,19 +165,28 @@ def _ma_poly(theta: float, big_theta: float, s: int) -> np.ndarray:
     return np.trim_zeros(np.convolve(_lag_poly(theta, 1, 1.0), _lag_poly(big_theta, s, 1.0)), "b")
 
 
-def _residuals(y: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
-    """e_t = sum_j ar_j y_{t-j} - sum_{j>=1} ma_j e_{t-j}, from the first fully observed t."""
-    p = len(ar) - 1
-    u = np.convolve(y, ar)[p:len(y)]
-    lags = [(j, float(ma[j])) for j in range(1, len(ma)) if ma[j] != 0.0]
-    e = np.zeros(len(u))
-    for i in range(len(u)):
-        acc = u[i]
-        for j, m in lags:
-            if i >= j:
-                acc -= m * e[i - j]
-        e[i] = acc
-    return e
+#: Weight of the penalty on squared ARIMA coefficients, in mean squared differences.
+SHRINKAGE = 2.0
+
+
+def _difference_poly(d: int, big_d: int, s: int) -> np.ndarray:
+    """Coefficients of (1 - B)^d (1 - B^s)^D, lowest power first."""
+    return _ar_poly(0.0, 0.0, d, big_d, s)
+
+
+def _residuals(w: np.ndarray, phi: float, theta: float, sphi: float, stheta: float,
+               s: int) -> np.ndarray:
+    """One-step errors of every differenced value ``w``, with zeros before its start."""
+    n = len(w)
+    u = np.convolve(w, _ar_poly(phi, sphi, 0, 0, s))[:n]
+    # An MA term is undone by its response: the powers of -theta, one lag or season apart.
+    if theta:
+        u = np.convolve(u, (-theta) ** np.arange(n))[:n]
+    if stheta:
+        response = np.zeros(n)
+        response[::s] = (-stheta) ** np.arange(len(response[::s]))
+        u = np.convolve(u, response)[:n]
+    return u
 
 
 def _nelder_mead(f, x0: np.ndarray, iters: int = 200, step: float = 0.1) -> np.ndarray:
@@ -215,55 +224,55 @@ def _arima_forecast(y: np.ndarray, horizon: int, order: tuple[int, int, int],
                     clip: bool) -> pd.DataFrame:
     """Fit (p,d,q)(P,D,Q,s) with p, q, P, Q in {0, 1} and forecast with psi-weight bands.
 
-    A seasonal term is held at 0 while the differenced history is shorter
-    than one season plus a few points, since it cannot be estimated yet.
+    The series is differenced first, and every differenced value gives a residual, so a
+    season of history is not lost to start-up.  A small penalty pulls the coefficients
+    to 0 where the history says little about them.
     """
     p, d, q = order
     big_p, big_d, big_q, s = seasonal_order
-    n = len(y)
-    lags = d + big_d * s
-    if n - lags < 4:
+    diff = _difference_poly(d, big_d, s)
+    lags = len(diff) - 1
+    if len(y) - lags < 4:
         raise ValueError("too few observations after differencing")
-    seasonal_ok = (n - lags) > s + 8
-    names = [k for k, on in (("phi", p), ("theta", q), ("sphi", big_p and seasonal_ok),
-                             ("stheta", big_q and seasonal_ok)) if on]
+    w = np.convolve(y, diff)[lags:len(y)]
+    on = np.array([p, q, big_p, big_q], dtype=bool)
+    penalty = SHRINKAGE * float(np.mean(w * w))
 
     def unpack(x):
-        vals = dict(zip(names, np.tanh(x)))
-        return (vals.get("phi", 0.0), vals.get("theta", 0.0), vals.get("sphi", 0.0),
-                vals.get("stheta", 0.0))
+        coefficients = np.zeros(4)
+        coefficients[on] = np.tanh(x)
+        return coefficients
 
     def css(x):
-        phi, theta, sphi, stheta = unpack(x)
-        e = _residuals(y, _ar_poly(phi, sphi, d, big_d, s), _ma_poly(theta, stheta, s))
-        val = float(np.dot(e, e))
+        c = unpack(x)
+        e = _residuals(w, *c, s)
+        val = float(np.dot(e, e) + penalty * np.dot(c, c))
         return val if np.isfinite(val) else 1e300
 
-    x = _nelder_mead(css, np.zeros(len(names))) if names else np.zeros(0)
-    phi, theta, sphi, stheta = unpack(x)
-    ar, ma = _ar_poly(phi, sphi, d, big_d, s), _ma_poly(theta, stheta, s)
-    e = _residuals(y, ar, ma)
-    sigma2 = float(np.dot(e, e)) / max(len(e), 1)
+    phi, theta, sphi, stheta = unpack(_nelder_mead(css, np.zeros(on.sum())) if on.any() else [])
+    e = _residuals(w, phi, theta, sphi, stheta, s)
+    sigma2 = float(np.dot(e, e)) / max(len(e) - on.sum(), 1)
     if not np.isfinite(sigma2):
         raise FloatingPointError("non-finite fit")
-    p_ar, q_ma = len(ar) - 1, len(ma) - 1
-    hist, errs = list(y), list(np.zeros(p_ar)) + list(e)
-    preds = []
+
+    short, ma = _ar_poly(phi, sphi, 0, 0, s), _ma_poly(theta, stheta, s)
+    past = np.zeros(s + 2)  # stands before the first differenced value
+    levels, steps, errs = list(y), [*past, *w], [*past, *e]
     for _ in range(horizon):
-        val = -float(np.dot(ar[1:], np.array(hist[::-1][:p_ar])))
-        val += float(np.dot(ma[1:], np.array(errs[::-1][:q_ma]))) if q_ma else 0.0
-        preds.append(val)
-        hist.append(val)
+        step = sum(-c * steps[-j] for j, c in enumerate(short) if j and c)
+        step += sum(c * errs[-j] for j, c in enumerate(ma) if j and c)
+        steps.append(step)
         errs.append(0.0)
+        levels.append(step - sum(c * levels[-j] for j, c in enumerate(diff) if j and c))
+
+    ar = _ar_poly(phi, sphi, d, big_d, s)
     psi = np.zeros(horizon)
     psi[0] = 1.0
     for j in range(1, horizon):
-        acc = ma[j] if j <= q_ma else 0.0
-        for i in range(1, min(j, p_ar) + 1):
-            acc -= ar[i] * psi[j - i]
-        psi[j] = acc
+        psi[j] = (ma[j] if j < len(ma) else 0.0) - sum(
+            ar[i] * psi[j - i] for i in range(1, min(j, len(ar) - 1) + 1))
     half = _z(interval_width) * np.sqrt(sigma2 * np.cumsum(psi ** 2))
-    yhat = np.array(preds)
+    yhat = np.array(levels[len(y):])
     return _frame(yhat, yhat - half, yhat + half, clip)
 
 
@@ -310,11 +319,11 @@ def forecast_grouped(series: DataFrame, fitter: Fitter, horizon: int = 4,
                      clip: bool = True) -> DataFrame:
     """Fit ``fitter`` on every whole series and forecast ``horizon`` weeks ahead.
 
-    A series whose fit fails yields NULL forecasts for its steps.
+    A series whose fit fails has NULL forecasts for its steps and the reason in ``error``.
     """
     ktype = _key_type(series, key)
     schema = (f"{key} {ktype}, step int, week timestamp_ntz, yhat double, "
-              "yhat_lower double, yhat_upper double")
+              "yhat_lower double, yhat_upper double, error string")
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(time)
@@ -322,14 +331,16 @@ def forecast_grouped(series: DataFrame, fitter: Fitter, horizon: int = 4,
         last = pd.Timestamp(hist["week"].iloc[-1])
         try:
             out = fitter(hist, horizon, interval_width=interval_width, clip=clip)
-        except Exception:
+            out = out.assign(error=None)
+        except Exception as reason:
             out = pd.DataFrame({"step": np.arange(1, horizon + 1, dtype="int32"),
-                                "yhat": np.nan, "yhat_lower": np.nan, "yhat_upper": np.nan})
+                                "yhat": np.nan, "yhat_lower": np.nan, "yhat_upper": np.nan,
+                                "error": f"{type(reason).__name__}: {reason}"})
         out = out.reset_index(drop=True)
         out.insert(0, key, pdf[key].iloc[0])
         out["step"] = out["step"].astype("int32")
         out["week"] = [last + pd.Timedelta(days=7 * int(s)) for s in out["step"]]
-        return out[[key, "step", "week", "yhat", "yhat_lower", "yhat_upper"]]
+        return out[[key, "step", "week", "yhat", "yhat_lower", "yhat_upper", "error"]]
 
     src = _spread(series.select(key, time, value).where(F.col(value).isNotNull()), key)
     return src.groupBy(key).applyInPandas(run, schema)

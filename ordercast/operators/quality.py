@@ -198,7 +198,7 @@ def _single_pass_tests(models: dict[str, DataFrame], as_of) -> DataFrame:
             tests.append(_test_row("assert_late_flags_drift_within_threshold", "custom", m, None,
                                    F.when(pct < 95, 1).otherwise(0)))
             tests.append(_test_row("assert_no_future_orders", "custom", m, None,
-                                   F.least(F.count_if(F.col("order_date") > today), F.lit(10))))
+                                   F.count_if(F.col("order_date") > today)))
         frames.append(df.agg(F.array(*tests).alias("t"))
                       .select(F.explode("t").alias("t")).select("t.*"))
         if m in ("fct_orders", "agg_weekly_orders"):
@@ -219,8 +219,8 @@ def quality_report(models: dict[str, DataFrame], as_of: str | date | None = None
 
     ``failures`` counts offending rows for not-null checks, offending values
     for unique and accepted-value checks, orphan keys for relationships, 0 or
-    1 for the reconciliation and flag-drift tests, and the sampled rows (at
-    most ten) for the future-order test.  Column tests share one scan per
+    1 for the reconciliation and flag-drift tests, and all rows dated ahead for
+    the future-order test.  Column tests share one scan per
     model; unique keys and relationships need their own grouping or join.
     """
     frames = [_single_pass_tests(models, as_of)]

@@ -308,8 +308,7 @@ def weekly_forecast_run(spark, root):
     export_csv(comparison, f"{out}/model_comparison")
     export_csv(bt.best_model_forecast(forecasts), f"{out}/forecast_4w")
     export_csv(risk, f"{out}/stockout_risk_scores")
-    return spark.read.option("header", True).option("inferSchema", True).csv(
-        f"{out}/stockout_risk_scores")
+    return risk
 
 
 def holdout_forecast_run(spark, root):

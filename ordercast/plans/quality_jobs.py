@@ -133,11 +133,7 @@ def adhoc_sql(spark, root, sql: str = SAMPLE_QUESTION):
 
 
 def fact_incremental_merge(spark, root, cutoff: str = "2021-07-01 00:00:00",
-                           layout: FactLayout = FactLayout(id_range=20000)):
-    """Build the fact from rows landed by ``cutoff`` and merge the later rows into it in place.
-
-    Line ids grow with order time, so id ranges keep a batch's rewrites to the
-    recent part of the fact.
-    """
+                           layout: FactLayout = FactLayout(buckets=64)):
+    """Build the fact from rows landed by ``cutoff`` and merge the later rows into it in place."""
     path = work_folder(spark, "fact_merge") + "/fact"
     return incremental_fact(spark, read_feed(spark, root), path, cutoff, layout)

@@ -1,0 +1,99 @@
+"""Partitioned tables that change together, safe to stop at any point.
+
+A commit writes the new partitions of one or more tables into folders of its
+own and then adds one small file that switches readers to all of them.  Nothing that a
+reader may use is ever overwritten: a commit that was cut short has changed nothing, and
+repeating it starts from the same state.
+"""
+
+from __future__ import annotations
+
+import uuid
+from functools import reduce
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+_COMMITS = "commit bigint, table string, part string, folder string"
+
+
+class VersionedTables:
+    """The tables under one root folder, each split by one partition column.
+
+    One writer at a time.  Superseded partitions stay on disk; ``superseded`` lists
+    their folders for whoever looks after storage.
+    """
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark, self.root = spark, root.rstrip("/")
+
+    def _commits(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(_COMMITS).parquet(f"{self.root}/commits")
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], _COMMITS)
+
+    def _current(self) -> DataFrame:
+        """The folder that holds each partition now."""
+        return self._commits().groupBy("table", "part").agg(F.max_by("folder", "commit").alias("folder"))
+
+    def exists(self) -> bool:
+        return bool(self._commits().take(1))
+
+    def read(self, table: str, schema: StructType, partition: str,
+             only: DataFrame | None = None) -> DataFrame:
+        """The committed rows of a table; ``schema`` includes the partition column.
+
+        ``only`` names the partitions to read, in a column like it; no other file is
+        opened.
+        """
+        now = self._current().where((F.col("table") == table) & F.col("folder").isNotNull())
+        if only is not None:
+            now = now.join(only.select(F.col(partition).cast("string").alias("part")), "part", "left_semi")
+        # One path per partition: their number is fixed when the table is laid out.
+        return self._load([f"{r.folder}/{partition}={r.part}" for r in now.collect()], schema, partition)
+
+    def _load(self, paths: list[str], schema: StructType, partition: str) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        rows = StructType([f for f in schema if f.name != partition])
+        part = F.regexp_extract(F.col("_metadata.file_path"), f"/{partition}=([^/]*)/", 1)
+        return (self.spark.read.schema(rows).parquet(*paths)
+                .withColumn(partition, part.cast(schema[partition].dataType)).select(*schema.names))
+
+    def stage(self, rows: DataFrame, table: str, partition: str) -> str:
+        """Write new partitions of a table into a folder that no reader sees yet."""
+        folder = f"{self.root}/{table}/{uuid.uuid4().hex}"
+        rows.repartition(partition).write.partitionBy(partition).parquet(folder)
+        return folder
+
+    def staged(self, folder: str, schema: StructType, partition: str) -> DataFrame:
+        """The rows of a staged folder, for what follows from them in the same commit."""
+        return self._load([folder], schema, partition)
+
+    def commit(self, *changes: tuple[str, str, str, DataFrame]) -> None:
+        """Switch readers to staged folders, all at once by one small file.
+
+        Each change is (table, partition column, folder, partitions replaced); of those, the
+        ones without rows in the folder are dropped from the table.
+        """
+        number = (self._commits().agg(F.max("commit")).first()[0] or 0) + 1
+        rows = []
+        for table, partition, folder, replaced in changes:
+            names = StructType().add(partition, "string")
+            written = (self.spark.read.schema(names).parquet(folder).distinct()
+                       .select(F.col(partition).alias("part"), F.lit(folder).alias("folder")))
+            parts = replaced.select(F.col(partition).cast("string").alias("part")).distinct()
+            rows.append(parts.join(written, "part", "full").select(
+                F.lit(number).cast("bigint").alias("commit"), F.lit(table).alias("table"), "part", "folder"))
+        (reduce(DataFrame.unionByName, rows).coalesce(1)
+         .write.mode("append").parquet(f"{self.root}/commits"))
+
+    def superseded(self) -> DataFrame:
+        """(table, part, folder) of committed partitions that newer ones have replaced."""
+        return self._commits().where("folder is not null").select("table", "part", "folder").exceptAll(
+            self._current().select("table", "part", "folder"))

@@ -21,12 +21,10 @@ from pyspark.sql import functions as F
 
 from ordercast.operators import warehouse as wh
 from ordercast.operators.incremental import (
-    KEY, current_fact, merge_into_fact, read_stored, stored_versions)
+    KEY, current_fact, merge_into_fact, read_stored, stage_merge, stored_schema, stored_versions)
 from ordercast.schemas import LANDED_FEED_SCHEMA
 from ordercast.session import checkpoint_root
-
-PRODUCT_TUPLE_COLUMNS = ["product_id", "product_name", "list_price", "status_flag", "category_id",
-                         "category_name", "department_id", "department_name"]
+from ordercast.sources.versioned import VersionedTables
 
 
 def read_feed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None
@@ -38,30 +36,9 @@ def read_feed_stream(spark: SparkSession, landing: str, max_files_per_trigger: i
     return reader.parquet(landing)
 
 
-def _empty_fact(spark: SparkSession, path: str, buckets: int) -> None:
-    empty = spark.createDataFrame([], LANDED_FEED_SCHEMA)
-    stored_versions(empty, buckets).write.mode("errorifexists").partitionBy("bucket").parquet(path)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table folder exists, on any file system Spark can read."""
-    from pyspark.errors import AnalysisException
-    try:
-        spark.read.format("parquet").load(path).schema
-        return True
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return False
-        # An existing folder with no data files yet still counts as existing.
-        return "UNABLE_TO_INFER_SCHEMA" in str(err)
-
-
 def upsert_fact_stream(spark: SparkSession, stream: DataFrame, fact_path: str, checkpoint: str,
                        buckets: int = 64, trigger_once: bool = True):
     """Start a query merging every micro-batch of ``stream`` into the fact at ``fact_path``."""
-    if not _exists(spark, fact_path):
-        _empty_fact(spark, fact_path, buckets)
-
     def apply(batch: DataFrame, batch_id: int) -> None:
         merge_into_fact(batch.sparkSession, batch, fact_path, buckets)
 
@@ -71,7 +48,7 @@ def upsert_fact_stream(spark: SparkSession, stream: DataFrame, fact_path: str, c
 
 
 def stream_fact_upsert(spark: SparkSession, landing: str, fact_path: str, checkpoint: str,
-                       buckets: int = 64, max_files_per_trigger: int | None = 1) -> DataFrame:
+                       buckets: int = 64, max_files_per_trigger: int | None = None) -> DataFrame:
     """Process everything in the landing folder and return the current fact."""
     query = upsert_fact_stream(spark, read_feed_stream(spark, landing, max_files_per_trigger),
                                fact_path, checkpoint, buckets)
@@ -86,10 +63,6 @@ def _weekly_schema(spark: SparkSession):
     return agg.withColumn("week_part", F.lit("").cast("string")).schema
 
 
-def _read_weekly(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(_weekly_schema(spark)).parquet(path)
-
-
 def _weekly_rows(fct: DataFrame, dim_prod: DataFrame) -> DataFrame:
     return wh.agg_weekly_orders(fct, dim_prod)
 
@@ -109,87 +82,63 @@ def _by_week_schema(spark: SparkSession):
     return cols.withColumn("week_part", F.lit("").cast("string")).schema
 
 
-def _read_by_week(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(_by_week_schema(spark)).parquet(path)
+def _products_schema(spark: SparkSession):
+    tuples = wh.stg_products(spark.createDataFrame([], LANDED_FEED_SCHEMA))
+    return tuples.withColumn("part", F.lit("")).schema
 
 
-def revise_weekly(spark: SparkSession, batch: DataFrame, fact_path: str, products_path: str,
-                  by_week_path: str, weekly_path: str, buckets: int) -> None:
-    """Merge one batch, then revise only the weeks it touches.
+def revise_weekly(spark: SparkSession, batch: DataFrame, root: str, buckets: int) -> None:
+    """Merge one batch into the fact and revise only the weeks it touches.
 
-    The lines of each week are kept in a week-partitioned projection of the
-    fact, so revising a week reads that week's partition, not the whole fact.
-    A week is revised when a changed line left or entered it, or when it
-    holds a product whose dimension row changed.
+    Beside the fact stand the lines of each week, the product tuples seen, and the weekly
+    aggregate.  A week is revised when a changed line left or entered it, or when it
+    holds a product whose dimension row changed.  All four tables are switched by one
+    commit: a batch cut short anywhere is repeated from the state before it.
     """
     checkpoint_root(spark)
-    incoming = stored_versions(batch, buckets).select(KEY, "bucket")
-    keys = incoming.select(KEY)
-    hit = F.broadcast(incoming.select("bucket").distinct())
-
-    def lines_of_batch(stored: DataFrame) -> DataFrame:
-        return current_fact(stored.join(hit, "bucket", "left_semi")).join(keys, KEY, "left_semi")
-
-    before = (lines_of_batch(read_stored(spark, fact_path))
-              .select(_week_part(F.col("order_week")).alias("week_part")).distinct()
-              .checkpoint(eager=True))
-    old_tuples = spark.read.parquet(products_path)
-    merged_tuples = (old_tuples.unionByName(wh.stg_products(batch)).distinct()
-                     .checkpoint(eager=True))
-    old_dim, new_dim = wh.dim_product(old_tuples), wh.dim_product(merged_tuples)
+    tables = VersionedTables(spark, root)
+    fact_schema, week_schema = stored_schema(spark), _by_week_schema(spark)
+    keys = batch.where(F.col(KEY).isNotNull()).select(KEY).distinct()
+
+    fact = stage_merge(tables, batch, buckets)
+    before = current_fact(tables.read("fact", fact_schema, "bucket", fact[3])).join(keys, KEY, "left_semi")
+    after = (current_fact(tables.staged(fact[2], fact_schema, "bucket")).join(keys, KEY, "left_semi")
+             .select(*BY_WEEK_COLUMNS).withColumn("week_part", _week_part(F.col("order_week"))))
+    touched = (before.select(_week_part(F.col("order_week")).alias("week_part"))
+               .unionByName(after.select("week_part")).distinct().checkpoint())
+    kept = tables.read("by_week", week_schema, "week_part", touched).join(keys, KEY, "left_anti")
+    lines = tables.stage(kept.unionByName(after.select(kept.columns)), "by_week", "week_part")
+
+    old_tuples = tables.read("products", _products_schema(spark), "part").drop("part")
+    tuples = old_tuples.unionByName(wh.stg_products(batch)).distinct()
+    products = tables.stage(tuples.withColumn("part", F.lit("all")), "products", "part")
+    tuples = tables.staged(products, _products_schema(spark), "part").drop("part")
+    old_dim, new_dim = wh.dim_product(old_tuples), wh.dim_product(tuples)
     changed = (new_dim.exceptAll(old_dim).select("product_id")
                .unionByName(old_dim.exceptAll(new_dim).select("product_id")).distinct())
 
-    # Only what must outlive a rewrite of the files it was read from is checkpointed.
-    merge_into_fact(spark, batch, fact_path, buckets)
-    after = (lines_of_batch(read_stored(spark, fact_path)).select(*BY_WEEK_COLUMNS)
-             .withColumn("week_part", _week_part(F.col("order_week"))))
-    touched = before.unionByName(after.select("week_part")).distinct()
-
-    # Rewrite the touched week partitions of the projection.  Each gets a marker
-    # row (no line id), so a week whose last line left is emptied, not kept stale.
-    by_week = _read_by_week(spark, by_week_path)
-    kept = (by_week.join(F.broadcast(touched), "week_part", "left_semi")
-            .where(F.col(KEY).isNotNull()).join(keys, KEY, "left_anti"))
-    markers = touched.select(*[F.lit(None).cast(t).alias(n) for n, t in
-                               by_week.select(*BY_WEEK_COLUMNS).dtypes], "week_part")
-    parts = kept.unionByName(after).unionByName(markers.select(kept.columns))
-    (parts.checkpoint(eager=True).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("week_part").parquet(by_week_path))
-
-    # Weeks to re-aggregate: the touched ones and those holding a changed product.
-    by_week = _read_by_week(spark, by_week_path).where(F.col(KEY).isNotNull())
-    redo = (touched.unionByName(by_week.join(F.broadcast(changed), "product_id", "left_semi")
-                                .select("week_part")).distinct())
-    rows = by_week.join(F.broadcast(redo), "week_part", "left_semi").drop("week_part")
-    weekly = _weekly_rows(rows, new_dim).withColumn("week_part", _week_part(F.col("order_week")))
-    # The aggregate itself is small (weeks x categories) and is rewritten whole.
-    kept_weekly = _read_weekly(spark, weekly_path).join(F.broadcast(redo), "week_part", "left_anti")
-    (kept_weekly.unionByName(weekly.select(kept_weekly.columns)).checkpoint(eager=True)
-     .write.mode("overwrite").partitionBy("week_part").parquet(weekly_path))
-    merged_tuples.write.mode("overwrite").parquet(products_path)
+    by_week = (tables.read("by_week", week_schema, "week_part").join(touched, "week_part", "left_anti")
+               .unionByName(tables.staged(lines, week_schema, "week_part")))
+    redo = (touched.unionByName(by_week.join(changed, "product_id", "left_semi").select("week_part"))
+            .distinct().checkpoint())
+    weekly = _weekly_rows(by_week.join(redo, "week_part", "left_semi").drop("week_part"), new_dim)
+    revised = tables.stage(weekly.withColumn("week_part", _week_part(F.col("order_week"))),
+                           "weekly", "week_part")
+    tables.commit(fact, ("by_week", "week_part", lines, touched),
+                  ("products", "part", products, spark.range(1).select(F.lit("all").alias("part"))),
+                  ("weekly", "week_part", revised, redo))
 
 
 def stream_weekly_orders(spark: SparkSession, landing: str, work: str, checkpoint: str,
-                         buckets: int = 64, max_files_per_trigger: int | None = 1) -> DataFrame:
+                         buckets: int = 64, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the weekly category aggregate current from the landing stream; return it."""
-    fact_path, products_path = f"{work}/fact", f"{work}/product_tuples"
-    by_week_path, weekly_path = f"{work}/fact_by_week", f"{work}/agg_weekly_orders"
-    if not _exists(spark, fact_path):
-        _empty_fact(spark, fact_path, buckets)
-        empty = spark.createDataFrame([], LANDED_FEED_SCHEMA)
-        wh.stg_products(empty).write.mode("errorifexists").parquet(products_path)
-        (spark.createDataFrame([], _by_week_schema(spark))
-         .write.mode("errorifexists").partitionBy("week_part").parquet(by_week_path))
-        (spark.createDataFrame([], _weekly_schema(spark))
-         .write.mode("errorifexists").partitionBy("week_part").parquet(weekly_path))
+    root = f"{work}/tables"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        revise_weekly(batch.sparkSession, batch, fact_path, products_path, by_week_path,
-                      weekly_path, buckets)
+        revise_weekly(batch.sparkSession, batch, root, buckets)
 
     query = (read_feed_stream(spark, landing, max_files_per_trigger).writeStream
              .foreachBatch(apply).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return _read_weekly(spark, weekly_path).drop("week_part")
+    return VersionedTables(spark, root).read("weekly", _weekly_schema(spark), "week_part").drop("week_part")

@@ -242,3 +242,20 @@ def test_fitted_models_on_short_series(spark):
     won = {r.category_id: r.winner for r in bt.holdout_backtest(split, ("additive", "sarima"), 8)
            .collect()}
     assert set(won) == {2}
+
+
+def test_forecaster_errors_are_reported(spark):
+    broken = lambda history, horizon, **options: history["no_such_column"]
+    rows = fc.forecast(weekly(spark, {1: [5.0] * 20}), broken, 2).collect()
+    assert [(r.step, r.yhat) for r in rows] == [(1, None), (2, None)]
+    assert all("no_such_column" in r.error for r in rows)
+
+
+def test_sarima_band_holds_its_share_at_every_length():
+    for n in (104, 114, 120, 160):
+        rng, held = np.random.default_rng(n), []
+        for _ in range(60):  # made-up seasonal random walks
+            y = 300 + 40 * np.sin(np.arange(n + 4) * 2 * np.pi / 52) + np.cumsum(rng.normal(0, 6, n + 4))
+            out = fit_sarima(pd.DataFrame({"week": range(n), "value": y[:n]}), 4, clip=False)
+            held += list((y[n:] >= out.yhat_lower) & (y[n:] <= out.yhat_upper))
+        assert 0.7 <= np.mean(held) <= 0.93

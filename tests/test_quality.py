@@ -87,3 +87,10 @@ def test_report_agrees_with_each_check(spark):
         fct, m["agg_weekly_orders"]).count()
     assert report["assert_late_flags_drift_within_threshold"] == q.check_flag_drift(fct).count()
     assert report["assert_no_future_orders"] == q.check_no_future_orders(fct, "2027-01-09").count()
+
+
+def test_all_future_orders_are_counted(spark):
+    rows = feed(spark, [{"order_item_id": i, "order_date": "1/1/2031 0:00"} for i in range(25)])
+    models = Warehouse(spark, rows, calendar_start="2019-12-30").models()
+    report = {r.test_name: r.failures for r in q.quality_report(models, "2024-01-01").collect()}
+    assert report["assert_no_future_orders"] == 25

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from ordercast.operators import warehouse as wh
-from ordercast.operators.incremental import incremental_fact
+from ordercast.operators.incremental import FactLayout, incremental_fact
 from ordercast.session import work_folder
+from ordercast.sources.versioned import VersionedTables
 from ordercast.streaming.fact_stream import stream_fact_upsert, stream_weekly_orders
 from tests.rows import feed
 
@@ -57,3 +60,46 @@ def test_streamed_weekly_aggregate_equals_batch_definition(spark, sf0001):
     cols = want.columns
     assert got.select(cols).exceptAll(want).count() == 0
     assert want.exceptAll(got.select(cols)).count() == 0
+
+
+def test_a_batch_cut_short_is_repeated_from_the_state_before_it(spark, monkeypatch):
+    landing, work = work_folder(spark, "t-landing"), work_folder(spark, "t-weekly")
+    t = dt.datetime
+    line = {"order_item_id": 1, "order_item_quantity": 5, "order_date": "1/6/2020 0:00"}
+    _land(spark, [{**line, "ingested_at": t(2021, 1, 5)},
+                  {**line, "order_item_id": 2, "ingested_at": t(2021, 1, 5)}], landing, "b1")
+
+    def weeks():
+        rows = stream_weekly_orders(spark, landing, work, f"{work}/ckpt", buckets=4).collect()
+        return {str(r.order_week)[:10]: r.total_quantity for r in rows}
+
+    assert weeks() == {"2020-01-06": 10}
+    # Line 1 moves to another week; the run stops after each write in turn.
+    _land(spark, [{**line, "order_date": "1/13/2020 0:00", "ingested_at": t(2021, 2, 1)}], landing, "b2")
+    stage, commit = VersionedTables.stage, VersionedTables.commit
+    for stop in ("fact", "by_week", "products", "weekly"):
+        def broken(self, rows, table, partition, stop=stop):
+            folder = stage(self, rows, table, partition)
+            if table == stop:
+                raise OSError("stopped for the test")
+            return folder
+        monkeypatch.setattr(VersionedTables, "stage", broken)
+        with pytest.raises(Exception, match="stopped for the test"):
+            weeks()
+    monkeypatch.setattr(VersionedTables, "stage", stage)
+
+    def late(self, *changes):
+        commit(self, *changes)
+        raise OSError("stopped for the test")
+    monkeypatch.setattr(VersionedTables, "commit", late)
+    with pytest.raises(Exception, match="stopped for the test"):
+        weeks()
+    monkeypatch.setattr(VersionedTables, "commit", commit)
+    assert weeks() == {"2020-01-06": 5, "2020-01-13": 5}
+
+
+def test_very_large_line_ids_have_a_partition(spark):
+    rows = feed(spark, [{"order_item_id": 10 ** 14}, {"order_item_id": 7}])
+    fact = incremental_fact(spark, rows, work_folder(spark, "t") + "/f", "2021-01-01 00:00:00",
+                            FactLayout(id_range=20000))
+    assert {r.order_item_id for r in fact.collect()} == {7, 10 ** 14}
