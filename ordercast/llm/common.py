@@ -70,7 +70,7 @@ def bounded_examples(rows: DataFrame, labels: DataFrame, label: str, per_class:
     counts = table.groupBy("label").agg(F.count("*").alias("size"))
     draw = F.pmod(F.xxhash64("key"), F.lit(1 << 30)) / (1 << 30)
     order = Window.partitionBy("label").orderBy(F.xxhash64("key"), "key")
-    chosen = (table.join(counts, "label").where(draw < (1.2 * per_class + 100) / F.col("size"))
+    chosen = (table.join(F.broadcast(counts), "label").where(draw < (1.2 * per_class + 100) / F.col("size"))
               .withColumn("rank", F.row_number().over(order))
               .where(F.col("rank") <= per_class).select("key", "label", "rank"))
     texts = rows.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
