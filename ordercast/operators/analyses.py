@@ -204,3 +204,38 @@ def cohort_retention(fct: DataFrame, max_offset: int = 6) -> DataFrame:
                     round_half_up(F.col("active_customers").cast(WHOLE) * 100
                                   / F.col("cohort_size").cast(WHOLE), 1).alias("retention_pct"))
             .orderBy("cohort_quarter", "quarter_offset"))
+
+
+def late_delivery_churn(fct: DataFrame, until: str = "2021-11-02", days: int = 90) -> DataFrame:
+    """How much less often customers buy again after a late order, and what that costs.
+
+    An order counts as repeated when its customer has a line of another order 1 to
+    ``days`` days after it; orders dated after ``until`` cannot be judged yet.  One row per
+    segment, with the revenue of late orders times the lost repeat rate as goodwill cost.
+    """
+    lines = (fct.where("customer_id IS NOT NULL AND order_id IS NOT NULL")
+             .groupBy("customer_id", "order_id", "customer_segment", "order_date")
+             .agg(F.max("is_late_flag").alias("late"), money_sum("net_sales").alias("revenue")))
+    soon = (Window.partitionBy("customer_id").orderBy(F.unix_date("order_date")).rangeBetween(1, days))
+    other = (F.min("order_id").over(soon) != F.col("order_id")) | (
+        F.max("order_id").over(soon) != F.col("order_id"))
+    orders = (lines.withColumn("repeated", F.coalesce(other, F.lit(False)))
+              .groupBy("customer_id", "order_id", "customer_segment")
+              .agg(F.min("order_date").alias("ordered"), F.max("late").alias("late"),
+                   F.min_by("repeated", "order_date").alias("repeated"), F.sum("revenue").alias("revenue"))
+              .where(F.col("ordered") <= F.lit(until).cast("date")))
+    late = F.col("late") == 1
+
+    def repeat_pct(which: F.Column) -> F.Column:
+        share = F.try_divide(F.count_if(which & F.col("repeated")).cast("decimal(20,0)") * 100,
+                             F.count_if(which).cast("decimal(20,0)"))
+        return round_half_up(share, 1)
+
+    found = orders.groupBy("customer_segment").agg(
+        F.count_if(late).alias("late_orders"), repeat_pct(late).alias("late_repeat_pct"),
+        F.count_if(~late).alias("other_orders"), repeat_pct(~late).alias("other_repeat_pct"),
+        F.coalesce(F.sum(F.when(late, F.col("revenue"))).cast("double"), F.lit(0.0)).alias("late_revenue"))
+    points = F.col("other_repeat_pct") - F.col("late_repeat_pct")
+    return found.select("customer_segment", "late_orders", "late_repeat_pct", "other_orders",
+                        "other_repeat_pct", points.alias("churn_pts"), "late_revenue",
+                        (F.col("late_revenue") * points / 100).alias("goodwill_cost"))

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordercast.functions.expressions import money_sum, round_half_up
+from ordercast.functions.expressions import money_sum, parse_feed_timestamp, round_half_up
 from ordercast.schemas import CUSTOMER_SEGMENTS, PRICE_BANDS, SHIPPING_MODES
 
 
@@ -271,3 +271,25 @@ def profile_tables(models: dict[str, DataFrame]) -> DataFrame:
         frames.append(one.unpivot([], names, "metric", "value")
                       .select(F.lit(name).alias("table_name"), "metric", "value"))
     return _union(frames)
+
+
+def feed_row_offences(feed: DataFrame, as_of: str | date | None = None) -> DataFrame:
+    """Add ``reasons``: the row-level tests that a landed row breaks, comma-joined, else ''.
+
+    Missing keys, an order date that staging would reject or that lies after ``as_of``
+    (default: today), and shipping modes and segments outside their lists.  Repeating or
+    restating a line is no offence.
+    """
+    today = F.lit(as_of).cast("date") if as_of else F.current_date()
+    ordered = parse_feed_timestamp("order_date").cast("date")
+    tests = {
+        "NO_LINE_ID": F.col("order_item_id").isNull(),
+        "NO_ORDER_ID": F.col("order_id").isNull(),
+        "NO_CUSTOMER": F.col("order_customer_id").isNull(),
+        "NO_PRODUCT": F.col("product_card_id").isNull(),
+        "BAD_ORDER_DATE": ordered.isNull(),
+        "FUTURE_ORDER": ordered > today,
+        "BAD_SHIPPING_MODE": ~F.col("shipping_mode").isin(list(SHIPPING_MODES)),
+        "BAD_SEGMENT": ~F.col("customer_segment").isin(list(CUSTOMER_SEGMENTS)),
+    }
+    return feed.withColumn("reasons", F.concat_ws(",", *[F.when(t, F.lit(n)) for n, t in tests.items()]))

@@ -137,3 +137,15 @@ def fact_incremental_merge(spark, root, cutoff: str = "2021-07-01 00:00:00",
     """Build the fact from rows landed by ``cutoff`` and merge the later rows into it in place."""
     path = work_folder(spark, "fact_merge") + "/fact"
     return incremental_fact(spark, read_feed(spark, root), path, cutoff, layout)
+
+
+def quarantine_feed_rows(spark, root, as_of: str | None = None):
+    """Split the landed feed into a quarantine (returned) and the accepted feed.
+
+    Both are written beside each other; together they hold exactly the feed's rows.
+    """
+    location = work_folder(spark, "quarantine")
+    checked = q.feed_row_offences(read_feed(spark, root), as_of)
+    checked.where("reasons <> ''").write.parquet(f"{location}/quarantined")
+    checked.where("reasons = ''").drop("reasons").write.parquet(f"{location}/accepted")
+    return spark.read.parquet(f"{location}/quarantined")

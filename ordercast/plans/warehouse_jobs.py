@@ -208,3 +208,8 @@ def weekly_demand_by_product(spark, root):
     """Weekly demand per product, the input for product-level forecasting."""
     from ordercast.operators.series import weekly_demand_by_product as build
     return build(warehouse(spark, root).fct_orders)
+
+
+def late_delivery_churn(spark, root):
+    """Repeat purchases after late and other orders per segment, and the revenue lost."""
+    return analyses.late_delivery_churn(warehouse(spark, root).fct_orders)

@@ -71,7 +71,7 @@ def test_a_batch_cut_short_is_repeated_from_the_state_before_it(spark, monkeypat
 
     def weeks():
         rows = stream_weekly_orders(spark, landing, work, f"{work}/ckpt", buckets=4).collect()
-        return {str(r.order_week)[:10]: r.total_quantity for r in rows}
+        return {str(r.order_week)[:10]: r.units_sold for r in rows}
 
     assert weeks() == {"2020-01-06": 10}
     # Line 1 moves to another week; the run stops after each write in turn.
