@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ordercast.session import parallelism
+
 _COMMITS = "commit bigint, table string, part string, folder string"
 
 
@@ -68,7 +70,7 @@ class VersionedTables:
     def stage(self, rows: DataFrame, table: str, partition: str) -> str:
         """Write new partitions of a table into a folder that no reader sees yet."""
         folder = f"{self.root}/{table}/{uuid.uuid4().hex}"
-        rows.repartition(partition).write.partitionBy(partition).parquet(folder)
+        rows.repartition(parallelism(self.spark), partition).write.partitionBy(partition).parquet(folder)
         return folder
 
     def staged(self, folder: str, schema: StructType, partition: str) -> DataFrame:
