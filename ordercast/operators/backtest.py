@@ -79,6 +79,18 @@ def score_steps(steps: DataFrame, key: str) -> DataFrame:
             .select(key, "model", *FOLD_COLUMNS, *METRIC_COLUMNS, "error"))
 
 
+def baseline_fold_steps(series: DataFrame, models: tuple[str, ...] = BASELINE_MODELS,
+                        initial_train_size: int = 100, horizon: int = 4, step: int = 4,
+                        max_folds: int | None = None, key: str = "category_id",
+                        time: str = "order_week", value: str = "units_sold",
+                        interval_width: float = 0.8) -> DataFrame:
+    """Each baseline's forecast and the actual value for every test week of every fold."""
+    anchors = anchor_columns(series.where(F.col(value).isNotNull()), key, time, value, horizon, 52)
+    folds = fold_anchors(anchors, initial_train_size, horizon, step, max_folds)
+    return baseline_steps(folds, key, horizon, interval_z(interval_width), models,
+                          extra=tuple(FOLD_COLUMNS))
+
+
 def cross_validate(series: DataFrame, models: tuple[str, ...] = BASELINE_MODELS,
                    initial_train_size: int = 100, horizon: int = 4, step: int = 4,
                    max_folds: int | None = None, key: str = "category_id",
@@ -89,14 +101,12 @@ def cross_validate(series: DataFrame, models: tuple[str, ...] = BASELINE_MODELS,
     Baselines are native; fitted models run per series in pandas, where a
     failed fit keeps its row with NULL metrics and an ``error`` message.
     """
-    z = interval_z(interval_width)
     series = series.where(F.col(value).isNotNull())
     parts = []
     base = tuple(m for m in models if m in BASELINE_MODELS)
     if base:
-        anchors = anchor_columns(series, key, time, value, horizon, 52)
-        folds = fold_anchors(anchors, initial_train_size, horizon, step, max_folds)
-        steps = baseline_steps(folds, key, horizon, z, base, extra=tuple(FOLD_COLUMNS))
+        steps = baseline_fold_steps(series, base, initial_train_size, horizon, step, max_folds,
+                                    key, time, value, interval_width)
         parts.append(score_steps(steps.withColumn("error", F.lit(None).cast("string")), key))
     fitted_names = [m for m in models if m not in BASELINE_MODELS]
     if fitted_names:
@@ -217,7 +227,7 @@ def holdout_forecasts(split: DataFrame, model: str = "naive", weeks: int = 8,
 
     ``weeks`` is the holdout size the split was made with (the most test
     rows a series can have).  Series need at least one train and one test
-    row.  Columns: key, step, actual, yhat.
+    row.  Columns: key, step, actual, yhat and error, the reason where a fit failed.
     """
     if model in BASELINE_MODELS:
         anchors = anchor_columns(split.select(key, time, value, "split"), key, time, value,
@@ -225,7 +235,7 @@ def holdout_forecasts(split: DataFrame, model: str = "naive", weeks: int = 8,
         # The anchor is the last train row; the ``weeks`` rows after it are the test rows.
         last_train = anchors.where((F.col("n") > weeks) & (F.col("pos") == F.col("n") - weeks))
         steps = baseline_steps(last_train, key, weeks, interval_z(0.8), (model,))
-        return steps.select(key, "step", "actual", "yhat")
+        return steps.select(key, "step", "actual", "yhat", F.lit(None).cast("string").alias("error"))
     from ordercast.operators import models as fitted
     if callable(model):
         return fitted.holdout_grouped(split, model, key, time, value, clip=clip)

@@ -117,6 +117,29 @@ def risk_table(forecasts: DataFrame, stock: DataFrame, stock_column: str = "curr
                                 F.col(key).asc_nulls_last())
 
 
+def replay_risk(steps: DataFrame, target_risks: tuple[float, ...] = (0.05, 0.10, 0.20),
+                ci_width: float = 0.8, key: str = "category_id") -> DataFrame:
+    """How often past demand exceeded the order quantity meant for each target risk.
+
+    ``steps`` has a row per series, model, fold and test week with the forecast, its bounds and
+    the actual units.  Each fold orders from an empty stock.  Returns, per model and target
+    risk: folds, stockouts, observed_risk, and the units short and left over in all.
+    """
+    folds = steps.groupBy(key, "model", "fold_id").agg(
+        F.sum("yhat").alias("point"), F.sum("yhat_lower").alias("lower"),
+        F.sum("yhat_upper").alias("upper"), F.sum("actual").alias("demand"))
+    sigma = demand_sigma(F.col("lower"), F.col("upper"), ci_width)
+    levels = F.array(*[F.struct(F.lit(float(r)).alias("target_risk"), recommended_order_quantity(
+        F.col("point"), sigma, F.lit(0.0), r).alias("level")) for r in target_risks])
+    short = F.col("demand") - F.col("level")
+    return (folds.select("model", "demand", F.inline(levels)).groupBy("model", "target_risk")
+            .agg(F.count(F.lit(1)).alias("folds"), F.count_if(short > 0).alias("stockouts"),
+                 F.avg((short > 0).cast("double")).alias("observed_risk"),
+                 F.sum(F.greatest(short, F.lit(0.0))).alias("short_units"),
+                 F.sum(F.greatest(-short, F.lit(0.0))).alias("left_units"))
+            .orderBy("model", "target_risk"))
+
+
 def inventory_health(whole_units: DataFrame, stock: DataFrame, key: str = "category_id",
                      overstock_factor: float = 3.0) -> DataFrame:
     """Flag stock-out risk (forecast above stock), overstock risk (stock above 3x forecast) or OK.

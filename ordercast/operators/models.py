@@ -405,24 +405,29 @@ def cross_validate_grouped(series: DataFrame, models: list[str], initial_train_s
 
 def holdout_grouped(split: DataFrame, fitter: Fitter, key: str, time: str, value: str,
                     clip: bool = True) -> DataFrame:
-    """Fit on each series' train rows and forecast its test rows: key, step, actual, yhat."""
+    """Fit on each series' train rows and forecast its test rows: key, step, actual, yhat, error.
+
+    A series whose fit fails has NULL forecasts and the reason in ``error``.
+    """
     ktype = _key_type(split, key)
-    schema = f"{key} {ktype}, step int, actual double, yhat double"
+    schema = f"{key} {ktype}, step int, actual double, yhat double, error string"
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(time)
         train = pdf[pdf["split"] == "train"]
         test = pdf[pdf["split"] == "test"]
         if len(train) == 0 or len(test) == 0:
-            return pd.DataFrame(columns=[key, "step", "actual", "yhat"])
+            return pd.DataFrame(columns=[key, "step", "actual", "yhat", "error"])
         hist = pd.DataFrame({"week": train[time].to_numpy(), "value": train[value].to_numpy()})
+        error = None
         try:
             yhat = fitter(hist, len(test), clip=clip)["yhat"].to_numpy(dtype=float)
-        except Exception:
-            yhat = np.full(len(test), np.nan)
+        except Exception as reason:
+            yhat, error = np.full(len(test), np.nan), f"{type(reason).__name__}: {reason}"
         return pd.DataFrame({key: pdf[key].iloc[0],
                              "step": np.arange(1, len(test) + 1, dtype="int32"),
-                             "actual": test[value].to_numpy(dtype=float), "yhat": yhat})
+                             "actual": test[value].to_numpy(dtype=float), "yhat": yhat,
+                             "error": error})
 
     src = _spread(split.select(key, time, value, "split"), key)
     return src.groupBy(key).applyInPandas(run, schema)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordercast.operators import warehouse as wh
 from ordercast.sources.feed import read_feed
+from ordercast.sources.published import new_folder, publish, published
 from ordercast.sources.tables import write_table
 
 STAGING_VIEWS = ["stg_orders", "stg_products", "stg_customers"]
@@ -90,29 +91,35 @@ class Warehouse:
             getattr(self, name).createOrReplaceTempView(name)
 
     def materialise(self, location: str) -> dict[str, str]:
-        """Write every mart in full under ``location`` and read them back from Parquet.
+        """Replace every mart under ``location`` and read them back from Parquet.
+
+        Readers of the location are switched to the new marts together, once all are written.
 
         The fact is written first and the later marts read it back, so the
         feed is staged once (the product and customer dimensions still read
         their few columns of the feed).  Returns the table paths.
         """
-        paths = {}
+        paths, folder = {}, new_folder(location, "marts")
         for name in BUILD_ORDER:
-            path = f"{location.rstrip('/')}/{name}"
+            path = f"{folder}/{name}"
             write_table(getattr(self, name), path)
             self.__dict__[name] = self.spark.read.parquet(path)
             paths[name] = path
+        publish(self.spark, location, "marts", folder)
         return paths
 
     @classmethod
     def from_marts(cls, spark: SparkSession, raw: DataFrame, location: str) -> "Warehouse":
-        """A warehouse whose marts are read from a folder written by :meth:`materialise`.
+        """A warehouse whose marts are those that :meth:`materialise` last wrote to a location.
 
         Reports then scan the written marts instead of staging the feed again.
         """
+        folder = published(spark, location, "marts")
+        if folder is None:
+            raise FileNotFoundError(f"no marts were written to {location}")
         built = cls(spark, raw)
         for name in MART_TABLES:
-            built.__dict__[name] = spark.read.parquet(f"{location.rstrip('/')}/{name}")
+            built.__dict__[name] = spark.read.parquet(f"{folder}/{name}")
         return built
 
     def register_marts(self) -> None:

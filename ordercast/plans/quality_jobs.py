@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,11 @@ from pyspark.sql import functions as F
 from ordercast.operators import quality as q
 from ordercast.operators.incremental import FactLayout, incremental_fact
 from ordercast.plans.models import MART_TABLES, STAGING_VIEWS, Warehouse
-from ordercast.session import work_folder
+from ordercast.session import table_home, work_folder
 from ordercast.sources.feed import read_feed
+from ordercast.sources.published import replace_table
 
+log = logging.getLogger(__name__)
 
 
 def _models(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -76,19 +79,21 @@ def _row_counts(models: dict[str, DataFrame], kinds: dict[str, str]) -> DataFram
     return reduce(DataFrame.unionByName, frames)
 
 
-def build_star_schema(spark, root):
+def build_star_schema(spark, root, location: str | None = None):
     """Stage the feed, write every mart in full, run the data tests; one row per model.
 
-    Each run writes a complete new set of marts in a folder of its own, so a
-    run never mixes with an earlier one; the test report is written beside them.
+    The new marts replace those that an earlier run left at ``location`` (default: a fixed
+    folder for these data).  Each failed test is logged by name; the whole report is
+    kept beside the marts as ``data_test_results``.
     """
     wh = Warehouse.from_folder(spark, root)
-    location = work_folder(spark, "warehouse")
+    location = location or table_home(spark, "warehouse", root)
     wh.register_views()
     wh.materialise(location)
     wh.register_marts()
-    report = q.quality_report(wh.models())
-    report.write.parquet(f"{location}/data_test_results")
+    report = replace_table(q.quality_report(wh.models()), location, "data_test_results")
+    for test in report.where("status = 'fail'").orderBy("test_name").collect():
+        log.warning("data test %s failed: %s", test["test_name"], test["failures"])
     kinds = {n: "view" for n in STAGING_VIEWS} | {n: "table" for n in MART_TABLES}
     return _row_counts({n: getattr(wh, n) for n in STAGING_VIEWS + MART_TABLES}, kinds)
 

@@ -1,23 +1,30 @@
 """Jobs over a data folder that build and report on the warehouse.
 
 Each job takes a session and the folder holding ``order_item_feed.parquet``
-and returns a DataFrame; nothing is collected.
+and returns a DataFrame; nothing is collected.  Reports also take ``marts``, a location that
+``build_star_schema`` wrote to: they then scan those marts instead of staging the feed.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from ordercast.operators import analyses, reports
 from ordercast.plans.models import Warehouse
-from ordercast.session import work_folder
-from ordercast.sources.feed import ingest_raw_feed
-from ordercast.sources.tables import table_path
+from ordercast.session import table_home, work_folder
+from ordercast.sources.feed import ingest_raw_feed, read_feed
+from ordercast.sources.published import replace_table
+from ordercast.sources.tables import export_csv, table_path
 
 
-def warehouse(spark: SparkSession, root: str) -> Warehouse:
-    """The lazily built model graph over the folder's feed."""
+def warehouse(spark: SparkSession, root: str, marts: str | None = None) -> Warehouse:
+    """The lazily built model graph over the folder's feed, or over marts written before."""
+    if marts is not None:
+        return Warehouse.from_marts(spark, read_feed(spark, root), marts)
     return Warehouse.from_folder(spark, root)
 
 
@@ -59,18 +66,12 @@ def dim_customer(spark, root):
 
 def fct_orders(spark, root):
     """The fact, replaced in full in the working folder and read back."""
-    wh = warehouse(spark, root)
-    path = work_folder(spark, "marts") + "/fct_orders"
-    wh.fct_orders.write.parquet(path)
-    return spark.read.parquet(path)
+    return replace_table(warehouse(spark, root).fct_orders, table_home(spark, "marts", root), "fct_orders")
 
 
 def agg_weekly_orders(spark, root):
     """The weekly aggregate, written in full and read back."""
-    wh = warehouse(spark, root)
-    path = work_folder(spark, "marts") + "/agg_weekly_orders"
-    wh.agg_weekly_orders.write.parquet(path)
-    return spark.read.parquet(path)
+    return replace_table(warehouse(spark, root).agg_weekly_orders, table_home(spark, "marts", root), "agg_weekly_orders")
 
 
 def agg_weekly_by_name(spark, root):
@@ -82,134 +83,164 @@ def agg_weekly_by_name(spark, root):
 
 def agg_shipping_scorecard(spark, root):
     """The scorecard, written in full and read back."""
-    wh = warehouse(spark, root)
-    path = work_folder(spark, "marts") + "/agg_shipping_scorecard"
-    wh.agg_shipping_scorecard.write.parquet(path)
-    return spark.read.parquet(path)
+    return replace_table(warehouse(spark, root).agg_shipping_scorecard, table_home(spark, "marts", root), "agg_shipping_scorecard")
 
 
 # Business analyses ---------------------------------------------------------
 
-def on_time_trend(spark, root):
+def on_time_trend(spark, root, marts=None):
     """Weekly on-time rate, its four-week moving average and week-over-week change."""
-    return analyses.on_time_trend(warehouse(spark, root).fct_orders)
+    return analyses.on_time_trend(warehouse(spark, root, marts).fct_orders)
 
 
-def top_categories_revenue(spark, root):
+def top_categories_revenue(spark, root, marts=None):
     """Top 15 categories by revenue with margin, rank, share and 2020-2021 growth."""
-    wh = warehouse(spark, root)
+    wh = warehouse(spark, root, marts)
     return analyses.top_categories(wh.fct_orders, wh.dim_product, years=(2020, 2021), k=15)
 
 
-def shipping_mode_performance(spark, root):
+def shipping_mode_performance(spark, root, marts=None):
     """Volumes, revenue, days, late rate and late-delivery cost per shipping mode."""
-    return analyses.shipping_mode_performance(warehouse(spark, root).fct_orders)
+    return analyses.shipping_mode_performance(warehouse(spark, root, marts).fct_orders)
 
 
-def segment_profitability(spark, root):
+def segment_profitability(spark, root, marts=None):
     """Customers, orders, revenue, profit, margins and profit share per segment."""
-    return analyses.segment_profitability(warehouse(spark, root).fct_orders)
+    return analyses.segment_profitability(warehouse(spark, root, marts).fct_orders)
 
 
-def regional_performance(spark, root):
+def regional_performance(spark, root, marts=None):
     """Per region and market: volumes, ranks and a late-delivery flag."""
-    return analyses.regional_performance(warehouse(spark, root).fct_orders)
+    return analyses.regional_performance(warehouse(spark, root, marts).fct_orders)
 
 
-def cohort_retention(spark, root):
+def cohort_retention(spark, root, marts=None):
     """Share of each quarterly acquisition cohort active in the next six quarters."""
-    return analyses.cohort_retention(warehouse(spark, root).fct_orders)
+    return analyses.cohort_retention(warehouse(spark, root, marts).fct_orders)
 
 
 # Dashboard presets and KPI tables --------------------------------------------
 
-def revenue_by_category(spark, root):
+def revenue_by_category(spark, root, marts=None):
     """The ten category names with the highest net revenue."""
-    wh = warehouse(spark, root)
+    wh = warehouse(spark, root, marts)
     return reports.revenue_by_category(wh.fct_orders, wh.dim_product, k=10)
 
 
-def late_rate_by_mode(spark, root):
+def late_rate_by_mode(spark, root, marts=None):
     """Late-delivery percentage per shipping mode."""
-    return reports.late_rate_by_mode(warehouse(spark, root).fct_orders)
+    return reports.late_rate_by_mode(warehouse(spark, root, marts).fct_orders)
 
 
-def weekly_order_volume(spark, root):
+def weekly_order_volume(spark, root, marts=None):
     """Weekly orders summed over the category aggregate."""
-    return reports.weekly_order_volume(warehouse(spark, root).agg_weekly_orders)
+    return reports.weekly_order_volume(warehouse(spark, root, marts).agg_weekly_orders)
 
 
-def top_regions(spark, root):
+def top_regions(spark, root, marts=None):
     """The ten order regions with the highest net revenue."""
-    return reports.top_regions(warehouse(spark, root).fct_orders, k=10)
+    return reports.top_regions(warehouse(spark, root, marts).fct_orders, k=10)
 
 
-def operations_kpis(spark, root):
+def operations_kpis(spark, root, marts=None):
     """Line count, gross revenue, on-time percentage and mean delay."""
-    return reports.operations_kpis(warehouse(spark, root).fct_orders)
+    return reports.operations_kpis(warehouse(spark, root, marts).fct_orders)
 
 
-def kpis_year_over_year(spark, root):
+def kpis_year_over_year(spark, root, marts=None):
     """The headline KPIs per order year with year-over-year changes."""
-    return reports.kpis_year_over_year(warehouse(spark, root).fct_orders)
+    return reports.kpis_year_over_year(warehouse(spark, root, marts).fct_orders)
 
 
-def on_time_vs_target(spark, root):
+def on_time_vs_target(spark, root, marts=None):
     """Weekly mean of category on-time rates, its moving average and the 95% target."""
-    wh = warehouse(spark, root)
+    wh = warehouse(spark, root, marts)
     return reports.on_time_vs_target(wh.fct_orders, wh.dim_product, target=0.95)
 
 
-def shipping_mode_status(spark, root):
+def shipping_mode_status(spark, root, marts=None):
     """Per mode: lines, on-time %, delay, late lines and a status."""
-    return reports.shipping_mode_status(warehouse(spark, root).fct_orders)
+    return reports.shipping_mode_status(warehouse(spark, root, marts).fct_orders)
 
 
-def late_rate_by_region(spark, root):
+def late_rate_by_region(spark, root, marts=None):
     """Line-weighted late rate per region from the scorecard."""
-    return reports.late_rate_by_region(warehouse(spark, root).agg_shipping_scorecard)
+    return reports.late_rate_by_region(warehouse(spark, root, marts).agg_shipping_scorecard)
 
 
-def worst_lanes(spark, root):
+def worst_lanes(spark, root, marts=None):
     """The ten mode-region lanes with the highest late percentage."""
-    return reports.worst_lanes(warehouse(spark, root).agg_shipping_scorecard, k=10)
+    return reports.worst_lanes(warehouse(spark, root, marts).agg_shipping_scorecard, k=10)
 
 
-def shipping_mode_share(spark, root):
+def shipping_mode_share(spark, root, marts=None):
     """Each mode's share of all lines and of late lines."""
-    return reports.shipping_mode_share(warehouse(spark, root).fct_orders)
+    return reports.shipping_mode_share(warehouse(spark, root, marts).fct_orders)
 
 
-def top_categories_by_profit(spark, root):
+def top_categories_by_profit(spark, root, marts=None):
     """The five most profitable category names in 2021."""
-    wh = warehouse(spark, root)
+    wh = warehouse(spark, root, marts)
     return reports.top_categories_by_profit(wh.fct_orders, wh.dim_product, year=2021, k=5)
 
 
-def monthly_late_trend(spark, root):
+def monthly_late_trend(spark, root, marts=None):
     """Monthly late rate of Standard Class shipments."""
-    return reports.monthly_late_trend(warehouse(spark, root).fct_orders, mode="Standard Class")
+    return reports.monthly_late_trend(warehouse(spark, root, marts).fct_orders, mode="Standard Class")
 
 
-def slice_orders(spark, root):
+def slice_orders(spark, root, marts=None):
     """Fact rows of 2020 shipped Standard Class or First Class."""
-    wh = warehouse(spark, root)
+    wh = warehouse(spark, root, marts)
     return reports.slice_orders(wh.fct_orders, wh.dim_product, date_from="2020-01-01",
                                 date_to="2020-12-31", modes=["Standard Class", "First Class"])
 
 
-def weekly_demand_from_marts(spark, root, categories: list[int] | None = None):
+def weekly_demand_from_marts(spark, root, categories: list[int] | None = None, marts=None):
     """Weekly category demand from the weekly aggregate."""
     from ordercast.operators.series import weekly_demand
-    return weekly_demand(warehouse(spark, root).agg_weekly_orders, categories)
+    return weekly_demand(warehouse(spark, root, marts).agg_weekly_orders, categories)
 
 
-def weekly_demand_by_product(spark, root):
+def weekly_demand_by_product(spark, root, marts=None):
     """Weekly demand per product, the input for product-level forecasting."""
     from ordercast.operators.series import weekly_demand_by_product as build
-    return build(warehouse(spark, root).fct_orders)
+    return build(warehouse(spark, root, marts).fct_orders)
 
 
-def late_delivery_churn(spark, root):
+def late_delivery_churn(spark, root, marts=None):
     """Repeat purchases after late and other orders per segment, and the revenue lost."""
-    return analyses.late_delivery_churn(warehouse(spark, root).fct_orders)
+    return analyses.late_delivery_churn(warehouse(spark, root, marts).fct_orders)
+
+
+def dashboard_refresh(spark, root, location: str | None = None):
+    """Write the marts once, compute every dashboard table from them and export each as CSV.
+
+    Marts and tables replace those of the last refresh at ``location`` (default: a fixed folder
+    for these data).  Returns every figure as (tile, item, measure, value).
+    """
+    location = location or table_home(spark, "dashboard", root)
+    warehouse(spark, root).materialise(location)
+    tiles = {"kpi": (operations_kpis, None), "kpi_year": (kpis_year_over_year, "year"),
+             "on_time_week": (on_time_vs_target, "order_week"),
+             "late_region": (late_rate_by_region, "region"),
+             "mode": (shipping_mode_performance, "shipping_mode")}
+    exports, figures = work_folder(spark, "dashboard"), []
+    for tile, (report, item) in tiles.items():
+        table = replace_table(report(spark, root, marts=location), location, tile)
+        export_csv(table, f"{exports}/{tile}")
+        figures.append(_figures(table, tile, item))
+    export_csv(worst_lanes(spark, root, marts=location), f"{exports}/worst_lanes")
+    return reduce(DataFrame.unionByName, figures)
+
+
+def _figures(table: DataFrame, tile: str, item: str | None) -> DataFrame:
+    """One row per row and numeric column of a report; a KPI table names its measures itself."""
+    if item is None:
+        return table.select(F.lit(tile).alias("tile"), F.lit("all").alias("item"),
+                            F.col("metric").alias("measure"), "value")
+    name = F.col(item).cast("date") if item == "order_week" else F.col(item)
+    measures = [f.name for f in table.schema if isinstance(f.dataType, NumericType) and f.name != item]
+    values = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value"))
+                       for m in measures])
+    return table.select(F.lit(tile).alias("tile"), name.cast("string").alias("item"), F.inline(values))

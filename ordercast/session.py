@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -74,6 +75,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def table_home(spark: SparkSession, name: str, data: str) -> str:
+    """The folder under the checkpoint root where all runs over one data folder keep ``name``."""
+    mark = hashlib.sha256(data.rstrip("/").encode()).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/ordercast-tables/{name}-{mark}"
+
+
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     root = checkpoint_root(spark)

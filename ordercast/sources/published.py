@@ -1,0 +1,55 @@
+"""Tables under a fixed name that each run replaces as a whole.
+
+A run writes a folder of its own and then adds one small record that switches readers to
+it, so a run that stops on the way has changed nothing and no reader loses its files.
+One writer at a time.  Superseded folders stay on disk; ``superseded`` lists them for whoever
+looks after storage.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ordercast.sources.tables import read_if_written
+
+_RECORDS = "name string, number bigint, folder string"
+
+
+def _records(spark: SparkSession, root: str) -> DataFrame:
+    return read_if_written(spark, f"{root.rstrip('/')}/published", _RECORDS)
+
+
+def new_folder(root: str, name: str) -> str:
+    """A folder of its own for the next version of ``name``."""
+    return f"{root.rstrip('/')}/{name}/{uuid.uuid4().hex}"
+
+
+def publish(spark: SparkSession, root: str, name: str, folder: str) -> None:
+    """From now on readers of ``name`` get ``folder``, which must be complete."""
+    last = _records(spark, root).where(F.col("name") == name).agg(F.max("number")).first()[0] or 0
+    (spark.createDataFrame([(name, last + 1, folder)], _RECORDS).coalesce(1)
+     .write.mode("append").parquet(f"{root.rstrip('/')}/published"))
+
+
+def published(spark: SparkSession, root: str, name: str) -> str | None:
+    """The folder that holds ``name`` now; None if nothing was published."""
+    return (_records(spark, root).where(F.col("name") == name)
+            .agg(F.max_by("folder", "number")).first()[0])
+
+
+def replace_table(df: DataFrame, root: str, name: str) -> DataFrame:
+    """Write ``df`` as the new whole content of the table ``name`` and read it back."""
+    folder = new_folder(root, name)
+    df.write.parquet(folder)
+    publish(df.sparkSession, root, name, folder)
+    return df.sparkSession.read.parquet(folder)
+
+
+def superseded(spark: SparkSession, root: str) -> DataFrame:
+    """(name, folder) of every version that a newer one has replaced."""
+    records = _records(spark, root)
+    newest = records.groupBy("name").agg(F.max("number").alias("number"))
+    return records.join(newest, ["name", "number"], "left_anti").select("name", "folder")

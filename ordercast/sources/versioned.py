@@ -11,12 +11,12 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordercast.session import parallelism
+from ordercast.sources.tables import read_if_written
 
 _COMMITS = "commit bigint, table string, part string, folder string"
 
@@ -32,12 +32,7 @@ class VersionedTables:
         self.spark, self.root = spark, root.rstrip("/")
 
     def _commits(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(_COMMITS).parquet(f"{self.root}/commits")
-        except AnalysisException as err:
-            if err.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return self.spark.createDataFrame([], _COMMITS)
+        return read_if_written(self.spark, f"{self.root}/commits", _COMMITS)
 
     def _current(self) -> DataFrame:
         """The folder that holds each partition now."""

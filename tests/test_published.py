@@ -1,0 +1,89 @@
+"""Marts and backtests that runs replace or reuse, and reports over written marts."""
+
+from __future__ import annotations
+
+import logging
+
+import pytest
+
+from ordercast.operators import backtest, inventory
+from ordercast.plans import forecast_jobs as fj
+from ordercast.plans import quality_jobs as qj
+from ordercast.plans import warehouse_jobs as wj
+from ordercast.plans.models import Warehouse
+from ordercast.session import work_folder
+from ordercast.sources.published import new_folder, publish, published, replace_table, superseded
+
+
+def test_newest_complete_version_is_read(spark):
+    root = work_folder(spark, "t-published")
+    assert published(spark, root, "a") is None
+    first = replace_table(spark.range(3), root, "a")
+    spark.range(9).write.parquet(new_folder(root, "a"))  # a run that stopped before it published
+    assert spark.read.parquet(published(spark, root, "a")).count() == 3
+    replace_table(spark.range(5), root, "a")
+    publish(spark, root, "b", "elsewhere")
+    assert spark.read.parquet(published(spark, root, "a")).count() == 5
+    assert first.count() == 3 and published(spark, root, "b") == "elsewhere"
+    assert [r["name"] for r in superseded(spark, root).collect()] == ["a"]
+
+
+def test_second_build_replaces_the_marts(spark, sf0001, caplog):
+    location = work_folder(spark, "t-build")
+    with pytest.raises(FileNotFoundError):
+        Warehouse.from_marts(spark, spark.range(1), location)
+    with caplog.at_level(logging.WARNING):
+        first = qj.build_star_schema(spark, sf0001, location).collect()
+        assert qj.build_star_schema(spark, sf0001, location).collect() == first
+    tests = spark.read.parquet(published(spark, location, "data_test_results"))
+    failed = {r["test_name"] for r in tests.where("status = 'fail'").collect()}
+    assert failed and all(any(name in m for m in caplog.messages) for name in failed)
+    report = wj.regional_performance(spark, sf0001, marts=location)
+    assert report.collect() == wj.regional_performance(spark, sf0001).collect()
+    assert "order_item_feed" not in report._jdf.queryExecution().executedPlan().toString()
+
+
+def test_dashboard_figures_equal_the_single_reports(spark, sf0001):
+    figures = {(r["tile"], r["item"], r["measure"]): r["value"]
+               for r in wj.dashboard_refresh(spark, sf0001, work_folder(spark, "t-dash")).collect()}
+    seen = 0
+    for tile, report, item in (("kpi_year", wj.kpis_year_over_year, "year"),
+                               ("on_time_week", wj.on_time_vs_target, "order_week"),
+                               ("late_region", wj.late_rate_by_region, "region"),
+                               ("mode", wj.shipping_mode_performance, "shipping_mode")):
+        for row in report(spark, sf0001).collect():
+            name = None if row[item] is None else str(row[item])[:10] if item == "order_week" else str(row[item])
+            for measure, value in row.asDict().items():
+                if measure != item:
+                    assert figures[tile, name, measure] == (None if value is None else pytest.approx(float(value)))
+                    seen += 1
+    for row in wj.operations_kpis(spark, sf0001).collect():
+        assert figures["kpi", "all", row["metric"]] == pytest.approx(row["value"])
+        seen += 1
+    assert seen == len(figures)
+
+
+def test_later_steps_read_the_stored_backtest(spark, sf0001, monkeypatch):
+    fj.cross_validate_baselines(spark, sf0001)
+    stored = sorted(fj.best_model(spark, sf0001).collect())
+    monkeypatch.setattr(backtest, "cross_validate", None)  # a refit would fail
+    assert sorted(fj.best_model(spark, sf0001).collect()) == stored
+    monkeypatch.setitem(fj.BACKTEST, "max_folds", 3)
+    with pytest.raises(TypeError):
+        fj.best_model(spark, sf0001)
+
+
+def test_replayed_orders(spark):
+    rows = [(1, "naive", fold, 10.0, 10.0, 10.0, actual) for fold, actual in ((0, 9.0), (1, 11.0), (2, 14.0))]
+    steps = spark.createDataFrame(rows, ["category_id", "model", "fold_id", "yhat", "yhat_lower", "yhat_upper", "actual"])
+    found = [tuple(r) for r in inventory.replay_risk(steps, (0.5,)).collect()]
+    assert found == [("naive", 0.5, 3, 2, pytest.approx(2 / 3), 5.0, 1.0)]
+
+
+def test_failed_holdout_fit_gives_its_reason(spark, sf0001):
+    def broken(history, horizon, clip=True):
+        return history["no_such_column"]
+    split = backtest.holdout_split(fj.filled_series(spark, sf0001))
+    rows = backtest.holdout_forecasts(split, broken).collect()
+    assert rows and all(r["yhat"] is None or r["yhat"] != r["yhat"] for r in rows)
+    assert all("no_such_column" in r["error"] for r in rows)
