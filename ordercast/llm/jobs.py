@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ordercast.llm.common import bounded_examples
 from ordercast.llm.language import LanguageModel, fit_languages, identify
 from ordercast.llm.mixing import mix_layout, mixed_sizes
-from ordercast.llm.packing import cut_documents, pack, read_ranks
+from ordercast.llm.packing import cut_documents, most_pieces, pack, read_ranks
 from ordercast.llm.pages import extract_main_text
 from ordercast.llm.quality import QualityModel, fit_quality, score_quality
 from ordercast.llm.secrets import find_secrets, learn_randomness
@@ -70,12 +70,14 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
-    return pack_tokens(read_table(spark, folder, "documents"))
+    return pack_tokens(read_table(spark, folder, "documents")).drop("ids")
 
 
 def pack_tokens(docs: DataFrame) -> DataFrame:
+    """The documents' pieces with their token ids and their places in the sequences."""
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    return pack(cut_documents(docs, ranks, END_ID, SEQUENCE_TOKENS), SEQUENCE_TOKENS)
+    pieces = cut_documents(docs, ranks, END_ID, SEQUENCE_TOKENS, with_ids=True)
+    return pack(pieces, SEQUENCE_TOKENS, expected=most_pieces(docs, SEQUENCE_TOKENS))
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

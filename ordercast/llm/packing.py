@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
@@ -49,47 +48,61 @@ def cut_documents(docs: DataFrame, ranks: dict[bytes, int], end_id: int, capacit
         encode = tiktoken.Encoding("bpe", pat_str=_SPLIT, mergeable_ranks=ranks,
                                    special_tokens={}).encode_ordinary
         for batch in slices(batches):
-            rows, pieces = [], []
+            rows, pieces, texts = [], [], []
             for i, text in enumerate(batch.column(len(keep)).to_pylist()):
                 ids = np.array([*encode(text or ""), end_id], dtype="<u4")
+                texts.append(ids)
                 cuts = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
                 for n, (a, b) in enumerate(zip(cuts, cuts[1:])):
                     rows.append(i)
-                    pieces.append((n, a, b - a, zlib.crc32(ids[a:b].tobytes()), ids[a:b]))
-            columns = list(zip(*pieces)) or [[]] * 5
-            types = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
+                    pieces.append((n, a, b - a, zlib.crc32(ids[a:b].tobytes())))
+            columns = list(zip(*pieces)) or [[]] * 4
+            types = [pa.int32(), pa.int64(), pa.int64(), pa.int64()]
             kept = batch.select(range(len(keep))).take(pa.array(rows, pa.int64()))
-            yield pa.RecordBatch.from_arrays(
-                [*kept.columns, *(pa.array(v, t) for v, t in zip(columns[:4 + with_ids], types))],
-                names=out.names)
+            arrays = [*kept.columns, *(pa.array(v, t) for v, t in zip(columns, types))]
+            if with_ids:
+                ends = np.cumsum([0, *columns[2]], dtype=np.int32)
+                ids = np.concatenate([np.empty(0, "<u4"), *texts]).view(np.int32)
+                arrays.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(ids)))
+            yield pa.RecordBatch.from_arrays(arrays, names=out.names)
 
     return table.mapInArrow(run, out)
 
 
-def pack(pieces: DataFrame, capacity: int, group_size: int = 50_000) -> DataFrame:
+def most_pieces(docs: DataFrame, capacity: int, text: str = "text") -> int:
+    """A bound on the pieces that documents are cut into, as each token has a byte or more."""
+    size = F.coalesce(F.octet_length(F.col(text)), F.lit(0)).cast("bigint")
+    return docs.agg(F.coalesce(F.sum(F.floor(size / capacity) + 1), F.lit(0))).first()[0]
+
+
+def pack(pieces: DataFrame, capacity: int, group_size: int = 50_000,
+         expected: int | None = None) -> DataFrame:
     """Place pieces of at most ``capacity`` in as few sequences as can be found.
 
     Adds ``sequence_id`` and ``offset`` (places in a sequence are gapless from 0).  Pieces
     are dealt at random into groups of about ``group_size`` that are packed apart, which
     costs at most about one underfull sequence a group.  An empty table stays empty.
+    Without ``expected``, a bound on their number, the pieces are stored and counted first.
     """
-    pieces = cut_lineage(pieces)
-    groups = max(1, math.ceil(pieces.count() / group_size))
+    if expected is None:
+        pieces = cut_lineage(pieces)
+        expected = pieces.count()
+    groups = max(1, math.ceil(expected / group_size))
     deal = F.pmod(F.xxhash64("ids_crc32", "length", *[c for c in pieces.columns[:1]], "piece"), groups)
     out = StructType(pieces.schema.fields + StructType.fromDDL(
         "sequence_id bigint, offset bigint").fields)
 
-    def place(key, rows):
-        bins = best_fit(rows["length"].to_numpy(), capacity)
-        bins = improve(bins, rows["length"].to_numpy(), capacity)
-        sequence, offset = np.empty(len(rows), np.int64), np.empty(len(rows), np.int64)
+    def place(key: tuple, rows: pa.Table) -> pa.Table:
         lengths = rows["length"].to_numpy()
+        bins = improve(best_fit(lengths, capacity), lengths, capacity)
+        sequence, offset = np.empty(len(rows), np.int64), np.empty(len(rows), np.int64)
         for n, members in enumerate(bins):
-            sequence[members] = (int(key[0]) << 32) + n
+            sequence[members] = (key[0].as_py() << 32) + n
             offset[members] = np.cumsum(lengths[members]) - lengths[members]
-        return rows.drop(columns="__group").assign(sequence_id=sequence, offset=offset)
+        return (rows.drop_columns("__group").append_column("sequence_id", pa.array(sequence))
+                .append_column("offset", pa.array(offset)))
 
-    return (pieces.withColumn("__group", deal).groupBy("__group").applyInPandas(place, out))
+    return pieces.withColumn("__group", deal).groupBy("__group").applyInArrow(place, out)
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
