@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 import string
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -21,23 +21,41 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 _STRING = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
-_DIGIT, _LETTER = re.compile(r"[0-9]"), re.compile(r"[A-Za-z]")
+_DIGIT, _LETTER, _WORD = re.compile(r"[0-9]"), re.compile(r"[A-Za-z]"), re.compile(r"[A-Za-z]+")
 _ALPHABETS = ("0123456789abcdef", string.ascii_letters + string.digits,
               string.ascii_letters + string.digits + "+/", string.ascii_uppercase + string.digits)
+#: What one pair of letters adds at most to the score of a string without digits.
+_MOST_PER_PAIR = 5.0
 
 
 @dataclass(frozen=True)
 class RandomnessModel:
     """How much likelier each character is after another in random strings than in
-    ordinary ones (log ratio), and the total from which a string counts as a secret."""
+    ordinary ones (log ratio), and the totals from which a string with digits and one
+    without any count as secrets."""
 
     log_ratio: np.ndarray
     threshold: float = 12.0
+    plain_threshold: float = 12.0
 
     def score(self, text: str) -> float:
         codes = np.frombuffer(b"\0" + text.encode("ascii"), dtype=np.uint8)
         return float(self.log_ratio[codes[:-1], codes[1:]].sum())
 
+    def plain_score(self, text: str) -> float:
+        """For strings without digits: words joined by marks are scored word by word, and
+        each pair of letters once, so that paths, rules and drawn-out words stay low.  No
+        pair decides alone, as a clean word may hold one that the sample lacks."""
+        pairs = {pair for word in _WORD.findall(text) for pair in zip("\0" + word, word)}
+        return float(sum(min(self.log_ratio[ord(a), ord(b)], _MOST_PER_PAIR) for a, b in pairs))
+
+    def finds(self, text: str) -> bool:
+        if not _LETTER.search(text):
+            return False
+        if _DIGIT.search(text):
+            return self.score(text) >= self.threshold
+        return self.plain_score(text) >= self.plain_threshold
+
 
 def fit_randomness(secrets: list[str], ordinary: list[str]) -> RandomnessModel:
     """First-order Markov models of two labelled samples of ASCII strings, compared."""
@@ -57,26 +75,41 @@ def learn_randomness(docs: DataFrame, texts: int = 1000, strings: int = 20_000,
 
     Strings that a known shape matches are labelled secret, all others ordinary.  As
     few texts hold secrets, seeded random strings over the usual alphabets join them.
+    Long strings without digits are kept from the fit and set their own threshold.
     """
     ids = (docs.select(F.col(key).alias("__key")).orderBy(F.xxhash64("__key"), "__key").limit(texts))
     sample = docs.select(F.col(key).alias("__key"), F.col(text).alias("text")).join(
         F.broadcast(ids), "__key", "left_semi")
-    found = add_columns(sample, "secret array<string>, ordinary array<string>",
+    found = add_columns(sample, "secret array<string>, ordinary array<string>, plain array<string>",
                         lambda: lambda batch: zip(*map(partial(_labelled, strings // texts), batch))
-                        if batch else ([], []), keep=[]).collect()
+                        if batch else ([], [], []), keep=[]).collect()
     make = random.Random(7)
     secrets = ["".join(make.choices(_ALPHABETS[i % 4], k=16 + i % 33)) for i in range(2000)]
-    return fit_randomness(secrets + [x for row in found for x in row["secret"]],
-                          [x for row in found for x in row["ordinary"]])
+    model = fit_randomness(secrets + [x for row in found for x in row["secret"]],
+                           [x for row in found for x in row["ordinary"]])
+    return replace(model, plain_threshold=_above(
+        [model.plain_score(x) for x in {x for row in found for x in row["plain"]}], model.threshold))
+
+
+def _above(scores: list[float], least: float) -> float:
+    """A threshold clear of ordinary strings' scores, of which a few may be unknown secrets'."""
+    if not scores:
+        return least
+    middle, high = np.quantile(scores, [0.5, 0.95])
+    return max(least, float(2 * high - middle))
 
 
-def _labelled(most: int, text: str | None) -> tuple[list[str], list[str]]:
-    """A text's strings by label; of ordinary ones ``most`` at random places."""
+def _labelled(most: int, text: str | None) -> tuple[list[str], list[str], list[str]]:
+    """A text's strings: secret, ordinary, and long ones without digits; of the last two
+    kinds ``most`` each at random places."""
     text = text or ""
     secret = [m[2] for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
     words = [w for w in re.findall(r"[A-Za-z0-9+/_=-]{4,}", text) if not any(w in s for s in secret)
              and not _HEX.search(w) and not _ACCESS.search(w)]
-    return secret, random.Random(len(text)).sample(words, min(most, len(words)))
+    plain = [w for w in words if _STRING.fullmatch(w) and _LETTER.search(w) and not _DIGIT.search(w)]
+    words = [w for w in words if w not in plain]
+    draw = random.Random(len(text))
+    return secret, draw.sample(words, min(most, len(words))), draw.sample(plain, min(most, len(plain)))
 
 
 def known_spans(text: str) -> list[tuple[int, int, int]]:
@@ -95,8 +128,7 @@ def find_secrets(docs: DataFrame, model: RandomnessModel, text: str = "text",
 
     Positions are code points from 0, ends exclusive, ordered by start and then as in
     KINDS.  Matches of known shapes always stay; kind 'random' adds strings of 16 and more
-    characters with letters and digits that the model finds random and no known shape
-    touches.  Null and empty texts have an empty array.
+    characters with letters that the model finds random and no known shape touches.  Null and empty texts have an empty array.
     """
     return add_columns(docs, "secrets array<struct<kind:string,start:int,end:int>>",
                        lambda: lambda texts: [[_spans(model, x or "") for x in texts]], text, keep)
@@ -105,11 +137,9 @@ def find_secrets(docs: DataFrame, model: RandomnessModel, text: str = "text",
 def _spans(model: RandomnessModel, text: str) -> list[dict]:
     known = known_spans(text)
     spans = list(known)
-    if _DIGIT.search(text):
-        for m in _STRING.finditer(text):
-            if (_DIGIT.search(m[0]) and _LETTER.search(m[0]) and model.score(m[0]) >= model.threshold
-                    and not any(a < m.end() and m.start() < b for a, _, b in known)):
-                spans.append((m.start(), 3, m.end()))
+    for m in _STRING.finditer(text):
+        if model.finds(m[0]) and not any(a < m.end() and m.start() < b for a, _, b in known):
+            spans.append((m.start(), 3, m.end()))
     return [{"kind": KINDS[k], "start": a, "end": b} for a, k, b in sorted(spans)]
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import string
 
 import numpy as np
 import pytest
@@ -122,6 +123,22 @@ def test_secrets(spark):
     assert find_secrets(documents(spark, []), learn_randomness(documents(spark, texts))).count() == 0
 
 
+def test_random_keys_without_digits(spark):
+    # All keys here are made up for the test.
+    rng = random.Random(5)
+    stems = ["inter", "nation", "al", "ization", "counter", "revolution", "ary", "under", "stand", "ing", "er"]
+    word = lambda n: "".join(rng.choices(stems, k=n))
+    clean = [" ".join(word(rng.choice([1, 2, 2, 5])) for _ in range(60)) for _ in range(200)]
+    clean += ["-" * 80 + " " + "z" * 60 + " under/standing/nation-al/inter"]
+    keys = ["".join(rng.choices(letters, k=k)) for k in (20, 32) for letters in (
+        string.ascii_letters, string.ascii_uppercase, string.ascii_lowercase) for _ in range(10)]
+    texts = clean + [f"under {key} standing" for key in keys]
+    docs = documents(spark, texts)
+    found = [r["text"] for r in redact_secrets(docs, learn_randomness(docs)).orderBy("doc_id").collect()]
+    assert found[:len(clean)] == clean
+    assert found[len(clean):].count("under [secret] standing") >= 0.95 * len(keys)
+
+
 def test_minimum_cut_against_all_labellings():
     rng = random.Random(4)
     for _ in range(100):
