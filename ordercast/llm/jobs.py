@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordercast.llm.common import bounded_examples
+from ordercast.llm.exact import ascii_lower, exact_groups
 from ordercast.llm.language import LanguageModel, fit_languages, identify
 from ordercast.llm.mixing import mix_layout, mixed_sizes
 from ordercast.llm.packing import cut_documents, most_pieces, pack, read_ranks
@@ -123,3 +124,10 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the training mix takes of each document, by source weights 3, 1, 2."""
     return mixed_sizes(mix_layout(read_table(spark, folder, "documents"))).drop("source")
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents have the same text but for the case of A-Z, and which one of them stays."""
+    docs = read_table(spark, folder, "documents")
+    return exact_groups(docs.withColumn("text_sha256", F.sha2(ascii_lower(F.col("text")), 256)),
+                        keep=["text_sha256"])
