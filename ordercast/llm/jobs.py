@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordercast.llm.codes import vector_codes
 from ordercast.llm.common import bounded_examples
 from ordercast.llm.exact import ascii_lower, exact_groups
 from ordercast.llm.language import LanguageModel, fit_languages, identify
 from ordercast.llm.mixing import mix_layout, mixed_sizes
 from ordercast.llm.packing import cut_documents, most_pieces, pack, read_ranks
 from ordercast.llm.pages import extract_main_text
+from ordercast.llm.phrases import collocations, phrase_counts
 from ordercast.llm.quality import QualityModel, fit_quality, score_quality
 from ordercast.llm.secrets import find_secrets, learn_randomness
 from ordercast.llm.simhash import simhash_groups
@@ -131,3 +134,17 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     return exact_groups(docs.withColumn("text_sha256", F.sha2(ascii_lower(F.col("text")), 256)),
                         keep=["text_sha256"])
+
+
+def coded_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """A four-byte code for each embedding, with its error and that of all rows of its label."""
+    coded, books = vector_codes(read_table(spark, folder, "embeddings"), keep=["label"])
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    totals = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return (coded.join(totals, coded.label.eqNullSafe(totals.of))
+            .select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of two to four words that stand out most in each language."""
+    return collocations(phrase_counts(read_table(spark, folder, "documents")))
