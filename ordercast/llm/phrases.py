@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -15,8 +18,7 @@ from ordercast.llm.common import cut_lineage
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _CLEAN = bytes.maketrans(b"\t" + _BREAKS, b" " + b"\n" * len(_BREAKS))
 #: Bytes of text counted at a time; a task's memory grows with it.
-_BLOCK = 1 << 23
-_COUNTS = "lang string, phrase string, words int, slot bigint, n bigint"
+_BLOCK = 1 << 22
 
 
 def phrase_counts(docs: DataFrame, least: int = 30, longest: int = 4, share: float = 0.1,
@@ -30,21 +32,25 @@ def phrase_counts(docs: DataFrame, least: int = 30, longest: int = 4, share: flo
     A random ``share`` of the rows proposes frequent phrases.  One pass over all rows counts
     these and their border: phrases that were not proposed but whose shorter parts all
     were.  Where one from the border proves frequent, it is added and a further pass counts what
-    that opens, until nothing new is frequent.  Proposals are kept as marks in a table of
-    ``slots`` bits: two phrases with one mark cost a needless count, never a wrong one.
+    that opens, until nothing new is frequent.  These passes count 64-bit hashes, which can
+    only make a phrase look more frequent; the last one counts the words of what is left.
+    Sets of phrases are tables of ``slots`` bits, where a shared bit costs a needless count.
     """
     texts = docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.coalesce(text, F.lit("")).alias("text"))
-    sample = _counted(texts.sample(share, seed), longest, slots, None, None)
-    known = _marks(sample.where(F.col("n") >= max(2, int(least * share * 0.6))), slots)
-    before, found = None, None
+    known = _marks(_hashed(texts.sample(share, seed), longest, slots, None, None)
+                   .where(F.col("n") >= max(2, int(least * share * 0.6))), slots)
+    before, frequent = None, np.zeros_like(known)
     while True:
-        fresh = cut_lineage(_counted(texts, longest, slots, before, known)
-                            .where((F.col("n") >= least) | (F.col("words") == 0)))
-        found = fresh if found is None else found.unionByName(fresh)
-        missed = _marks(fresh.where(F.col("words").between(1, longest - 1)), slots) & ~known
+        fresh = cut_lineage(_hashed(texts, longest, slots, before, known).where(F.col("n") >= least))
+        frequent |= _marks(fresh, slots)
+        missed = _marks(fresh.where(F.col("words") < longest), slots) & ~known
         if not missed.any():
-            return found.drop("slot")
+            break
         before, known = known, known | missed
+    named = texts.mapInArrow(lambda batches: _by_block(batches, lambda lang, parts: _named_counts(
+        lang, _levels(lang, parts, longest, slots, frequent), frequent)), "lang string, phrase string, words int, n bigint")
+    return cut_lineage(named.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+                       .where((F.col("n") >= least) | (F.col("words") == 0)))
 
 
 def collocations(counts: DataFrame, least: int = 30, share: float = 0.8, top: int = 2000) -> DataFrame:
@@ -83,34 +89,44 @@ def collocations(counts: DataFrame, least: int = 30, share: float = 0.8, top: in
 
 def _marks(phrases: DataFrame, slots: int) -> np.ndarray:
     """The slots of ``phrases`` as bits; only the bits reach the driver, however many rows there are."""
-    parts = phrases.groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
+    slot = F.pmod(F.shiftrightunsigned("mark", 24), F.lit(slots)) + 1
+    parts = phrases.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
     marks = np.zeros(slots // 8, dtype=np.uint8)
     for row in parts.toLocalIterator():
         bits = np.frombuffer(row["bits"], dtype=np.uint8)
-        marks[(row["bucket"] - 1) * len(bits):][:len(bits)] = bits[:len(marks)]
+        marks[(row["bucket"] - 1) * len(bits):][:len(bits)] = bits
     return marks
 
 
-def _counted(texts: DataFrame, longest: int, slots: int, before: np.ndarray | None,
-             known: np.ndarray | None) -> DataFrame:
-    """Counts of the phrases whose parts ``known`` marks, less those that ``before`` marks."""
-    def run(batches):
-        waiting, size = {}, 0
-        for batch in batches:
-            for name, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
-                for part in _parts(text.as_py().lower().translate(_CLEAN)):
-                    waiting.setdefault(name, []).append(part)
-                    size += len(part) + 1
-                    if size >= _BLOCK:
-                        for name_, parts in waiting.items():
-                            yield from _count_block(name_, parts, longest, slots, before, known)
-                        waiting, size = {}, 0
-        for name, parts in waiting.items():
-            yield from _count_block(name, parts, longest, slots, before, known)
-
-    return (texts.mapInArrow(run, _COUNTS).groupBy("lang", "phrase", "words", "slot")
-            .agg(F.sum("n").alias("n")))
+def _hashed(texts: DataFrame, longest: int, slots: int, before: np.ndarray | None,
+            known: np.ndarray | None) -> DataFrame:
+    """(mark, words, n) of the phrases whose parts ``known`` marks, less those that ``before`` marks."""
+    def count(lang, parts):
+        for level in _levels(lang, parts, longest, slots, known, before):
+            new = np.flatnonzero(~level.old & (level.times > 0))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(level.marks[new].view(np.int64)), pa.array(np.full(len(new), level.words, np.int32)),
+                 pa.array(level.times[new])], names=["mark", "words", "n"])
+
+    return (texts.mapInArrow(lambda batches: _by_block(batches, count), "mark bigint, words int, n bigint")
+            .groupBy("mark", "words").agg(F.sum("n").alias("n")))
+
+
+def _by_block(batches, count):
+    """What ``count`` makes of the texts of each language, a block at a time."""
+    waiting, size = {}, 0
+    for batch in batches:
+        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
+            for part in _parts(text.as_py().lower().translate(_CLEAN)):
+                waiting.setdefault(lang, []).append(part)
+                size += len(part) + 1
+                if size >= _BLOCK:
+                    for name, parts in waiting.items():
+                        yield from count(name, parts)
+                    waiting, size = {}, 0
+    for name, parts in waiting.items():
+        yield from count(name, parts)
 
 
 def _parts(text: bytes):
@@ -126,8 +142,25 @@ def _parts(text: bytes):
     yield text[start:]
 
 
-def _count_block(lang: str, texts: list[bytes], longest: int, slots: int, before, known):
-    """Record batches with the counts of one block's phrases, by number of words.
+@dataclass
+class Level:
+    """The different phrases of one length in a block; ``head`` and ``last`` make up each one.
+
+    ``head`` is the phrase of the level before that it starts with and ``last`` its last word.
+    ``old`` tells which ones an earlier pass has counted.
+    """
+    words: int
+    vocabulary: pa.Array
+    head: np.ndarray
+    last: np.ndarray
+    marks: np.ndarray
+    times: np.ndarray
+    old: np.ndarray
+
+
+def _levels(lang: str, texts: list[bytes], longest: int, slots: int, known: np.ndarray | None,
+            before: np.ndarray | None = None) -> Iterator[Level]:
+    """Counts of one block's phrases whose parts are marked in ``known``, from single words on.
 
     Without ``known``, a phrase is counted if both of its shorter parts occur twice here.
     """
@@ -135,42 +168,50 @@ def _count_block(lang: str, texts: list[bytes], longest: int, slots: int, before
     tokens = pc.split_pattern(pa.array([joined], pa.large_binary()), b" ").flatten()
     tokens = tokens.filter(pc.greater(pc.binary_length(tokens), 0)).dictionary_encode()
     words, code = tokens.dictionary, tokens.indices.to_numpy().astype(np.int64)
-    stop, space = pc.index(words, pa.scalar(b"\n", words.type)).as_py(), pa.scalar(b" ", words.type)
-    spot = np.where(code == stop, -1, code)
+    stop = pc.index(words, pa.scalar(b"\n", words.type)).as_py()
     seed = xxhash.xxh64_intdigest(lang.encode())
     mark_words = np.array([xxhash.xxh64_intdigest(w, seed) for w in words.to_pylist()], dtype=np.uint64)
-    names, marks, times = words, mark_words, np.bincount(spot[spot >= 0], minlength=len(words))
-    old = np.full(len(words), before is not None)
-    if before is None:
-        yield _rows(lang, pa.array([""]), 0, np.zeros(1, np.int64), times.sum(keepdims=True))
-    for length in range(1, longest + 1):
-        slot = ((marks >> np.uint64(24)) % np.uint64(slots)).astype(np.int64)
-        new = np.flatnonzero(~old & (times > 0))
-        yield _rows(lang, names.take(pa.array(new)), length, slot[new], times[new])
-        opens = times > 1 if known is None else _marked(known, slot)
-        old = old & _marked(before, slot) if before is not None else old
+    spot = np.where(code == stop, -1, code)
+    level = Level(1, words, np.arange(len(words)), np.arange(len(words)), mark_words,
+                  np.bincount(spot[spot >= 0], minlength=len(words)), np.full(len(words), before is not None))
+    while True:
+        yield level
+        opens = level.times > 1 if known is None else marked(known, level.marks, slots)
+        old = level.old & marked(before, level.marks, slots) if before is not None else level.old
         left, right = spot[:-1], spot[1:]
         at = np.flatnonzero((left >= 0) & (right >= 0) & opens[left] & opens[right])
-        if length == longest or not len(at):
+        if level.words == longest or not len(at):
             return
-        last = code[at + length]
-        ids, pairs = pd.factorize(left[at] * len(words) + last)
+        ids, pairs = pd.factorize(left[at] * len(words) + code[at + level.words])
         tail = np.empty(len(pairs), dtype=np.int64)
         tail[ids] = right[at]
         head, last = pairs // len(words), pairs % len(words)
         spot = np.full(len(left), -1)
         spot[at] = ids
-        names = pc.binary_join_element_wise(names.take(pa.array(head)), words.take(pa.array(last)), space)
-        marks = marks[head] * np.uint64(0x9E3779B97F4A7C15) + mark_words[last]
-        times, old = np.bincount(ids, minlength=len(pairs)), old[head] & old[tail]
+        level = Level(level.words + 1, words, head, last,
+                      level.marks[head] * np.uint64(0x9E3779B97F4A7C15) + mark_words[last],
+                      np.bincount(ids, minlength=len(pairs)), old[head] & old[tail])
 
 
-def _marked(bits: np.ndarray, slot: np.ndarray) -> np.ndarray:
+def marked(bits: np.ndarray, marks: np.ndarray, slots: int) -> np.ndarray:
+    """Whether the bit of each mark is set."""
+    slot = ((marks >> np.uint64(24)) % np.uint64(slots)).astype(np.int64)
     return bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 > 0
 
 
-def _rows(lang: str, names: pa.Array, words: int, slot: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
-    size = len(names)
-    return pa.RecordBatch.from_arrays(
-        [pa.array([lang] * size, pa.string()), names.cast(pa.string()), pa.array(np.full(size, words, np.int32)),
-         pa.array(slot + 1), pa.array(times.astype(np.int64))], names=["lang", "phrase", "words", "slot", "n"])
+def _named_counts(lang: str, levels: Iterator[Level], frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Counts of the phrases in ``frequent`` with their words, after one of all words."""
+    def rows(names, words, times):
+        return pa.RecordBatch.from_arrays(
+            [pa.array([lang] * len(names), pa.string()), names.cast(pa.string()),
+             pa.array(np.full(len(names), words, np.int32)), pa.array(times)], names=["lang", "phrase", "words", "n"])
+
+    for level in levels:
+        if level.words == 1:
+            names, space = level.vocabulary, pa.scalar(b" ", level.vocabulary.type)
+            yield rows(pa.array([""]), 0, level.times.sum(keepdims=True))
+        else:
+            names = pc.binary_join_element_wise(names.take(pa.array(level.head)),
+                                                level.vocabulary.take(pa.array(level.last)), space)
+        own = np.flatnonzero(marked(frequent, level.marks, 8 * len(frequent)) & (level.times > 0))
+        yield rows(names.take(pa.array(own)), level.words, level.times[own])
