@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Iterator, Sequence
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from ordercast.llm.common import cut_lineage
 #: Vectors whose trees are built and kept together.
 _BLOCK = 4096
 #: Parts of vectors in a leaf of their tree, at least.
-_LEAF = 16
+_LEAF = 64
 #: Whole numbers up to here are exact in double precision.
 _EXACT = 1 << 53
 
@@ -152,7 +153,7 @@ def _planted(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.Recor
         for start in range(0, batch.num_rows, _BLOCK):
             block = batch.slice(start, _BLOCK)
             whole = block.column(block.num_columns - 1).flatten().to_numpy().reshape(block.num_rows, parts, -1)
-            trees = [Tree(whole[:, i], _LEAF) for i in range(parts)]
+            trees = [vars(Tree(whole[:, i], _LEAF)) for i in range(parts)]
             kept = block.select(range(block.num_columns - 1))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([pickle.dumps(x)], pa.binary()) for x in (kept, trees)], names=["kept", "trees"])
@@ -165,7 +166,7 @@ def _summed(books: np.ndarray):
         for batch in batches:
             for packed in batch.column(0):
                 for i, tree in enumerate(pickle.loads(packed.as_py())):
-                    _, more, n = nearest_entries(tree, grown[i])
+                    _, more, n = nearest_entries(SimpleNamespace(**tree), grown[i])
                     sums[i] += more
                     counts[i] += n
         part, entry = np.nonzero(counts)
@@ -183,7 +184,7 @@ def _coded(books: np.ndarray, names: list[str]):
             for kept, packed in zip(batch.column(0), batch.column(1)):
                 kept, trees = pickle.loads(kept.as_py()), pickle.loads(packed.as_py())
                 codes, error = np.empty((kept.num_rows, len(books)), dtype=np.uint8), 0
-                for i, tree in enumerate(trees):
+                for i, tree in enumerate(SimpleNamespace(**x) for x in trees):
                     codes[:, i], _, _ = nearest_entries(tree, grown[i])
                     points = np.empty_like(tree.points)
                     points[tree.order] = tree.points

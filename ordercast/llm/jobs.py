@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordercast.llm.codes import vector_codes
-from ordercast.llm.common import bounded_examples
+from ordercast.llm.common import bounded_examples, cut_lineage
 from ordercast.llm.exact import ascii_lower, exact_groups
 from ordercast.llm.language import LanguageModel, fit_languages, identify
 from ordercast.llm.mixing import mix_layout, mixed_sizes
@@ -139,6 +139,7 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def coded_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """A four-byte code for each embedding, with its error and that of all rows of its label."""
     coded, books = vector_codes(read_table(spark, folder, "embeddings"), keep=["label"])
+    coded = cut_lineage(coded)
     digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
     totals = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
     return (coded.join(totals, coded.label.eqNullSafe(totals.of))

@@ -32,18 +32,20 @@ def phrase_counts(docs: DataFrame, least: int = 30, longest: int = 4, share: flo
     A random ``share`` of the rows proposes frequent phrases.  One pass over all rows counts
     these and their border: phrases that were not proposed but whose shorter parts all
     were.  Where one from the border proves frequent, it is added and a further pass counts what
-    that opens, until nothing new is frequent.  These passes count 64-bit hashes, which can
+    that opens, until nothing new is frequent.  These passes count 40-bit hashes, which can
     only make a phrase look more frequent; the last one counts the words of what is left.
     Sets of phrases are tables of ``slots`` bits, where a shared bit costs a needless count.
     """
+    if not 1 <= longest <= 7:
+        raise ValueError("longest must be 1 to 7")
     texts = docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.coalesce(text, F.lit("")).alias("text"))
     known = _marks(_hashed(texts.sample(share, seed), longest, slots, None, None)
-                   .where(F.col("n") >= max(2, int(least * share * 0.6))), slots)
+                   .where(F.col("n") >= max(2, int(least * share * 1.5))), slots)
     before, frequent = None, np.zeros_like(known)
     while True:
         fresh = cut_lineage(_hashed(texts, longest, slots, before, known).where(F.col("n") >= least))
         frequent |= _marks(fresh, slots)
-        missed = _marks(fresh.where(F.col("words") < longest), slots) & ~known
+        missed = _marks(fresh.where(F.pmod("mark", F.lit(8)) < longest), slots) & ~known
         if not missed.any():
             break
         before, known = known, known | missed
@@ -89,7 +91,7 @@ def collocations(counts: DataFrame, least: int = 30, share: float = 0.8, top: in
 
 def _marks(phrases: DataFrame, slots: int) -> np.ndarray:
     """The slots of ``phrases`` as bits; only the bits reach the driver, however many rows there are."""
-    slot = F.pmod(F.shiftrightunsigned("mark", 24), F.lit(slots)) + 1
+    slot = F.pmod(F.shiftright("mark", 3), F.lit(slots)) + 1
     parts = phrases.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
     marks = np.zeros(slots // 8, dtype=np.uint8)
@@ -101,16 +103,19 @@ def _marks(phrases: DataFrame, slots: int) -> np.ndarray:
 
 def _hashed(texts: DataFrame, longest: int, slots: int, before: np.ndarray | None,
             known: np.ndarray | None) -> DataFrame:
-    """(mark, words, n) of the phrases whose parts ``known`` marks, less those that ``before`` marks."""
+    """(mark, n) of the phrases whose parts ``known`` marks, less those that ``before`` marks.
+
+    The last three bits of a mark are the number of words.
+    """
     def count(lang, parts):
         for level in _levels(lang, parts, longest, slots, known, before):
             new = np.flatnonzero(~level.old & (level.times > 0))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(level.marks[new].view(np.int64)), pa.array(np.full(len(new), level.words, np.int32)),
-                 pa.array(level.times[new])], names=["mark", "words", "n"])
+                [pa.array((level.marks[new] >> np.uint64(24)).astype(np.int64) * 8 + level.words),
+                 pa.array(level.times[new])], names=["mark", "n"])
 
-    return (texts.mapInArrow(lambda batches: _by_block(batches, count), "mark bigint, words int, n bigint")
-            .groupBy("mark", "words").agg(F.sum("n").alias("n")))
+    return (texts.mapInArrow(lambda batches: _by_block(batches, count), "mark bigint, n bigint")
+            .groupBy("mark").agg(F.sum("n").alias("n")))
 
 
 def _by_block(batches, count):
