@@ -1,61 +1,25 @@
-"""Upserting landed feed rows into the order-item fact, latest landed version winning.
+"""The order-item fact from landed feed rows, latest landed version winning.
 
-The stored fact is split on ``order_item_id`` into partitions (a ``bucket``
-column, see :class:`FactLayout`), so a merge rewrites only the ones its batch touches:
-it reads those buckets, keeps the newest version of every line, writes them anew and
-switches readers over with one commit (see :class:`VersionedTables`).
+Each batch of landed rows is staged and appended to a log of versions; readers keep the
+newest version of every line.  Appending never moves or rewrites stored rows, a batch that is
+applied twice changes nothing, and the order in which batches arrive does not matter.
 
-A line whose newest landed version has an unparsable order date leaves the
-fact.  That newest version is still stored (with ``order_date`` NULL) so
-that an older version landing later cannot bring the line back;
-:func:`current_fact` hides such rows.
+A line whose newest landed version has an unparsable order date is not in the fact.  That
+version is in the log all the same (with ``order_date`` NULL), so an older one landing later
+cannot bring the line back.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordercast.operators.warehouse import stage_order_columns
-from ordercast.schemas import FACT_COLUMNS, LANDED_FEED_COLUMNS
-from ordercast.sources.versioned import VersionedTables
+from ordercast.schemas import FACT_COLUMNS, LANDED_FEED_SCHEMA
+from ordercast.sources.tables import read_if_written
 
 KEY = "order_item_id"
 VERSION = "ingested_at"
-FEED_NAMES = [n for n, _ in LANDED_FEED_COLUMNS]
-STORED_COLUMNS = FACT_COLUMNS + [VERSION, "bucket"]
-
-
-@dataclass(frozen=True)
-class FactLayout:
-    """How the stored fact is split into partitions (the ``bucket`` column).
-
-    By default a hash of the line id picks one of ``buckets`` partitions: even
-    sizes, but a batch of changes spread over all lines touches every bucket.
-    With ``id_range`` set, a partition holds a contiguous range of that many
-    line ids instead; where ids grow with time, as order line ids usually do,
-    a batch of restated and late lines touches only the few recent ranges, so
-    a merge rewrites a small part of the fact.  Either way every version of a
-    line maps to the same partition.
-    """
-
-    buckets: int = 64
-    id_range: int | None = None
-
-    def bucket(self, key: F.Column) -> F.Column:
-        if self.id_range:
-            return F.floor(key / F.lit(self.id_range)).cast("bigint")
-        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("bigint")
-
-
-def as_layout(layout: "FactLayout | int") -> FactLayout:
-    return layout if isinstance(layout, FactLayout) else FactLayout(buckets=int(layout))
-
-
-def bucket_of(key: F.Column, layout: "FactLayout | int") -> F.Column:
-    return as_layout(layout).bucket(key)
 
 
 def _ntz_micros(ts: F.Column) -> F.Column:
@@ -66,98 +30,41 @@ def _ntz_micros(ts: F.Column) -> F.Column:
     return days * 86400000000 + clock * 1000000 + seconds
 
 
-def _newest_first_key() -> F.Column:
-    """A sort key whose smallest value is the version to keep.
-
-    Newest landing first; rows landed at the same instant are ordered by their
-    staged values (ascending, NULL last), so the survivor never depends on
-    arrival order (rows that stage alike are interchangeable).
-    """
-    version = _ntz_micros(F.col(VERSION))
-    parts = [F.coalesce(-version, F.lit(2 ** 62))]
-    for c in FACT_COLUMNS:
-        parts.append(F.struct(F.col(c).isNull(), F.col(c)))
-    return F.struct(*parts)
-
-
-def keep_newest(rows: DataFrame) -> DataFrame:
+def keep_newest(versions: DataFrame) -> DataFrame:
     """One row per line: the newest version.
 
-    An aggregate (``min_by``), not a window, so the choice is combined map-side:
-    a line landed many times never gathers all its copies in one task.
+    The smallest of a struct that starts with the negated landing time, so it is combined
+    map-side and a line landed many times never gathers all its copies in one task.  Rows
+    landed at the same instant are ordered by their values (ascending, NULL last), so the
+    survivor does not depend on arrival order.
     """
-    payload = [c for c in rows.columns if c != KEY]
-    picked = rows.groupBy(KEY).agg(
-        F.min_by(F.struct(*[F.col(c) for c in payload]), _newest_first_key()).alias("_row"))
-    return picked.select(KEY, *[F.col(f"_row.{c}").alias(c) for c in payload])
+    values = [c for c in versions.columns if c != KEY]
+    key = F.struct(F.coalesce(-_ntz_micros(F.col(VERSION)), F.lit(2 ** 62)).alias("age"),
+                   *[F.struct(F.col(c).isNull().alias("missing"), F.col(c).alias("value")).alias(c) for c in values])
+    newest = versions.groupBy(KEY).agg(F.min(key).alias("newest"))
+    return newest.select(*[KEY if c == KEY else F.col("newest")[c]["value"].alias(c) for c in versions.columns])
 
 
-def _staged_versions(feed_rows: DataFrame, buckets: "FactLayout | int") -> DataFrame:
-    """Every landed row of a non-null line, staged for storage (bad order dates kept)."""
+def staged_versions(feed_rows: DataFrame) -> DataFrame:
+    """Every landed row of a non-null line, staged for the log (bad order dates kept)."""
     staged = stage_order_columns(feed_rows.where(F.col(KEY).isNotNull()), carry=(VERSION,))
-    return staged.select(*FACT_COLUMNS, VERSION, bucket_of(F.col(KEY), buckets).alias("bucket"))
+    return staged.select(*FACT_COLUMNS, VERSION)
 
 
-def stored_versions(feed_rows: DataFrame, buckets: "FactLayout | int") -> DataFrame:
-    """The newest landed version of each non-null line, staged for storage.
+def append_versions(feed_rows: DataFrame, path: str) -> None:
+    """Add landed rows to the log at ``path``."""
+    staged_versions(feed_rows).write.mode("append").parquet(path)
 
-    Rows whose order date does not parse are kept (as deletions), so a line's
-    newest version always decides whether it is in the fact.
-    """
-    return keep_newest(_staged_versions(feed_rows, buckets)).select(*STORED_COLUMNS)
-
-
-def stored_schema(spark: SparkSession):
-    """Schema of the stored fact (bucket last, as a partition column)."""
-    from ordercast.schemas import LANDED_FEED_SCHEMA
-    return stored_versions(spark.createDataFrame([], LANDED_FEED_SCHEMA), 1).schema
-
-
-def read_stored(spark: SparkSession, path: str, only: DataFrame | None = None) -> DataFrame:
-    """Read the stored fact, or just the partitions in ``only``; also when it holds no rows yet."""
-    return VersionedTables(spark, path).read("fact", stored_schema(spark), "bucket", only)
-
-
-def current_fact(stored: DataFrame) -> DataFrame:
-    """The fact as readers see it: one row per line, lines with a bad order date hidden."""
-    return stored.where(F.col("order_date").isNotNull()).select(*FACT_COLUMNS, VERSION)
 
-
-def create_fact(spark: SparkSession, feed_rows: DataFrame, path: str,
-                buckets: "FactLayout | int" = 64) -> None:
-    """Write a new stored fact from landed rows."""
-    if VersionedTables(spark, path).exists():
-        raise FileExistsError(f"a stored fact exists at {path}")
-    merge_into_fact(spark, feed_rows, path, buckets)
-
-
-def stage_merge(tables: VersionedTables, batch: DataFrame, buckets: "FactLayout | int") -> tuple:
-    """Write the merged partitions that a batch touches; the change to commit."""
-    incoming = _staged_versions(batch, buckets)
-    touched = incoming.select("bucket").distinct()
-    existing = tables.read("fact", stored_schema(tables.spark), "bucket", touched)
-    # One pass keeps the newest of the stored and the incoming versions of each line.
-    both = existing.select(*STORED_COLUMNS).unionByName(incoming.select(*STORED_COLUMNS))
-    folder = tables.stage(keep_newest(both).select(*STORED_COLUMNS), "fact", "bucket")
-    return "fact", "bucket", folder, touched
-
-
-def merge_into_fact(spark: SparkSession, batch: DataFrame, path: str,
-                    buckets: "FactLayout | int" = 64) -> None:
-    """Upsert landed rows into the stored fact at ``path``.
-
-    Only the partitions the batch touches are read and written anew.  The newest version of
-    each line wins, whichever side it comes from, so replaying a batch changes nothing;
-    a merge that is cut short leaves the fact as it was.
-    """
-    tables = VersionedTables(spark, path)
-    tables.commit(stage_merge(tables, batch, buckets))
+def current_fact(spark: SparkSession, path: str) -> DataFrame:
+    """The fact that the log at ``path`` holds: one row per line, with its landing time."""
+    schema = staged_versions(spark.createDataFrame([], LANDED_FEED_SCHEMA)).schema
+    return keep_newest(read_if_written(spark, path, schema)).where(F.col("order_date").isNotNull())
 
 
-def incremental_fact(spark: SparkSession, feed: DataFrame, path: str, cutoff: str,
-                     buckets: "FactLayout | int" = 64) -> DataFrame:
-    """Build the fact from rows landed at or before ``cutoff``, then merge the later rows."""
-    cut = F.lit(cutoff).cast("timestamp_ntz")
-    create_fact(spark, feed.where(F.col(VERSION) <= cut), path, buckets)
-    merge_into_fact(spark, feed.where(~(F.col(VERSION) <= cut)), path, buckets)
-    return current_fact(read_stored(spark, path))
+def incremental_fact(spark: SparkSession, feed: DataFrame, path: str, cutoff: str) -> DataFrame:
+    """The fact from rows landed at or before ``cutoff``, then brought up to date with later ones."""
+    early = F.col(VERSION) <= F.lit(cutoff).cast("timestamp_ntz")
+    append_versions(feed.where(early), path)
+    append_versions(feed.where(~F.coalesce(early, F.lit(False))), path)
+    return current_fact(spark, path)

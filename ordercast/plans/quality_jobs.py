@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordercast.operators import quality as q
-from ordercast.operators.incremental import FactLayout, incremental_fact
+from ordercast.operators.incremental import incremental_fact
 from ordercast.plans.models import MART_TABLES, STAGING_VIEWS, Warehouse
 from ordercast.session import table_home, work_folder
 from ordercast.sources.feed import read_feed
@@ -137,11 +137,10 @@ def adhoc_sql(spark, root, sql: str = SAMPLE_QUESTION):
     return run_sql(spark, sql)
 
 
-def fact_incremental_merge(spark, root, cutoff: str = "2021-07-01 00:00:00",
-                           layout: FactLayout = FactLayout(buckets=64)):
-    """Build the fact from rows landed by ``cutoff`` and merge the later rows into it in place."""
+def fact_incremental_merge(spark, root, cutoff: str = "2021-07-01 00:00:00"):
+    """Build the fact from rows landed by ``cutoff`` and bring it up to date with the later ones."""
     path = work_folder(spark, "fact_merge") + "/fact"
-    return incremental_fact(spark, read_feed(spark, root), path, cutoff, layout)
+    return incremental_fact(spark, read_feed(spark, root), path, cutoff)
 
 
 def quarantine_feed_rows(spark, root, as_of: str | None = None):

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from ordercast.operators.incremental import FactLayout
 from ordercast.session import work_folder
 from ordercast.streaming import fact_stream
 
@@ -12,15 +11,13 @@ def _feed_files(root: str) -> str:
     return f"{root.rstrip('/')}/order_item_feed.parque[t]"
 
 
-def stream_fact_upsert(spark, root, buckets: int = 64):
+def stream_fact_upsert(spark, root):
     """The order-item fact, kept current from the feed's files as they land."""
     work = work_folder(spark, "stream_fact")
-    return fact_stream.stream_fact_upsert(spark, _feed_files(root), f"{work}/fact",
-                                          f"{work}/checkpoint", FactLayout(buckets))
+    return fact_stream.stream_fact_upsert(spark, _feed_files(root), f"{work}/fact", f"{work}/checkpoint")
 
 
-def stream_weekly_orders(spark, root, buckets: int = 64):
+def stream_weekly_orders(spark, root):
     """The weekly category aggregate, revised from the feed's files as they land."""
     work = work_folder(spark, "stream_weekly")
-    return fact_stream.stream_weekly_orders(spark, _feed_files(root), work,
-                                            f"{work}/checkpoint", FactLayout(buckets))
+    return fact_stream.stream_weekly_orders(spark, _feed_files(root), work, f"{work}/checkpoint")

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def table_path(root: str, name: str) -> str:
@@ -18,7 +19,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_if_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A Parquet dataset, or an empty table where nothing was written yet."""
     try:
         return spark.read.schema(schema).parquet(path)

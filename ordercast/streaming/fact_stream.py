@@ -1,30 +1,22 @@
 """The order-item fact and the weekly category aggregate, kept current from a stream.
 
-The landing folder is read with Structured Streaming.  Each micro-batch is
-merged into the stored fact with :func:`merge_into_fact` from
-``foreachBatch``; the merge is idempotent, so a batch replayed after a
-restart changes nothing, and the checkpoint records progress so no batch is
-lost or applied twice.  No watermark is used: a row landing late or out of
-order is applied like any other, and an older version never replaces a
-newer one.
-
-The weekly aggregate is revised for the weeks each batch touches only: the
-weeks of the changed lines before and after the change, plus the weeks of
-any product whose dimension row changed.  A week-partitioned projection of
-the fact holds each week's lines, so a revision reads only those weeks.
+The landing folder is read with Structured Streaming, and each micro-batch is appended to
+the log of line versions (see :mod:`ordercast.operators.incremental`).  The stream's
+checkpoint records progress, so no batch is lost; one that is repeated after a restart
+only adds versions that are there already.  No watermark is used: a row landing late or
+out of order is applied like any other, and revises the week it belongs to.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ordercast.operators import warehouse as wh
-from ordercast.operators.incremental import (
-    KEY, current_fact, merge_into_fact, read_stored, stage_merge, stored_schema, stored_versions)
+from ordercast.operators.incremental import append_versions, current_fact
 from ordercast.schemas import LANDED_FEED_SCHEMA
-from ordercast.session import checkpoint_root
-from ordercast.sources.versioned import VersionedTables
+from ordercast.sources.tables import read_if_written
 
 
 def read_feed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None
@@ -36,109 +28,35 @@ def read_feed_stream(spark: SparkSession, landing: str, max_files_per_trigger: i
     return reader.parquet(landing)
 
 
-def upsert_fact_stream(spark: SparkSession, stream: DataFrame, fact_path: str, checkpoint: str,
-                       buckets: int = 64, trigger_once: bool = True):
-    """Start a query merging every micro-batch of ``stream`` into the fact at ``fact_path``."""
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_into_fact(batch.sparkSession, batch, fact_path, buckets)
-
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if trigger_once else writer
-    return writer.start()
+def apply_stream(stream: DataFrame, apply: Callable[[DataFrame], None], checkpoint: str,
+                 available_now: bool = True):
+    """Start a query that applies every micro-batch; by default it stops at the end of the input."""
+    writer = (stream.writeStream.foreachBatch(lambda batch, _: apply(batch))
+              .option("checkpointLocation", checkpoint))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def stream_fact_upsert(spark: SparkSession, landing: str, fact_path: str, checkpoint: str,
-                       buckets: int = 64, max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Process everything in the landing folder and return the current fact."""
-    query = upsert_fact_stream(spark, read_feed_stream(spark, landing, max_files_per_trigger),
-                               fact_path, checkpoint, buckets)
-    query.awaitTermination()
-    return current_fact(read_stored(spark, fact_path))
-
-
-def _weekly_schema(spark: SparkSession):
-    empty = spark.createDataFrame([], LANDED_FEED_SCHEMA)
-    agg = wh.agg_weekly_orders(wh.fct_orders(wh.stg_orders(empty)),
-                               wh.dim_product(wh.stg_products(empty)))
-    return agg.withColumn("week_part", F.lit("").cast("string")).schema
-
-
-def _weekly_rows(fct: DataFrame, dim_prod: DataFrame) -> DataFrame:
-    return wh.agg_weekly_orders(fct, dim_prod)
-
-
-# Columns the weekly aggregate needs from each current line, kept partitioned by week.
-BY_WEEK_COLUMNS = [KEY, "order_week", "product_id", "order_id", "quantity", "gross_sales",
-                   "net_sales", "profit", "is_late_flag", "shipping_delay_days"]
-
-
-def _week_part(c: F.Column) -> F.Column:
-    return F.date_format(c, "yyyy-MM-dd")
-
-
-def _by_week_schema(spark: SparkSession):
-    empty = spark.createDataFrame([], LANDED_FEED_SCHEMA)
-    cols = current_fact(stored_versions(empty, 1)).select(*BY_WEEK_COLUMNS)
-    return cols.withColumn("week_part", F.lit("").cast("string")).schema
-
-
-def _products_schema(spark: SparkSession):
-    tuples = wh.stg_products(spark.createDataFrame([], LANDED_FEED_SCHEMA))
-    return tuples.withColumn("part", F.lit("")).schema
-
-
-def revise_weekly(spark: SparkSession, batch: DataFrame, root: str, buckets: int) -> None:
-    """Merge one batch into the fact and revise only the weeks it touches.
-
-    Beside the fact stand the lines of each week, the product tuples seen, and the weekly
-    aggregate.  A week is revised when a changed line left or entered it, or when it
-    holds a product whose dimension row changed.  All four tables are switched by one
-    commit: a batch cut short anywhere is repeated from the state before it.
-    """
-    checkpoint_root(spark)
-    tables = VersionedTables(spark, root)
-    fact_schema, week_schema = stored_schema(spark), _by_week_schema(spark)
-    keys = batch.where(F.col(KEY).isNotNull()).select(KEY).distinct()
-
-    fact = stage_merge(tables, batch, buckets)
-    before = current_fact(tables.read("fact", fact_schema, "bucket", fact[3])).join(keys, KEY, "left_semi")
-    after = (current_fact(tables.staged(fact[2], fact_schema, "bucket")).join(keys, KEY, "left_semi")
-             .select(*BY_WEEK_COLUMNS).withColumn("week_part", _week_part(F.col("order_week"))))
-    touched = (before.select(_week_part(F.col("order_week")).alias("week_part"))
-               .unionByName(after.select("week_part")).distinct().checkpoint())
-    kept = tables.read("by_week", week_schema, "week_part", touched).join(keys, KEY, "left_anti")
-    lines = tables.stage(kept.unionByName(after.select(kept.columns)), "by_week", "week_part")
-
-    old_tuples = tables.read("products", _products_schema(spark), "part").drop("part")
-    tuples = old_tuples.unionByName(wh.stg_products(batch)).distinct()
-    products = tables.stage(tuples.withColumn("part", F.lit("all")), "products", "part")
-    tuples = tables.staged(products, _products_schema(spark), "part").drop("part")
-    old_dim, new_dim = wh.dim_product(old_tuples), wh.dim_product(tuples)
-    changed = (new_dim.exceptAll(old_dim).select("product_id")
-               .unionByName(old_dim.exceptAll(new_dim).select("product_id")).distinct())
-
-    by_week = (tables.read("by_week", week_schema, "week_part").join(touched, "week_part", "left_anti")
-               .unionByName(tables.staged(lines, week_schema, "week_part")))
-    redo = (touched.unionByName(by_week.join(changed, "product_id", "left_semi").select("week_part"))
-            .distinct().checkpoint())
-    weekly = _weekly_rows(by_week.join(redo, "week_part", "left_semi").drop("week_part"), new_dim)
-    revised = tables.stage(weekly.withColumn("week_part", _week_part(F.col("order_week"))),
-                           "weekly", "week_part")
-    tables.commit(fact, ("by_week", "week_part", lines, touched),
-                  ("products", "part", products, spark.range(1).select(F.lit("all").alias("part"))),
-                  ("weekly", "week_part", revised, redo))
+    stream = read_feed_stream(spark, landing, max_files_per_trigger)
+    apply_stream(stream, lambda batch: append_versions(batch, fact_path), checkpoint).awaitTermination()
+    return current_fact(spark, fact_path)
 
 
 def stream_weekly_orders(spark: SparkSession, landing: str, work: str, checkpoint: str,
-                         buckets: int = 64, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the weekly category aggregate current from the landing stream; return it."""
-    root = f"{work}/tables"
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        revise_weekly(batch.sparkSession, batch, root, buckets)
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the fact and the products seen current from the landing stream; return the weekly totals.
 
-    query = (read_feed_stream(spark, landing, max_files_per_trigger).writeStream
-             .foreachBatch(apply).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return VersionedTables(spark, root).read("weekly", _weekly_schema(spark), "week_part").drop("week_part")
+    The totals follow from the current fact, so weeks that a restated line has left or
+    entered are right without being tracked.
+    """
+    def apply(batch: DataFrame) -> None:
+        append_versions(batch, f"{work}/fact")
+        wh.stg_products(batch).write.mode("append").parquet(f"{work}/products")
+
+    stream = read_feed_stream(spark, landing, max_files_per_trigger)
+    apply_stream(stream, apply, checkpoint).awaitTermination()
+    schema = wh.stg_products(spark.createDataFrame([], LANDED_FEED_SCHEMA)).schema
+    products = read_if_written(spark, f"{work}/products", schema).distinct()
+    return wh.agg_weekly_orders(current_fact(spark, f"{work}/fact"), wh.dim_product(products))

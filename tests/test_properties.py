@@ -6,8 +6,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from ordercast.operators import analyses, series as ser
-from ordercast.operators.incremental import (
-    create_fact, current_fact, incremental_fact, merge_into_fact, read_stored)
+from ordercast.operators.incremental import append_versions, current_fact, incremental_fact
 from ordercast.plans import forecast_jobs as fj
 from ordercast.plans import warehouse_jobs as wj
 from ordercast.plans.models import Warehouse
@@ -50,16 +49,16 @@ def test_gap_filling_keeps_on_grid_totals(spark, sf001):
 
 def test_merge_is_idempotent_and_cutoff_free(spark, sf001):
     feed = read_feed(spark, sf001)
-    a = incremental_fact(spark, feed, work_folder(spark, "t") + "/f", "2021-07-01 00:00:00", 8)
-    b = incremental_fact(spark, feed, work_folder(spark, "t") + "/f", "2020-03-01 00:00:00", 8)
+    a = incremental_fact(spark, feed, work_folder(spark, "t") + "/f", "2021-07-01 00:00:00")
+    b = incremental_fact(spark, feed, work_folder(spark, "t") + "/f", "2020-03-01 00:00:00")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     path = work_folder(spark, "t") + "/f"
-    create_fact(spark, feed.where("ingested_at <= timestamp_ntz'2021-01-01 00:00:00'"), path, 8)
+    append_versions(feed.where("ingested_at <= timestamp_ntz'2021-01-01 00:00:00'"), path)
     batch = feed.where("ingested_at > timestamp_ntz'2021-01-01 00:00:00'")
-    merge_into_fact(spark, batch, path, 8)
-    once = current_fact(read_stored(spark, path)).checkpoint()
-    merge_into_fact(spark, batch, path, 8)
-    twice = current_fact(read_stored(spark, path))
+    append_versions(batch, path)
+    once = current_fact(spark, path).checkpoint()
+    append_versions(batch, path)
+    twice = current_fact(spark, path)
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
     assert twice.groupBy("order_item_id").count().where("count > 1").count() == 0
 
@@ -68,10 +67,10 @@ def test_older_version_never_replaces_newer(spark, sf001):
     feed = read_feed(spark, sf001)
     path = work_folder(spark, "t") + "/f"
     late = "ingested_at > timestamp_ntz'2021-06-01 00:00:00'"
-    create_fact(spark, feed.where(late), path, 8)
-    merge_into_fact(spark, feed.where(f"NOT ({late})"), path, 8)
-    got = current_fact(read_stored(spark, path))
-    want = incremental_fact(spark, feed, work_folder(spark, "t") + "/g", "2021-06-01 00:00:00", 8)
+    append_versions(feed.where(late), path)
+    append_versions(feed.where(f"NOT ({late})"), path)
+    got = current_fact(spark, path)
+    want = incremental_fact(spark, feed, work_folder(spark, "t") + "/g", "2021-06-01 00:00:00")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
