@@ -8,6 +8,7 @@ aggregate or one anti join per table, never row by row.
 from __future__ import annotations
 
 from datetime import date
+from decimal import ROUND_HALF_UP, Decimal
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -162,82 +163,87 @@ def orphan_fact_keys(models: dict[str, DataFrame]) -> DataFrame:
                    for r, c, p, k in RELATIONSHIP_CHECKS])
 
 
-def _test_row(name: str, kind: str, model: str, column: str | None, failures) -> F.Column:
-    return F.struct(F.lit(name).alias("test_name"), F.lit(kind).alias("test_type"),
-                    F.lit(model).alias("model"), F.lit(column).cast("string").alias("column_name"),
-                    failures.cast("bigint").alias("failures"))
+def column_figures(model: str, as_of: str | date | None = None) -> list[F.Column]:
+    """What the tests of a model's columns and totals count, as aggregates over its rows.
 
-
-def _single_pass_tests(models: dict[str, DataFrame], as_of) -> DataFrame:
-    """Not-null, accepted-value and whole-table tests: one aggregate pass per model.
-
-    Each model is scanned once for all of its column tests; the three
-    whole-table tests ride along on the fact's pass.  The reconciliation
-    compares the fact's total with the weekly aggregate's after both passes.
+    None needs a grouping, so they can be observed while the model is written.  Values outside
+    an accepted list are gathered as a set: the columns with such lists hold few different ones.
     """
-    nulls: dict[str, list[str]] = {}
-    for m, cols in NOT_NULL_CHECKS:
-        nulls.setdefault(m, []).extend(cols)
-    accepted: dict[str, list[tuple[str, list]]] = {}
-    for m, c, vals in ACCEPTED_CHECKS:
-        accepted.setdefault(m, []).append((c, vals))
-    today = F.current_date() if as_of is None else F.lit(as_of).cast("date")
-    frames, totals = [], []
-    for m in dict.fromkeys(list(nulls) + list(accepted)):
-        df = models[m]
-        tests = [_test_row(f"not_null_{m}_{c}", "not_null", m, c, F.count_if(F.col(c).isNull()))
-                 for c in nulls.get(m, [])]
-        tests += [_test_row(f"accepted_values_{m}_{c}", "accepted_values", m, c,
-                            F.count_distinct(F.when(~F.col(c).isin(list(vals)), F.col(c))))
-                  for c, vals in accepted.get(m, [])]
-        if m == "fct_orders":
-            late, on_time = F.col("is_late_flag"), F.col("is_on_time_flag")
-            agree = ((late == 1) & (on_time == 0)) | ((late == 0) & (on_time == 1))
-            pct = F.round(F.try_divide(F.count_if(agree).cast("decimal(20,0)") * 100,
-                                       F.count(F.lit(1)).cast("decimal(20,0)")), 2)
-            tests.append(_test_row("assert_late_flags_drift_within_threshold", "custom", m, None,
-                                   F.when(pct < 95, 1).otherwise(0)))
-            tests.append(_test_row("assert_no_future_orders", "custom", m, None,
-                                   F.count_if(F.col("order_date") > today)))
-        frames.append(df.agg(F.array(*tests).alias("t"))
-                      .select(F.explode("t").alias("t")).select("t.*"))
-        if m in ("fct_orders", "agg_weekly_orders"):
-            totals.append(df.select(F.lit(m).alias("side"), "net_sales"))
-    both = totals[0].unionByName(totals[1]).agg(
-        F.round(F.coalesce(money_sum(F.when(F.col("side") == "fct_orders", F.col("net_sales"))),
-                           F.lit(0)), 2).alias("a"),
-        F.round(F.coalesce(money_sum(F.when(F.col("side") == "agg_weekly_orders",
-                                            F.col("net_sales"))), F.lit(0)), 2).alias("b"))
-    frames.append(both.select(_test_row(
-        "assert_revenue_reconciliation", "custom", "fct_orders", None,
-        F.when(F.abs(F.col("a") - F.col("b")) > 1, 1).otherwise(0)).alias("t")).select("t.*"))
-    return _union(frames)
-
-
-def quality_report(models: dict[str, DataFrame], as_of: str | date | None = None) -> DataFrame:
+    found = [F.count(F.lit(1)).alias("rows")]
+    found += [F.count_if(F.col(c).isNull()).alias(f"null {c}")
+              for m, columns in NOT_NULL_CHECKS if m == model for c in columns]
+    found += [F.size(F.collect_set(F.when(~F.col(c).isin(list(values)), F.col(c)))).alias(f"unlisted {c}")
+              for m, c, values in ACCEPTED_CHECKS if m == model]
+    if model in ("fct_orders", "agg_weekly_orders"):
+        found.append(money_sum("net_sales").alias("net_sales"))
+    if model == "fct_orders":
+        late, on_time = F.col("is_late_flag"), F.col("is_on_time_flag")
+        today = F.current_date() if as_of is None else F.lit(as_of).cast("date")
+        found.append(F.count_if(((late == 1) & (on_time == 0)) | ((late == 0) & (on_time == 1))).alias("agreeing"))
+        found.append(F.count_if(F.col("order_date") > today).alias("ahead"))
+    return found
+
+
+def _figure_tests(figures: dict[str, dict]) -> list[tuple]:
+    """(test, type, model, column, failures) of every test that column figures decide."""
+    tests = [(f"not_null_{m}_{c}", "not_null", m, c, figures[m][f"null {c}"])
+             for m, columns in NOT_NULL_CHECKS for c in columns]
+    tests += [(f"accepted_values_{m}_{c}", "accepted_values", m, c, figures[m][f"unlisted {c}"])
+              for m, c, _ in ACCEPTED_CHECKS]
+    fact, cents = figures["fct_orders"], Decimal("0.01")
+    agreement = Decimal(fact["agreeing"] * 100) / fact["rows"] if fact["rows"] else Decimal(100)
+    total, weekly = ((figures[m]["net_sales"] or Decimal(0)).quantize(cents, ROUND_HALF_UP)
+                     for m in ("fct_orders", "agg_weekly_orders"))
+    return tests + [
+        ("assert_late_flags_drift_within_threshold", "custom", "fct_orders", None,
+         int(agreement.quantize(cents, ROUND_HALF_UP) < 95)),
+        ("assert_no_future_orders", "custom", "fct_orders", None, fact["ahead"]),
+        ("assert_revenue_reconciliation", "custom", "fct_orders", None, int(abs(total - weekly) > 1))]
+
+
+def _repeated_lines(models: dict[str, DataFrame]) -> DataFrame:
+    """How many line ids repeat in the feed, the staged orders and the fact, by one grouping."""
+    names = [m for m, c in UNIQUE_CHECKS if c == "order_item_id"]
+    lines = _union([models[m].select("order_item_id", F.lit(m).alias("model")) for m in names])
+    counts = (lines.where(F.col("order_item_id").isNotNull()).groupBy("order_item_id")
+              .agg(*[F.count_if(F.col("model") == m).alias(m) for m in names]))
+    return (counts.agg(*[F.count_if(F.col(m) > 1).alias(m) for m in names])
+            .unpivot([], names, "model", "failures").withColumn("column_name", F.lit("order_item_id")))
+
+
+def quality_report(models: dict[str, DataFrame], as_of: str | date | None = None,
+                   figures: dict[str, dict] | None = None) -> DataFrame:
     """All 39 declared tests as one table: test name, model, column, failures and status.
 
     ``failures`` counts offending rows for not-null checks, offending values
     for unique and accepted-value checks, orphan keys for relationships, 0 or
     1 for the reconciliation and flag-drift tests, and all rows dated ahead for
-    the future-order test.  Column tests share one scan per
-    model; unique keys and relationships need their own grouping or join.
+    the future-order test.
+
+    ``figures`` holds the :func:`column_figures` of each model where they were observed when
+    it was written; the others are counted here, in one scan each.  Unique keys and
+    relationships need their own grouping or join.
     """
-    frames = [_single_pass_tests(models, as_of)]
-    for m, c in UNIQUE_CHECKS:
-        v = check_unique(models[m], c, m)
-        frames.append(v.agg(F.count(F.lit(1)).alias("failures")).select(
-            F.lit(f"unique_{m}_{c}").alias("test_name"), F.lit("unique").alias("test_type"),
-            F.lit(m).alias("model"), F.lit(c).alias("column_name"), "failures"))
-    fct = models["fct_orders"]
+    known = dict(figures or {})
+    for model in {m for m, *_ in NOT_NULL_CHECKS + ACCEPTED_CHECKS} - set(known):
+        known[model] = models[model].agg(*column_figures(model, as_of)).first().asDict()
+    spark = models["fct_orders"].sparkSession
+    columns = ["test_name", "test_type", "model", "column_name", "failures"]
+    frames = [spark.createDataFrame(_figure_tests(known), "test_name string, test_type string, model string, "
+                                                          "column_name string, failures bigint")]
+    unique = [_repeated_lines(models)]
+    unique += [check_unique(models[m], c, m).agg(F.count(F.lit(1)).alias("failures"))
+               .select(F.lit(m).alias("model"), "failures", F.lit(c).alias("column_name"))
+               for m, c in UNIQUE_CHECKS if c != "order_item_id"]
+    frames.append(_union(unique).select(F.concat_ws("_", F.lit("unique"), "model", "column_name").alias("test_name"),
+                                        F.lit("unique").alias("test_type"), *columns[2:]))
     for r, c, p, k in RELATIONSHIP_CHECKS:
-        v = check_relationship(fct, c, models[p], k, r)
-        frames.append(v.agg(F.count(F.lit(1)).alias("failures")).select(
+        orphans = check_relationship(models["fct_orders"], c, models[p], k, r)
+        frames.append(orphans.agg(F.count(F.lit(1)).alias("failures")).select(
             F.lit(f"relationships_fct_orders_{c}").alias("test_name"),
             F.lit("relationships").alias("test_type"), F.lit("fct_orders").alias("model"),
             F.lit(c).alias("column_name"), "failures"))
-    report = _union(frames).withColumn("failures", F.col("failures").cast("bigint"))
-    return report.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
+    return _union(frames).withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
 
 
 def profile_tables(models: dict[str, DataFrame]) -> DataFrame:

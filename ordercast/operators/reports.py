@@ -11,6 +11,20 @@ from ordercast.functions.expressions import (
     WHOLE, exact_int_mean, exact_pct, money_sum, month_start, round_half_up)
 
 
+def ordered_between(fct: DataFrame, first: str | date | None, last: str | date | None) -> DataFrame:
+    """Fact rows ordered from ``first`` to ``last``; None leaves a side open.
+
+    A written fact is split by ``order_month``: only the months in question are read.
+    """
+    for bound, keeps in ((first, F.Column.__ge__), (last, F.Column.__le__)):
+        if bound is not None:
+            day = F.lit(bound).cast("date")
+            fct = fct.where(keeps(F.col("order_date"), day))
+            if "order_month" in fct.columns:
+                fct = fct.where(keeps(F.col("order_month"), month_start(day)))
+    return fct
+
+
 def slice_orders(fct: DataFrame, dim_prod: DataFrame | None = None,
                  date_from: str | date | None = None, date_to: str | date | None = None,
                  regions: list[str] | None = None, segments: list[str] | None = None,
@@ -21,11 +35,7 @@ def slice_orders(fct: DataFrame, dim_prod: DataFrame | None = None,
     semi join on the products carrying one of the names, so no fact column
     is added and repeats are kept.  NULL never matches a given filter.
     """
-    df = fct
-    if date_from is not None:
-        df = df.where(F.col("order_date") >= F.lit(date_from).cast("date"))
-    if date_to is not None:
-        df = df.where(F.col("order_date") <= F.lit(date_to).cast("date"))
+    df = ordered_between(fct, date_from, date_to).drop("order_month")
     for column, values in (("region", regions), ("customer_segment", segments),
                            ("shipping_mode", modes)):
         if values is not None:
@@ -54,7 +64,7 @@ def revenue_by_category(fct: DataFrame, dim_prod: DataFrame, k: int = 10) -> Dat
 
 def late_rate_by_mode(fct: DataFrame, year: int | None = None) -> DataFrame:
     """Late-delivery percentage per shipping mode, optionally for one order year."""
-    df = fct if year is None else fct.where(F.year("order_date") == year)
+    df = fct if year is None else ordered_between(fct, f"{year}-01-01", f"{year}-12-31")
     g = df.groupBy("shipping_mode").agg(exact_pct("is_late_flag").alias("_late"))
     return g.select("shipping_mode", round_half_up(F.col("_late"), 1).alias("pct_late")).orderBy(
         F.col("pct_late").desc_nulls_last(), F.col("shipping_mode").asc_nulls_last())
@@ -181,7 +191,7 @@ def shipping_mode_share(fct: DataFrame) -> DataFrame:
 def top_categories_by_profit(fct: DataFrame, dim_prod: DataFrame, year: int = 2021,
                              k: int = 5) -> DataFrame:
     """The k most profitable category names in one order year."""
-    per_product = (fct.where(F.year("order_date") == year).groupBy("product_id")
+    per_product = (ordered_between(fct, f"{year}-01-01", f"{year}-12-31").groupBy("product_id")
                    .agg(money_sum("profit").alias("_profit"), money_sum("net_sales").alias("_rev")))
     g = (per_product.join(dim_prod.select("product_id", "category_name"), "product_id")
          .groupBy("category_name").agg(F.sum("_profit").alias("_profit"),

@@ -6,22 +6,18 @@ Each job takes a session and the folder holding ``weekly_category_export``,
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordercast import __version__
 from ordercast.operators import backtest as bt
 from ordercast.operators import forecasting as fc
 from ordercast.operators import inventory as inv
 from ordercast.operators import series as ser
 from ordercast.operators.models import fit_sarima_seasonal_ma
 from ordercast.plans.models import Warehouse
-from ordercast.session import table_home, work_folder
-from ordercast.sources.published import published, replace_table
+from ordercast.session import work_folder
 from ordercast.sources.stock import read_stock_counts
 from ordercast.sources.tables import export_csv, table_path
 from ordercast.sources.weekly_export import load_weekly_demand as load_export
@@ -152,29 +148,13 @@ def _kept(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _backtest_name(spark: SparkSession, root: str, models: tuple[str, ...]) -> str:
-    """Names a stored backtest by all that its result depends on: rows, settings and version."""
-    demand = weekly_demand(spark, root)
-    rows = demand.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*demand.columns).cast("decimal(38,0)"))).first()
-    made_of = repr((*rows, models, sorted(BACKTEST.items()), __version__))
-    return "backtest-" + hashlib.sha256(made_of.encode()).hexdigest()[:16]
-
-
 def _run_backtest(spark: SparkSession, root: str, models: tuple[str, ...]) -> DataFrame:
-    """Backtest the models and store the result for the steps that follow."""
-    cv = bt.cross_validate(filled_series(spark, root), models, **BACKTEST)
-    return replace_table(cv, table_home(spark, "forecasts", root), _backtest_name(spark, root, models))
-
-
-def _baseline_backtest(spark: SparkSession, root: str) -> DataFrame:
-    """The stored backtest of the baselines; run first if these rows and settings have none."""
-    name = _backtest_name(spark, root, fc.BASELINE_MODELS)
-    folder = published(spark, table_home(spark, "forecasts", root), name)
-    return spark.read.parquet(folder) if folder else _run_backtest(spark, root, fc.BASELINE_MODELS)
+    """Backtest the models once and keep the result for the steps that follow."""
+    return _kept(spark, bt.cross_validate(filled_series(spark, root), models, **BACKTEST), "backtest")
 
 
 def cross_validate_baselines(spark, root):
-    """Fold metrics of the two baselines, stored for the later steps."""
+    """Fold metrics of the two baselines, stored as a table."""
     return _run_backtest(spark, root, fc.BASELINE_MODELS)
 
 
@@ -197,7 +177,7 @@ def feed_category_backtest(spark, root):
 
 def _baseline_summary(spark, root) -> DataFrame:
     """Per series and model summary of the baseline backtest."""
-    return bt.summarize_cv(_baseline_backtest(spark, root))
+    return bt.summarize_cv(cross_validate_baselines(spark, root))
 
 
 def summarize_cv(spark, root):

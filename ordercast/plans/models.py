@@ -10,12 +10,14 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
+from ordercast.functions.expressions import month_start
+from ordercast.operators import quality
 from ordercast.operators import warehouse as wh
+from ordercast.session import work_folder
 from ordercast.sources.feed import read_feed
-from ordercast.sources.published import new_folder, publish, published
-from ordercast.sources.tables import write_table
+from ordercast.sources.tables import new_table, put_in_place
 
 STAGING_VIEWS = ["stg_orders", "stg_products", "stg_customers"]
 MART_TABLES = ["dim_date", "dim_product", "dim_customer", "fct_orders", "agg_weekly_orders",
@@ -29,12 +31,15 @@ class Warehouse:
     """Lazy DataFrames of every model over one feed."""
 
     def __init__(self, spark: SparkSession, raw: DataFrame, calendar_start: str | None = None,
-                 calendar_days: int = 1500, min_line_items: int = 50):
+                 calendar_days: int = 1500, min_line_items: int = 50, buckets: int = 8):
         self.spark = spark
         self.raw = raw
         self.calendar_start = calendar_start
         self.calendar_days = calendar_days
         self.min_line_items = min_line_items
+        self.buckets = buckets
+        #: What the data tests count, gathered while the marts were written.
+        self.figures: dict[str, dict] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, root: str, **kw) -> "Warehouse":
@@ -90,36 +95,48 @@ class Warehouse:
         for name in STAGING_VIEWS:
             getattr(self, name).createOrReplaceTempView(name)
 
-    def materialise(self, location: str) -> dict[str, str]:
-        """Replace every mart under ``location`` and read them back from Parquet.
+    def materialise(self, database: str) -> None:
+        """Write every mart, then put all of them in place as tables of ``database``.
 
-        Readers of the location are switched to the new marts together, once all are written.
-
-        The fact is written first and the later marts read it back, so the
-        feed is staged once (the product and customer dimensions still read
-        their few columns of the feed).  Returns the table paths.
+        The fact is split by ``order_month``, so reports over a period read its months only, and
+        its rows are dealt into buckets by customer.  It is written first and the later marts
+        read it, so the feed is staged once (the product and customer dimensions still read
+        their few columns of the feed).  What the data tests count in the feed, the staging views
+        and the marts is observed on the way and kept in ``figures``.
         """
-        paths, folder = {}, new_folder(location, "marts")
+        folder, watched = work_folder(self.spark, "marts"), {}
+
+        def watch(name: str, rows: DataFrame) -> DataFrame:
+            watched[name] = Observation()
+            return rows.observe(watched[name], *quality.column_figures(name))
+
+        feed = watch("order_item_feed", self.raw)
+        build = {
+            "fct_orders": lambda: wh.fct_orders(watch("stg_orders", wh.stg_orders(feed))),
+            "dim_product": lambda: wh.dim_product(watch("stg_products", self.stg_products)),
+            "dim_customer": lambda: wh.dim_customer(watch("stg_customers", self.stg_customers), self.fct_orders),
+        }
+        for name in BUILD_ORDER:
+            rows = watch(name, build[name]() if name in build else getattr(self, name))
+            layout = {}
+            if name == "fct_orders":
+                rows = (rows.withColumn("order_month", month_start("order_date"))
+                        .repartition(self.buckets, "customer_id"))
+                layout = {"partition_by": ["order_month"], "buckets": (self.buckets, "customer_id")}
+            self.__dict__[name] = new_table(rows, f"{database}.{name}__next", f"{folder}/{name}", **layout)
+        self.figures = {name: seen.get for name, seen in watched.items()}
         for name in BUILD_ORDER:
-            path = f"{folder}/{name}"
-            write_table(getattr(self, name), path)
-            self.__dict__[name] = self.spark.read.parquet(path)
-            paths[name] = path
-        publish(self.spark, location, "marts", folder)
-        return paths
+            self.__dict__[name] = put_in_place(self.spark, f"{database}.{name}", f"{database}.{name}__next")
 
     @classmethod
-    def from_marts(cls, spark: SparkSession, raw: DataFrame, location: str) -> "Warehouse":
-        """A warehouse whose marts are those that :meth:`materialise` last wrote to a location.
+    def from_marts(cls, spark: SparkSession, raw: DataFrame, database: str) -> "Warehouse":
+        """A warehouse whose marts are those that :meth:`materialise` last wrote to a database.
 
         Reports then scan the written marts instead of staging the feed again.
         """
-        folder = published(spark, location, "marts")
-        if folder is None:
-            raise FileNotFoundError(f"no marts were written to {location}")
         built = cls(spark, raw)
         for name in MART_TABLES:
-            built.__dict__[name] = spark.read.parquet(f"{folder}/{name}")
+            built.__dict__[name] = spark.table(f"{database}.{name}")
         return built
 
     def register_marts(self) -> None:

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from ordercast.operators import quality as q
 from ordercast.operators.incremental import incremental_fact
 from ordercast.plans.models import MART_TABLES, STAGING_VIEWS, Warehouse
-from ordercast.session import table_home, work_folder
+from ordercast.session import database, work_folder
 from ordercast.sources.feed import read_feed
-from ordercast.sources.published import replace_table
+from ordercast.sources.tables import replace_table
 
 log = logging.getLogger(__name__)
 
@@ -62,8 +62,8 @@ def future_orders(spark, root, as_of: str | None = None):
 def data_test_run(spark, root):
     """All 39 declared tests over freshly written marts."""
     wh = Warehouse.from_folder(spark, root)
-    wh.materialise(work_folder(spark, "warehouse"))
-    return q.quality_report(wh.models())
+    wh.materialise(database(spark, "tested", root))
+    return q.quality_report(wh.models(), figures=wh.figures)
 
 
 def table_profiles(spark, root):
@@ -79,19 +79,20 @@ def _row_counts(models: dict[str, DataFrame], kinds: dict[str, str]) -> DataFram
     return reduce(DataFrame.unionByName, frames)
 
 
-def build_star_schema(spark, root, location: str | None = None):
+def build_star_schema(spark, root, marts: str | None = None):
     """Stage the feed, write every mart in full, run the data tests; one row per model.
 
-    The new marts replace those that an earlier run left at ``location`` (default: a fixed
-    folder for these data).  Each failed test is logged by name; the whole report is
+    The new marts replace those of an earlier run in the database ``marts`` (default: one
+    for these data).  Each failed test is logged by name; the whole report is
     kept beside the marts as ``data_test_results``.
     """
     wh = Warehouse.from_folder(spark, root)
-    location = location or table_home(spark, "warehouse", root)
+    marts = marts or database(spark, "marts", root)
     wh.register_views()
-    wh.materialise(location)
+    wh.materialise(marts)
     wh.register_marts()
-    report = replace_table(q.quality_report(wh.models()), location, "data_test_results")
+    report = replace_table(q.quality_report(wh.models(), figures=wh.figures),
+                           f"{marts}.data_test_results", work_folder(spark, "data_test_results"))
     for test in report.where("status = 'fail'").orderBy("test_name").collect():
         log.warning("data test %s failed: %s", test["test_name"], test["failures"])
     kinds = {n: "view" for n in STAGING_VIEWS} | {n: "table" for n in MART_TABLES}
@@ -112,8 +113,14 @@ def table_inventory(spark, root):
 
 
 def run_sql(spark: SparkSession, sql: str, limit: int | None = 5000) -> DataFrame:
-    """Run a user's SQL over the registered views and marts; lower-cased names, capped rows."""
-    df = spark.sql(sql)
+    """Run a user's query over the registered views and marts; lower-cased names, capped rows.
+
+    Only queries are accepted: text that Spark cannot read as a subquery, such as a statement
+    that changes data, settings or tables, raises a parse error before anything runs.
+    """
+    query = sql.strip().removesuffix(";")
+    spark.sql(f"SELECT * FROM (\n{query}\n)")
+    df = spark.sql(query)
     df = df.toDF(*[c.lower() for c in df.columns])
     return df.limit(limit) if limit is not None else df
 

@@ -1,7 +1,7 @@
 """Jobs over a data folder that build and report on the warehouse.
 
 Each job takes a session and the folder holding ``order_item_feed.parquet``
-and returns a DataFrame; nothing is collected.  Reports also take ``marts``, a location that
+and returns a DataFrame; nothing is collected.  Reports also take ``marts``, a database that
 ``build_star_schema`` wrote to: they then scan those marts instead of staging the feed.
 """
 
@@ -15,10 +15,9 @@ from pyspark.sql.types import NumericType
 
 from ordercast.operators import analyses, reports
 from ordercast.plans.models import Warehouse
-from ordercast.session import table_home, work_folder
+from ordercast.session import database, work_folder
 from ordercast.sources.feed import ingest_raw_feed, read_feed
-from ordercast.sources.published import replace_table
-from ordercast.sources.tables import export_csv, table_path
+from ordercast.sources.tables import export_csv, replace_table, table_path
 
 
 def warehouse(spark: SparkSession, root: str, marts: str | None = None) -> Warehouse:
@@ -28,6 +27,12 @@ def warehouse(spark: SparkSession, root: str, marts: str | None = None) -> Wareh
     return Warehouse.from_folder(spark, root)
 
 
+def _written(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One model, written in full as a table and read back."""
+    return replace_table(getattr(warehouse(spark, root), name), f"{database(spark, 'single', root)}.{name}",
+                         work_folder(spark, name))
+
+
 def ingest_raw_feed_job(spark: SparkSession, root: str) -> DataFrame:
     """Land the feed of a data folder under its fixed schema in a fresh landing table."""
     landing = work_folder(spark, "landing") + "/order_item_feed"
@@ -66,12 +71,12 @@ def dim_customer(spark, root):
 
 def fct_orders(spark, root):
     """The fact, replaced in full in the working folder and read back."""
-    return replace_table(warehouse(spark, root).fct_orders, table_home(spark, "marts", root), "fct_orders")
+    return _written(spark, root, "fct_orders")
 
 
 def agg_weekly_orders(spark, root):
     """The weekly aggregate, written in full and read back."""
-    return replace_table(warehouse(spark, root).agg_weekly_orders, table_home(spark, "marts", root), "agg_weekly_orders")
+    return _written(spark, root, "agg_weekly_orders")
 
 
 def agg_weekly_by_name(spark, root):
@@ -83,7 +88,7 @@ def agg_weekly_by_name(spark, root):
 
 def agg_shipping_scorecard(spark, root):
     """The scorecard, written in full and read back."""
-    return replace_table(warehouse(spark, root).agg_shipping_scorecard, table_home(spark, "marts", root), "agg_shipping_scorecard")
+    return _written(spark, root, "agg_shipping_scorecard")
 
 
 # Business analyses ---------------------------------------------------------
@@ -213,24 +218,24 @@ def late_delivery_churn(spark, root, marts=None):
     return analyses.late_delivery_churn(warehouse(spark, root, marts).fct_orders)
 
 
-def dashboard_refresh(spark, root, location: str | None = None):
+def dashboard_refresh(spark, root, marts: str | None = None):
     """Write the marts once, compute every dashboard table from them and export each as CSV.
 
-    Marts and tables replace those of the last refresh at ``location`` (default: a fixed folder
+    Marts and tables replace those of the last refresh in the database ``marts`` (default: one
     for these data).  Returns every figure as (tile, item, measure, value).
     """
-    location = location or table_home(spark, "dashboard", root)
-    warehouse(spark, root).materialise(location)
+    marts = marts or database(spark, "dashboard", root)
+    warehouse(spark, root).materialise(marts)
     tiles = {"kpi": (operations_kpis, None), "kpi_year": (kpis_year_over_year, "year"),
              "on_time_week": (on_time_vs_target, "order_week"),
              "late_region": (late_rate_by_region, "region"),
              "mode": (shipping_mode_performance, "shipping_mode")}
     exports, figures = work_folder(spark, "dashboard"), []
     for tile, (report, item) in tiles.items():
-        table = replace_table(report(spark, root, marts=location), location, tile)
+        table = replace_table(report(spark, root, marts=marts), f"{marts}.tile_{tile}", f"{exports}/tables/{tile}")
         export_csv(table, f"{exports}/{tile}")
         figures.append(_figures(table, tile, item))
-    export_csv(worst_lanes(spark, root, marts=location), f"{exports}/worst_lanes")
+    export_csv(worst_lanes(spark, root, marts=marts), f"{exports}/worst_lanes")
     return reduce(DataFrame.unionByName, figures)
 
 

@@ -75,10 +75,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def table_home(spark: SparkSession, name: str, data: str) -> str:
-    """The folder under the checkpoint root where all runs over one data folder keep ``name``."""
-    mark = hashlib.sha256(data.rstrip("/").encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/ordercast-tables/{name}-{mark}"
+def database(spark: SparkSession, area: str, data: str) -> str:
+    """The catalog database where all runs over one data folder keep the tables of an area."""
+    name = f"ordercast_{area}_{hashlib.sha256(data.rstrip('/').encode()).hexdigest()[:12]}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{checkpoint_root(spark)}/ordercast-tables/{name}'")
+    return name
 
 
 def work_folder(spark: SparkSession, name: str) -> str:

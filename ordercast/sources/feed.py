@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordercast.schemas import LANDED_FEED_COLUMNS, RAW_FEED_COLUMNS
-from ordercast.sources.tables import read_table, write_table
+from ordercast.sources.tables import read_table
 
 FEED_TABLE = "order_item_feed"
 
@@ -83,5 +83,5 @@ def ingest_raw_feed(spark: SparkSession, source: str | DataFrame, landing_path:
         df = read_raw_csv(spark, source, ingested_at)
     else:
         df = _typed(spark.read.parquet(source), LANDED_FEED_COLUMNS)
-    write_table(df, landing_path)
+    df.write.parquet(landing_path)
     return spark.read.parquet(landing_path)

@@ -10,7 +10,7 @@ from ordercast.operators.incremental import append_versions, current_fact, incre
 from ordercast.plans import forecast_jobs as fj
 from ordercast.plans import warehouse_jobs as wj
 from ordercast.plans.models import Warehouse
-from ordercast.session import work_folder
+from ordercast.session import database, work_folder
 from ordercast.sources.feed import read_feed
 
 
@@ -76,9 +76,9 @@ def test_older_version_never_replaces_newer(spark, sf001):
 
 def test_reports_read_back_from_written_marts(spark, sf001):
     built = Warehouse.from_folder(spark, sf001)
-    location = work_folder(spark, "t-marts")
-    built.materialise(location)
-    again = Warehouse.from_marts(spark, built.raw, location)
+    marts = database(spark, "read_back", sf001)
+    built.materialise(marts)
+    again = Warehouse.from_marts(spark, built.raw, marts)
     a = analyses.shipping_mode_performance(again.fct_orders).collect()
     b = wj.shipping_mode_performance(spark, sf001).collect()
     assert a == b
