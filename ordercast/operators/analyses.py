@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ordercast.functions.expressions import (
     WHOLE, exact_int_mean, exact_mean, exact_pct, money_sum, quarter_start, round_half_up)
+from ordercast.operators.distinct import with_id_counts
 
 
 def on_time_trend(fct: DataFrame, window: int = 4) -> DataFrame:
@@ -111,13 +112,12 @@ def shipping_mode_performance(fct: DataFrame, churn: float = 0.05) -> DataFrame:
 def segment_profitability(fct: DataFrame) -> DataFrame:
     """Per customer segment: customers, orders, revenue, profit, margins and profit share."""
     g = fct.groupBy("customer_segment").agg(
-        F.count_distinct("customer_id").alias("customers"),
-        F.count_distinct("order_id").alias("orders"),
         money_sum("net_sales").alias("_rev"),
         money_sum("profit").alias("_profit"),
         round_half_up(exact_mean("net_sales"), 2).alias("aov"),
         round_half_up(exact_pct("is_late_flag"), 1).alias("pct_late"),
         round_half_up(exact_mean("profit_ratio") * 100, 1).alias("profit_margin_pct"))
+    g = with_id_counts(g, fct, ["customer_segment"], {"customer_id": "customers", "order_id": "orders"})
     total = F.sum("_profit").over(Window.partitionBy(F.lit(0)))
     running = F.sum("_profit").over(
         Window.orderBy(F.col("_profit").desc_nulls_last(), F.col("customer_segment").asc_nulls_last())
@@ -148,12 +148,11 @@ def regional_performance(fct: DataFrame, top: int = 5, priority: float = 50,
     Ranks and the flag use unrounded revenue and late rate; rounding is last.
     """
     g = fct.groupBy("region", "market").agg(
-        F.count_distinct("order_id").alias("orders"),
         money_sum("net_sales").alias("_rev"),
         money_sum("profit").alias("_profit"),
-        F.count_distinct("customer_id").alias("customers"),
         exact_pct("is_late_flag").alias("_late"),
         round_half_up(exact_int_mean("shipping_delay_days"), 2).alias("avg_delay_days"))
+    g = with_id_counts(g, fct, ["region", "market"], {"customer_id": "customers", "order_id": "orders"})
     rank_rev = F.rank().over(Window.orderBy(F.col("_rev").desc_nulls_last()))
     rank_late = F.rank().over(Window.orderBy(F.col("_late").desc_nulls_last()))
     ranked = g.select("*", rank_rev.alias("rank_by_revenue"), rank_late.alias("rank_by_late_rate"))

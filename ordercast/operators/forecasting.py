@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordercast.functions.stats import interval_z
+from ordercast.operators.series import latest_as_of
 
 FORECAST_COLUMNS = ["step", "week", "yhat", "yhat_lower", "yhat_upper"]
 BASELINE_MODELS = ("naive", "seasonal_naive")
@@ -120,8 +121,20 @@ def forecast_naive(series: DataFrame, horizon: int = 4, key: str = "category_id"
 def forecast_seasonal_naive(series: DataFrame, horizon: int = 4, season: int = 52,
                             key: str = "category_id", time: str = "order_week",
                             value: str = "units_sold") -> DataFrame:
-    """The value one season before each target week, else the series mean; band as naive."""
-    return forecast_baseline(series, "seasonal_naive", horizon, key, time, value, season)
+    """The latest value at least one season before each target week, else the series mean.
+
+    The series may miss weeks; the band is that of the naive forecast.
+    """
+    known = series.where(F.col(value).isNotNull())
+    fits = known.groupBy(key).agg(F.max(time).alias("_last"), F.avg(value).alias("_mean"),
+                                  F.stddev_samp(value).alias("_sd"))
+    steps = fits.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    steps = (steps.withColumn("week", _future_week(F.col("_last"), F.col("step")))
+             .withColumn("_season_before", _future_week(F.col("week"), F.lit(-season))))
+    found = latest_as_of(steps, known, "_season_before", time, value, key)
+    found = found.withColumn("yhat", F.coalesce(F.col(value), F.col("_mean")).cast("double"))
+    lower, upper = bounds(F.col("yhat"), F.col("_sd"), interval_z(0.8))
+    return found.select(key, "step", "week", "yhat", lower.alias("yhat_lower"), upper.alias("yhat_upper"))
 
 
 def forecast(series: DataFrame, model: str | Callable, horizon: int = 4,

@@ -14,6 +14,33 @@ from pyspark.sql import functions as F
 from ordercast.functions.expressions import money_sum
 from ordercast.functions.stats import student_two_sided_p
 
+def latest_as_of(lookups: DataFrame, observations: DataFrame, at: str, time: str, value: str,
+                 key: str = "category_id", within_days: int | None = None) -> DataFrame:
+    """Add to each lookup the latest non-null observation of its key at or before its time ``at``.
+
+    Adds ``value`` and ``observed_at``, both NULL where there is none, or none from the last
+    ``within_days`` days.  Lookups and observations are merged into one ordered window per key,
+    which carries the last value forward, so series may have gaps and no pairs are formed.
+    """
+    known = observations.where(F.col(value).isNotNull() & F.col(time).isNotNull()).select(
+        F.col(key).alias("_key"), F.col(time).alias("_at"), F.lit(0).alias("_asks"),
+        F.struct(F.col(value).alias("value"), F.col(time).alias("at")).alias("_seen"),
+        F.lit(None).cast(lookups.schema).alias("_lookup"))
+    asked = lookups.select(
+        F.col(key).alias("_key"), F.col(at).alias("_at"), F.lit(1).alias("_asks"),
+        F.lit(None).cast(known.schema["_seen"].dataType).alias("_seen"),
+        F.struct(*lookups.columns).alias("_lookup"))
+    so_far = (Window.partitionBy("_key").orderBy("_at", "_asks")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    found = (known.unionByName(asked)
+             .withColumn("_seen", F.last("_seen", ignorenulls=True).over(so_far)).where("_asks = 1"))
+    fresh = F.col("_at").isNotNull()
+    if within_days is not None:
+        fresh &= F.col("_seen.at") >= F.col("_at") - F.make_dt_interval(days=F.lit(within_days))
+    return found.select("_lookup.*", F.when(fresh, F.col("_seen.value")).alias(value),
+                        F.when(fresh, F.col("_seen.at")).alias("observed_at"))
+
+
 VALUE_COLUMNS = ("units_sold", "orders", "net_sales")
 
 
