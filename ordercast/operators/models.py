@@ -9,7 +9,7 @@ Two models are provided, written from their published descriptions:
 * ``additive`` -- a piecewise-linear trend with up to 25 changepoints in the
   first 80% of the history plus 10 yearly Fourier pairs, fitted by penalised
   least squares (Taylor and Letham, "Forecasting at Scale", 2018).  The
-  interval is the residual spread, so results are deterministic.
+  interval comes from simulated futures under a fixed seed.
 * ``sarima`` -- seasonal ARIMA (1,1,1)(1,1,0,52) fitted by conditional sum of
   squares, with intervals from the psi weights (Box and Jenkins, 1970).  When
   the history is too short to estimate the seasonal AR term it is held at 0;
@@ -74,16 +74,16 @@ def _fourier(days: np.ndarray, order: int = 10) -> np.ndarray:
 def fit_additive(history: pd.DataFrame, horizon: int, interval_width: float = 0.8,
                  clip: bool = True, n_changepoints: int = 25, changepoint_range: float = 0.8,
                  changepoint_scale: float = 0.05, seasonality_scale: float = 10.0,
-                 fourier_order: int = 10) -> pd.DataFrame:
+                 fourier_order: int = 10, paths: int = 2000, seed: int = 1) -> pd.DataFrame:
     """Trend with changepoints plus yearly seasonality, fitted as a posterior mode.
 
     Values are scaled by their largest magnitude.  Priors follow the published
     model: Laplace(0, ``changepoint_scale``) on the rate changes (an L1 penalty,
     solved by iteratively reweighted least squares), Normal(0,
     ``seasonality_scale``) on the Fourier terms and Normal(0, 5) on the base
-    rate and offset.  The band adds to the residual noise the spread of future
-    rate changes, arriving as often as in the history with the mean fitted size,
-    so it widens with the horizon.
+    rate and offset.  The band holds the middle of ``paths`` simulated futures,
+    whose trend changes as often and as much as in the history, with the
+    coefficients' own spread and the residual noise on top; it widens with the horizon, and a seed makes it repeatable.
     """
     y = history["value"].to_numpy(dtype=float)
     n = len(y)
@@ -127,18 +127,23 @@ def fit_additive(history: pd.DataFrame, horizon: int, interval_width: float = 0.
         deltas = beta[2:2 + n_cp]
         resid = ys - x @ beta
         sigma2 = max(float(np.mean(resid ** 2)), 1e-8)
-    noise_var = float(np.sum(resid ** 2)) / max(n - 1, 1)
-    # Future rate changes: arrival rate per unit of scaled time, Laplace sizes.
+    gram = x.T @ x
+    spread = np.linalg.inv(gram + np.diag(weights))
+    noise_var = float(np.sum(resid ** 2)) / max(n - float(np.sum(spread * gram)), 1.0)
+    # Future rate changes come as often as in the history, with Laplace sizes of the fitted mean.
     rate = n_cp / max(d[cps[-1]] / span, 1e-9) if n_cp else 0.0
     size = float(np.mean(np.abs(deltas))) if n_cp else 0.0
     dt_step = step_days / span
-    h = np.arange(1, horizon + 1)
-    trend_var = np.array([rate * dt_step * 2 * size ** 2 * np.sum((dt_step * np.arange(1, j + 1)) ** 2)
-                          for j in h])
-    sd = np.sqrt(noise_var + trend_var) * scale
-    yhat = design(fut_days) @ beta * scale
-    half = _z(interval_width) * sd
-    return _frame(yhat, yhat - half, yhat + half, clip)
+    rng = np.random.default_rng(seed)
+    changes = rng.laplace(0.0, max(size, 1e-12), (paths, horizon)) * rng.poisson(rate * dt_step, (paths, horizon))
+    strays = np.cumsum(np.cumsum(changes, axis=1) * dt_step, axis=1)
+    ahead = design(fut_days)
+    unsure = ahead @ spread @ ahead.T + np.eye(horizon)
+    strays += rng.standard_normal((paths, horizon)) @ np.linalg.cholesky(noise_var * unsure + 1e-18 * np.eye(horizon)).T
+    yhat = ahead @ beta * scale
+    tail = (1.0 - interval_width) / 2.0
+    lower, upper = np.quantile(strays, [tail, 1.0 - tail], axis=0) * scale
+    return _frame(yhat, yhat + lower, yhat + upper, clip)
 
 
 # Seasonal ARIMA by conditional sum of squares ----------------------------------
@@ -294,7 +299,14 @@ def fit_sarima_seasonal_ma(history: pd.DataFrame, horizon: int, interval_width:
     return fit_sarima(history, horizon, interval_width, clip, seasonal_order=(0, 1, 1, 52))
 
 
-FITTERS: dict[str, Fitter] = {"additive": fit_additive, "sarima": fit_sarima}
+def fit_sarima_exact(history: pd.DataFrame, horizon: int, interval_width: float = 0.8,
+                     clip: bool = True) -> pd.DataFrame:
+    """Seasonal ARIMA by exact likelihood; weeks may be missing (slower than ``sarima``)."""
+    from ordercast.operators.arima import fit_exact_sarima
+    return fit_exact_sarima(history, horizon, interval_width, clip)
+
+
+FITTERS: dict[str, Fitter] = {"additive": fit_additive, "sarima": fit_sarima, "sarima_exact": fit_sarima_exact}
 
 
 # Grouped execution -------------------------------------------------------------
