@@ -117,6 +117,13 @@ def forecast_sarima(spark, root):
     return fc.forecast(filled_series(spark, root), "sarima", horizon=4)
 
 
+def forecast_missing_weeks(spark, root):
+    """Four-week seasonal ARIMA forecast that takes missing weeks as unknown, not as zero demand."""
+    seen = weekly_demand(spark, root).select("category_id", "order_week").distinct()
+    series = filled_series(spark, root).join(seen, ["category_id", "order_week"], "left_semi")
+    return fc.forecast(series, "sarima_exact", horizon=4)
+
+
 def trailing_mean(history: pd.DataFrame, horizon: int, interval_width: float = 0.8,
                   clip: bool = True, weeks: int = 4) -> pd.DataFrame:
     """A user-style forecaster: the mean of the last four weeks, with a band of their spread."""

@@ -1,4 +1,8 @@
-"""Jobs that run the declared data tests, profile tables and build the whole warehouse."""
+"""Jobs that run the declared data tests, profile tables and build the whole warehouse.
+
+Tests and profiles also take ``marts``, a database that ``build_star_schema`` wrote to: they
+then read the written marts instead of staging the feed for each.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +14,9 @@ from pyspark.sql import functions as F
 
 from ordercast.operators import quality as q
 from ordercast.operators.incremental import incremental_fact
+from ordercast.operators.profiles import add_orders, read_profile
 from ordercast.plans.models import MART_TABLES, STAGING_VIEWS, Warehouse
+from ordercast.plans.warehouse_jobs import warehouse
 from ordercast.session import database, work_folder
 from ordercast.sources.feed import read_feed
 from ordercast.sources.tables import replace_table
@@ -18,45 +24,45 @@ from ordercast.sources.tables import replace_table
 log = logging.getLogger(__name__)
 
 
-def _models(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+def _models(spark: SparkSession, root: str, marts: str | None) -> dict[str, DataFrame]:
     """Every model of the folder's warehouse, by name."""
-    return Warehouse.from_folder(spark, root).models()
+    return warehouse(spark, root, marts).models()
 
 
-def unique_key_violations(spark, root):
+def unique_key_violations(spark, root, marts=None):
     """Repeated non-null keys of the six declared unique columns."""
-    return q.unique_key_violations(_models(spark, root))
+    return q.unique_key_violations(_models(spark, root, marts))
 
 
-def not_null_violations(spark, root):
+def not_null_violations(spark, root, marts=None):
     """Null counts of the twenty declared not-null columns."""
-    return q.not_null_violations(_models(spark, root))
+    return q.not_null_violations(_models(spark, root, marts))
 
 
-def accepted_value_violations(spark, root):
+def accepted_value_violations(spark, root, marts=None):
     """Values outside the declared lists, with counts."""
-    return q.accepted_value_violations(_models(spark, root))
+    return q.accepted_value_violations(_models(spark, root, marts))
 
 
-def orphan_fact_keys(spark, root):
+def orphan_fact_keys(spark, root, marts=None):
     """Fact keys with no customer, product or calendar row."""
-    return q.orphan_fact_keys(_models(spark, root))
+    return q.orphan_fact_keys(_models(spark, root, marts))
 
 
-def revenue_reconciliation(spark, root):
+def revenue_reconciliation(spark, root, marts=None):
     """A row when fact and weekly aggregate totals differ by more than 1."""
-    wh = Warehouse.from_folder(spark, root)
+    wh = warehouse(spark, root, marts)
     return q.check_reconciliation(wh.fct_orders, wh.agg_weekly_orders, tolerance=1.0)
 
 
-def late_flag_drift(spark, root):
+def late_flag_drift(spark, root, marts=None):
     """A row when the two delivery flags agree on under 95% of lines."""
-    return q.check_flag_drift(Warehouse.from_folder(spark, root).fct_orders, min_agreement=95)
+    return q.check_flag_drift(warehouse(spark, root, marts).fct_orders, min_agreement=95)
 
 
-def future_orders(spark, root, as_of: str | None = None):
+def future_orders(spark, root, as_of: str | None = None, marts=None):
     """Up to ten fact rows dated after ``as_of`` (default: today)."""
-    return q.check_no_future_orders(Warehouse.from_folder(spark, root).fct_orders, as_of, 10)
+    return q.check_no_future_orders(warehouse(spark, root, marts).fct_orders, as_of, 10)
 
 
 def data_test_run(spark, root):
@@ -66,9 +72,21 @@ def data_test_run(spark, root):
     return q.quality_report(wh.models(), figures=wh.figures)
 
 
-def table_profiles(spark, root):
+def table_profiles(spark, root, marts=None):
     """Row counts, distinct keys, date ranges and totals of every model."""
-    return q.profile_tables(_models(spark, root))
+    return q.profile_tables(_models(spark, root, marts))
+
+
+def order_profile(spark, root, cutoff: str = "2021-07-01"):
+    """Counts, different ids, totals and quantiles of the fact, kept as sketches per order month.
+
+    Orders up to ``cutoff`` are profiled first; the later ones only add their own sketches.
+    """
+    fact, path = warehouse(spark, root).fct_orders, work_folder(spark, "profile") + "/months"
+    early = F.col("order_date") <= F.lit(cutoff).cast("date")
+    add_orders(spark, path, fact.where(early))
+    add_orders(spark, path, fact.where(~early))
+    return read_profile(spark.read.parquet(path))
 
 
 def _row_counts(models: dict[str, DataFrame], kinds: dict[str, str]) -> DataFrame:
@@ -99,9 +117,9 @@ def build_star_schema(spark, root, marts: str | None = None):
     return _row_counts({n: getattr(wh, n) for n in STAGING_VIEWS + MART_TABLES}, kinds)
 
 
-def table_inventory(spark, root):
+def table_inventory(spark, root, marts=None):
     """The built staging views and mart tables with type and row count (views: NULL)."""
-    wh = Warehouse.from_folder(spark, root)
+    wh = warehouse(spark, root, marts)
     frames = [spark.range(1).select(F.lit("STAGING").alias("table_schema"),
                                     F.lit(n).alias("table_name"), F.lit("VIEW").alias("table_type"),
                                     F.lit(None).cast("bigint").alias("row_count"))

@@ -19,7 +19,7 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "encoding": "ISO-8859-1",
-    "multiLine": "true",
+    "nullValue": "\0",  # an empty field without quotes; a quoted one is an empty text
     "mode": "PERMISSIVE",
     "enforceSchema": "true",
 }
@@ -41,16 +41,23 @@ def read_feed(spark: SparkSession, root: str) -> DataFrame:
     return _typed(read_table(spark, root, FEED_TABLE), LANDED_FEED_COLUMNS)
 
 
+def breaks_in_quotes(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted field of the files may hold a line break: some line has an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def read_raw_csv(spark: SparkSession, path: str, ingested_at: str | None = None) -> DataFrame:
     """Read extract files, binding the 53 columns by position.
 
     Every field is read as text and then cast, so a numeric field that does
     not parse becomes NULL instead of failing the load; text keeps accents,
     commas, quotes, case and blanks as delivered.  ``ingested_at`` is the given
-    landing time, else each file's modification time.
+    landing time, else each file's modification time.  Files are split over tasks
+    unless a quoted field holds a line break; then each file is one task.
     """
     text_schema = T.StructType([T.StructField(n, T.StringType(), True) for n, _ in RAW_FEED_COLUMNS])
-    raw = (spark.read.options(**CSV_OPTIONS).option("ignoreLeadingWhiteSpace", "false")
+    raw = (spark.read.options(**CSV_OPTIONS).option("multiLine", breaks_in_quotes(spark, path)).option("ignoreLeadingWhiteSpace", "false")
            .option("ignoreTrailingWhiteSpace", "false").schema(text_schema).csv(path))
     if ingested_at is None:
         landed = F.col("_metadata.file_modification_time").cast("timestamp_ntz")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 import pytest
+from pyspark.errors import ParseException
 from pyspark.sql import functions as F
 
 from ordercast.operators import backtest, inventory, reports
@@ -13,7 +14,9 @@ from ordercast.plans import forecast_jobs as fj
 from ordercast.plans import quality_jobs as qj
 from ordercast.plans import warehouse_jobs as wj
 from ordercast.plans.models import Warehouse
+from ordercast.schemas import RAW_FEED_COLUMNS
 from ordercast.session import database, work_folder
+from ordercast.sources.feed import breaks_in_quotes, read_feed, read_raw_csv, write_raw_csv
 from ordercast.sources.tables import replace_table
 
 
@@ -121,3 +124,40 @@ def test_failed_holdout_fit_gives_its_reason(spark, sf0001):
     rows = backtest.holdout_forecasts(split, broken).collect()
     assert rows and all(r["yhat"] is None or r["yhat"] != r["yhat"] for r in rows)
     assert all("no_such_column" in r["error"] for r in rows)
+
+
+def test_data_tests_can_read_written_marts(spark, sf0001, built):
+    marts = database(spark, "built", sf0001)
+    for job in (qj.orphan_fact_keys, qj.late_flag_drift, qj.revenue_reconciliation, qj.table_inventory):
+        found = job(spark, sf0001, marts=marts)
+        assert sorted(map(str, found.collect())) == sorted(map(str, job(spark, sf0001).collect()))
+        assert "order_item_feed" not in plan(found)
+
+
+def test_only_queries_are_run(spark):
+    spark.range(3).createOrReplaceTempView("numbers")
+    assert [r["id"] for r in qj.run_sql(spark, "SELECT ID FROM numbers ORDER BY id DESC -- all").collect()] == [2, 1, 0]
+    assert qj.run_sql(spark, "WITH x AS (SELECT 1 AS a) SELECT * FROM x;").count() == 1
+    for text in ("DROP VIEW numbers", "INSERT INTO numbers VALUES (1)", "SET x = 1", "SELECT 1; DROP VIEW numbers",
+                 "CREATE TABLE t AS SELECT 1", "SELECT 1) UNION ALL (SELECT 2"):
+        with pytest.raises(ParseException):
+            qj.run_sql(spark, text)
+    assert spark.table("numbers").count() == 3
+
+
+def test_extract_files_are_split_unless_fields_hold_line_breaks(spark, sf0001):
+    names = [n for n, _ in RAW_FEED_COLUMNS]
+    flat = read_feed(spark, sf0001).limit(500).withColumn("product_description", F.lit('made up, "quoted"'))
+    for text, breaks in (('made up, "quoted"', False), ("made up,\nsecond line", True)):
+        path = work_folder(spark, "t-csv")
+        rows = flat.withColumn("product_description", F.lit(text))
+        write_raw_csv(rows.coalesce(1), path)
+        assert breaks_in_quotes(spark, path) == breaks
+        old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "40k")
+        try:
+            found = read_raw_csv(spark, path, "2021-01-01")
+            assert (found.rdd.getNumPartitions() == 1) == breaks
+            assert found.select(names).exceptAll(rows.select(names)).count() == 0 and found.count() == 500
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", old)
