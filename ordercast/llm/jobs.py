@@ -30,13 +30,18 @@ TOXICITY_EXAMPLES = 1000
 SEQUENCE_TOKENS = 1024
 #: Ends each document in a packed sequence.
 END_ID = 2
+#: Marks that the vocabulary has an id for.
+SPECIAL_IDS = {"<|endoftext|>": 50256}
 #: From this score on, a text counts as good or as toxic.
 ACCEPT = 0.7
 
 
 def held_out(folds: int, fold: int):
-    """Whether a document is kept from learning: a fixed share by its id's checksum."""
-    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+    """Whether a document is kept from learning: a fixed share by its id's checksum.
+
+    One without an id is not, though no label can name it either.
+    """
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
@@ -74,13 +79,14 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
-    return pack_tokens(read_table(spark, folder, "documents")).drop("ids")
+    return pack_tokens(read_table(spark, folder, "documents"), with_ids=False)
 
 
-def pack_tokens(docs: DataFrame) -> DataFrame:
-    """The documents' pieces with their token ids and their places in the sequences."""
+def pack_tokens(docs: DataFrame, with_ids: bool = True) -> DataFrame:
+    """The documents' pieces, with their token ids if asked for, and their places in the sequences."""
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    pieces = cut_documents(docs, ranks, END_ID, SEQUENCE_TOKENS, with_ids=True)
+    pieces = cut_documents(docs, ranks, END_ID, SEQUENCE_TOKENS, with_ids=with_ids,
+                           special=SPECIAL_IDS)
     return pack(pieces, SEQUENCE_TOKENS, expected=most_pieces(docs, SEQUENCE_TOKENS))
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from dataclasses import dataclass
 from functools import partial
@@ -13,7 +12,6 @@ from pyspark.sql import DataFrame
 from ordercast.llm.common import add_columns, random_slice
 from ordercast.llm.compression import Compressors, frequent_words
 
-_LETTER = re.compile(r"[^\W\d_]")
 _LETTERS_ONLY = bytes(i if i > 127 or chr(i).isalpha() else 32 for i in range(256))
 
 
@@ -64,7 +62,7 @@ def _identifier(model: LanguageModel):
     compressors = Compressors(model.dictionaries, model.slice_bytes)
 
     def one(text: str | None):
-        if not text or not model.languages or not _LETTER.search(text):
+        if not text or not model.languages or not any(map(str.isalpha, text)):
             return "und", 0.0, False
         sizes = np.array(compressors.sizes(encode(text)), dtype=float)
         best = int(sizes.argmin())

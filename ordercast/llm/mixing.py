@@ -57,8 +57,8 @@ def mix_layout(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: flo
                key: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
     """What the mix takes of each document, one row per document, block and pass.
 
-    Columns: the key, source, size and ``begin`` (place of the document's first word in
-    its source's stream), source_size, target; and of the piece taken: pass, shard,
+    Columns: the key, ``row`` (tells repeated rows apart), source, size and ``begin`` (place of
+    the document's first word in its source's stream), source_size, target; and of the piece taken: pass, shard,
     place (order within the shard), start (words of the document before it) and length.
     A document of which nothing is taken has one row with a null pass and length 0.
 
@@ -68,8 +68,11 @@ def mix_layout(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: flo
     so a repeated run agrees.
     """
     sized = cut_lineage(docs.select(F.col(key).alias("doc"), F.col(source).alias("source"),
-                                    word_count(text).alias("size"))
-                        .withColumn("lane", F.pmod(F.xxhash64("doc"), F.lit(lanes)).cast("int"))
+                                    word_count(text).alias("size"),
+                                    F.when(F.col(key).isNull(), F.xxhash64(text))
+                                    .otherwise(F.xxhash64(key)).alias("spread"))
+                        .withColumn("row", F.monotonically_increasing_id())
+                        .withColumn("lane", F.pmod("spread", F.lit(lanes)).cast("int"))
                         .withColumn("name", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))))
     per_lane = cut_lineage(sized.groupBy("name", "source", "lane").agg(F.sum("size").alias("words")))
     sources = per_lane.groupBy("name", "source").agg(F.sum("words").alias("source_size"))
@@ -96,7 +99,7 @@ def mix_layout(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: flo
     mixed = (pieces.join(slots, ["name", "block"], "left")
              .withColumn("length", F.coalesce(length, F.lit(0))))
     return mixed.select(
-        F.col("doc").alias(key), "source", "size", "begin", "source_size", "target",
+        F.col("doc").alias(key), "row", "source", "size", "begin", "source_size", "target",
         F.when(F.col("length") > 0, F.col("pass")).alias("pass"), "shard", "place",
         (F.col("block") * block + F.col("at") - F.col("begin")).alias("start"), "length")
 
@@ -149,7 +152,7 @@ def _shuffled(index: str, count: str, *seeds: str) -> Column:
 
 def mixed_sizes(layout: DataFrame, key: str = "doc_id") -> DataFrame:
     """Words that the mix takes of each document, repeats counted; one row per document."""
-    return (layout.groupBy(key, "source", "begin", "size", "source_size", "target")
+    return (layout.groupBy(key, "row", "source", "begin", "size", "source_size", "target")
             .agg(F.sum("length").alias("taken"))
             .select(key, "source", "size", "source_size", "target", "taken"))
 

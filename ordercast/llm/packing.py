@@ -8,6 +8,7 @@ import zlib
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -32,21 +33,23 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 def cut_documents(docs: DataFrame, ranks: dict[bytes, int], end_id: int, capacity: int,
                   keep: Sequence[str] = ("doc_id",), text: str = "text",
-                  with_ids: bool = False) -> DataFrame:
+                  with_ids: bool = False, special: dict[str, int] | None = None) -> DataFrame:
     """One row per piece of a document: its token ids, then ``end_id``.
 
     Only documents longer than ``capacity`` are cut; all their pieces but the first are
     full.  Columns: those of ``keep``, piece (from 0), start (ids before it), length,
     ids_crc32 (of the ids as little-endian 32-bit numbers) and, if asked for, ids.  A null
-    or empty text is a document of just ``end_id``.
+    or empty text is a document of just ``end_id``.  The marks in ``special`` are tokens
+    of their own wherever a text holds them.
     """
     table = docs.select(*[F.col(f"`{c}`") for c in keep], F.col(f"`{text}`").alias("__text"))
     made = "piece int, start bigint, length bigint, ids_crc32 bigint" + ", ids array<int>" * with_ids
     out = StructType(table.schema.fields[:-1] + StructType.fromDDL(made).fields)
 
     def run(batches):
-        encode = tiktoken.Encoding("bpe", pat_str=_SPLIT, mergeable_ranks=ranks,
-                                   special_tokens={}).encode_ordinary
+        encode = partial(tiktoken.Encoding("bpe", pat_str=_SPLIT, mergeable_ranks=ranks,
+                                           special_tokens=special or {}).encode,
+                         allowed_special="all", disallowed_special=())
         for batch in slices(batches):
             rows, pieces, texts = [], [], []
             for i, text in enumerate(batch.column(len(keep)).to_pylist()):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import deque
+from collections import Counter, deque
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,7 @@ from ordercast.llm.common import add_columns
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
-    r"""|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>"']|"[^"]*"|'[^']*'|["'])*)>""", re.S)
+    r"""|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^<>"']++|"[^"]*+"|'[^']*+'|["'])*+)>""", re.S)
 _HINTS = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 #: Elements whose content is never shown as text.
 _UNSEEN = frozenset("head title script style noscript template svg iframe object canvas".split())
@@ -35,15 +35,24 @@ _BOILERPLATE = re.compile(
     r"consent|gdpr|notice|alert|comments?|disqus|replies|respond|sidebar|side|menu|nav(?:igation|bar)?|"
     r"breadcrumbs?|footer|masthead|header|share|sharing|social|related|recommended|subscribe|newsletter|"
     r"popup|modal|overlay|widget|pagination|pager|toolbar|copyright|login|signup|search)(?![a-z])", re.I)
+#: Those that name what readers wrote.
+_READERS = re.compile(r"(?<![a-z])(?:comments?|disqus|replies|respond)(?![a-z])", re.I)
+_AGAINST = 6.0
 _SPACE = re.compile(r"\s+")
 
 
 @dataclass
-class _Element:
+class Element:
+    """An element of the page; its parent comes before it in the list of elements."""
+
     tag: str
-    number: int
-    weight: float
-    unseen: bool
+    parent: int
+    depth: int          # block-level elements around its text, its own included
+    hint: str = ""      # the class, id and role, if they speak of boilerplate
+    unseen: bool = False
+    letters: int = 0    # of the text in it
+    titled: bool = False  # whether it holds the page's heading, article or main part
+    weight: float = 0.0
 
 
 @dataclass
@@ -51,33 +60,42 @@ class Block:
     """A run of text between block-level tags."""
 
     text: str
-    path: tuple[int, ...]
-    weight: float
-    linked: float
+    element: int
+    linked: float       # share of the text in links
+    shared: int         # block-level elements it has in common with the block before
     links: dict[int, float] = field(default_factory=dict)
 
 
-def blocks(page: str) -> list[Block]:
+def blocks(page: str) -> tuple[list[Block], list[Element]]:
     """The visible blocks of a page in page order; unclosed and stray tags are forgiven."""
     found: list[Block] = []
-    stack = [_Element("", 0, 0.0, False)]
+    elements = [Element("", 0, 0)]
+    stack, opened = [0], Counter()
     parts: list[str] = []
-    state = {"linked": 0, "count": 0}
+    linked, shared = 0, 0
 
     def text(raw: str) -> None:
-        if not stack[-1].unseen and raw:
+        nonlocal linked
+        if raw and not elements[stack[-1]].unseen:
             parts.append(html.unescape(raw) if "&" in raw else raw)
-            if any(e.tag == "a" for e in stack[-3:]):
-                state["linked"] += len(parts[-1])
+            if any(elements[e].tag == "a" for e in stack[-3:]):
+                linked += len(parts[-1])
 
     def flush() -> None:
-        if parts:
-            words = _SPACE.sub(" ", "".join(parts)).strip()
-            if words:
-                found.append(Block(words, tuple(e.number for e in stack if e.tag not in _INLINE),
-                                   stack[-1].weight, min(1.0, state["linked"] / len(words))))
-            parts.clear()
-        state["linked"] = 0
+        nonlocal linked, shared
+        words = _SPACE.sub(" ", "".join(parts)).strip()
+        if words:
+            found.append(Block(words, stack[-1], min(1.0, linked / len(words)), shared))
+            shared = elements[stack[-1]].depth
+        parts.clear()
+        linked = 0
+
+    def close(place: int) -> None:
+        nonlocal shared
+        for element in stack[place:]:
+            opened[elements[element].tag] -= 1
+        del stack[place:]
+        shared = min(shared, elements[stack[-1]].depth)
 
     at = 0
     while match := _TOKEN.search(page, at):
@@ -91,16 +109,16 @@ def blocks(page: str) -> list[Block]:
         elif tag in ("br", "td", "th"):
             text(" ")
         if match["end"]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
-            if depth:
-                del stack[depth:]
+            if opened[tag]:
+                close(next(i for i in range(len(stack) - 1, 0, -1) if elements[stack[i]].tag == tag))
             continue
-        if tag in _REOPENED:
+        if tag in _REOPENED and opened[tag]:
             for i in range(len(stack) - 1, 0, -1):
-                if stack[i].tag == tag:
-                    del stack[i:]
+                around = elements[stack[i]].tag
+                if around == tag:
+                    close(i)
                     break
-                if stack[i].tag in _REOPENED[tag] or (tag == "p" and stack[i].tag not in _INLINE):
+                if around in _REOPENED[tag] or (tag == "p" and around not in _INLINE):
                     break
         if tag in _VOID:
             continue
@@ -108,38 +126,61 @@ def blocks(page: str) -> list[Block]:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)
             continue
-        state["count"] += 1
-        weight = stack[-1].weight + _ELEMENTS.get(tag, 0.0)
-        if match["rest"] and tag not in ("html", "body", "a") and any(
-                _BOILERPLATE.search(hint) for hint in _HINTS.findall(match["rest"])):
-            weight -= 6.0
-        stack.append(_Element(tag, state["count"], weight, stack[-1].unseen or tag in _UNSEEN))
+        hints = " ".join(_HINTS.findall(match["rest"])) if tag not in ("html", "body", "a") else ""
+        parent = elements[stack[-1]]
+        elements.append(Element(tag, stack[-1], parent.depth + (tag not in _INLINE),
+                                hints if _BOILERPLATE.search(hints) else "",
+                                parent.unseen or tag in _UNSEEN))
+        stack.append(len(elements) - 1)
+        opened[tag] += 1
     text(page[at:])
     flush()
-    return found
+    return found, elements
+
+
+def weigh(found: list[Block], elements: list[Element]) -> None:
+    """How much each element speaks for content, with all that is around it.
+
+    Words for boilerplate do not count on an element that holds most of the page's text:
+    ``has-sidebar`` there names the layout.  Only what readers wrote may be the longer part.
+    """
+    for block in found:
+        elements[block.element].letters += len(block.text)
+    for element in reversed(elements[1:]):
+        around = elements[element.parent]
+        around.letters += element.letters
+        around.titled |= element.titled or element.tag in ("h1", "article", "main")
+    for element in elements[1:]:
+        frame = 2 * element.letters > elements[0].letters and (element.titled or not _READERS.search(element.hint))
+        element.weight = (elements[element.parent].weight + _ELEMENTS.get(element.tag, 0.0)
+                          - (_AGAINST if element.hint and not frame else 0.0))
 
 
-def content_cost(block: Block) -> float:
+def content_cost(block: Block, weight: float) -> float:
     """Log odds that a block is content, from where it stands, its length and its links."""
     length = math.log1p(len(block.text)) - 3.5
-    return max(-8.0, min(8.0, 1.2 + block.weight + 0.5 * length - 4.0 * block.linked))
+    return max(-8.0, min(8.0, 1.2 + weight + 0.5 * length - 4.0 * block.linked))
 
 
-def label(found: list[Block], smoothness: float = 0.4) -> list[bool]:
+def label(found: list[Block], elements: list[Element], smoothness: float = 2.0) -> list[bool]:
     """Whether each block is content: the labelling of least cost.
 
     A label against a block's odds costs their size.  Parting neighbours in page order, or
     a block from the one before it under the same element, costs more the more
     enclosing elements they share.
     """
-    costs = [content_cost(block) for block in found]
+    weigh(found, elements)
+    costs = [content_cost(block, elements[block.element].weight) for block in found]
     last: dict[int, int] = {}
     for i, block in enumerate(found):
-        for j in {i - 1, last.get(block.path[-2] if len(block.path) > 1 else 0, -1)} - {-1}:
-            shared = sum(a == b for a, b in zip(block.path, found[j].path))
-            weight = smoothness * shared / max(len(block.path), len(found[j].path))
+        own = elements[block.element]
+        near = {last[own.parent]: own.depth - 1} if own.parent in last else {}
+        if i:
+            near[i - 1] = block.shared
+        for j, shared in near.items():
+            weight = smoothness * shared / max(own.depth, elements[found[j].element].depth, 1)
             block.links[j] = found[j].links[i] = weight
-        last[block.path[-2] if len(block.path) > 1 else 0] = i
+        last[own.parent] = i
 
     # A block whose odds outweigh all its neighbours keeps its label in every minimum cut.
     sure = {i: cost > 0 for i, cost in enumerate(costs)
@@ -204,8 +245,8 @@ def minimum_cut(terminal: list[float], edges: list[tuple[int, int, float]]) -> l
 
 
 def main_text(page: str | None) -> str:
-    found = blocks(page or "")
-    return "\n\n".join(b.text for b, keep in zip(found, label(found)) if keep)
+    found, elements = blocks(page or "")
+    return "\n\n".join(b.text for b, keep in zip(found, label(found, elements)) if keep)
 
 
 def extract_main_text(pages: DataFrame, source: str = "html", keep: list[str] | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial
+from zlib import crc32
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -34,8 +35,10 @@ def outline(text: bytes) -> bytes:
 
 def fit_quality(examples: DataFrame, slice_chars: int = 2000,
                 dictionary_bytes: int = 110_000) -> QualityModel:
-    """Build the dictionaries from half of a bounded set of examples (text, label 0 or
-    1, part) and calibrate on the other half.
+    """Build the dictionaries from a bounded set of examples (text, label 0 or 1, part).
+
+    Stretches of the texts with part 0, in random order, fill a dictionary up to its size;
+    the texts with part 1 calibrate the score.
 
     Without examples of both labels every text scores 0.5.
     """
@@ -43,6 +46,8 @@ def fit_quality(examples: DataFrame, slice_chars: int = 2000,
     for text, label in (examples.where("part = 0")
                         .select(random_slice("text", slice_chars), "label").collect()):
         kinds[int(label)].append(text.encode(errors="replace"))
+    for texts in kinds.values():
+        texts.sort(key=lambda x: (crc32(x), x))  # at random, but alike in every run
     join = lambda texts: b"\n".join(texts)[:dictionary_bytes]
     model = QualityModel([join([outline(x) for x in kinds[k]]) for k in (1, 0)],
                          [join(kinds[k]) for k in (1, 0)])

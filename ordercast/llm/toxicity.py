@@ -169,8 +169,10 @@ def _backward(weights: dict, x: np.ndarray, trace: dict, d: np.ndarray) -> tuple
 
 
 def train_network(texts: list[str], labels: np.ndarray, epochs: int = 8, batch: int = 256,
-                  rate: float = 0.01, seed: int = 5) -> dict[str, np.ndarray]:
-    """Fit the network to texts labelled 0 or 1 by Adam.
+                  rate: float = 0.01, seed: int = 5, least_steps: int = 240) -> dict[str, np.ndarray]:
+    """Fit the network to texts labelled 0 or 1 by Adam, in ``epochs`` passes or more.
+
+    Few texts are passed over again until ``least_steps`` steps are done.
 
     All windows of a text start with its label; from the third pass on, a toxic text
     is taught by its currently highest windows only, as its others may be clean.
@@ -178,6 +180,7 @@ def train_network(texts: list[str], labels: np.ndarray, epochs: int = 8, batch:
     rng, weights = np.random.default_rng(seed), _start_weights(seed)
     moments = {k: (np.zeros_like(w), np.zeros_like(w)) for k, w in weights.items()}
     beats = 0
+    epochs = max(epochs, -(-least_steps // max(1, -(-len(texts) // (batch // 8)))))
     for epoch in range(epochs):
         order = rng.permutation(len(texts))
         for begin in range(0, len(order), batch // 8):

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ordercast.llm.components import connected_components
+from ordercast.llm.jobs import SPECIAL_IDS
 from ordercast.llm.mixing import mix_layout, mixed_documents, mixed_sizes
 from ordercast.llm.packing import best_fit, cut_documents, improve, pack, read_ranks
 from ordercast.llm.simhash import near_fingerprints, simhash_groups
@@ -136,10 +137,10 @@ def test_packing_round_trip(spark):
                                                     for _ in range(80))]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id bigint, text string, length int")
     folder = os.environ["TOKENIZER_DIR"]
-    pieces = cut_documents(docs, read_ranks(f"{folder}/byte_bpe_50k.tiktoken"), 2, 128, with_ids=True)
+    pieces = cut_documents(docs, read_ranks(f"{folder}/byte_bpe_50k.tiktoken"), 2, 128, with_ids=True,
+                           special=SPECIAL_IDS)
     rows = pack(pieces, 128, group_size=50).collect()
     tokenizer = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
-    tokenizer.encode_special_tokens = True
     for i, text in enumerate(texts):
         own = sorted((r for r in rows if r["doc_id"] == i), key=lambda r: r["piece"])
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [2]
@@ -162,3 +163,10 @@ def test_exchanges_empty_bins():
     assert len(better) == 3 and sorted(i for b in better for i in b) == list(range(7))
     assert all(lengths[b].sum() <= 10 for b in better)
     assert sorted(i for b in best_fit(lengths, 10) for i in b) == list(range(7))
+
+
+def test_mix_keeps_repeated_rows_without_words(spark):
+    rows = [(1, None, "a")] * 3 + [(1, " ", "a"), (None, "", None), (None, "", None), (2, "x y", "a"), (2, "x y", "a")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    found = [(r["doc_id"], r["size"]) for r in mixed_sizes(mix_layout(docs)).collect()]
+    assert Counter(found) == {(1, 0): 4, (None, 0): 2, (2, 2): 2}

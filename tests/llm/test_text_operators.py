@@ -5,13 +5,14 @@ from __future__ import annotations
 import itertools
 import random
 import string
+import time
 
 import numpy as np
 import pytest
 
 from ordercast.llm.common import bounded_examples
-from ordercast.llm.language import fit_languages, identify
-from ordercast.llm.pages import extract_main_text, main_text, minimum_cut
+from ordercast.llm.language import LanguageModel, fit_languages, identify
+from ordercast.llm.pages import blocks, content_cost, extract_main_text, label, main_text, minimum_cut
 from ordercast.llm.quality import fit_quality, score_quality
 from ordercast.llm.secrets import find_secrets, fit_randomness, learn_randomness, redact_secrets
 from ordercast.llm.toxicity import (WINDOW, _backward, _embed, _forward, _inputs, _start_weights, _windows,
@@ -164,3 +165,38 @@ def test_main_text(spark):
     pages = spark.createDataFrame([(1, page, "u"), (2, None, "u"), (3, "", None)], "page_id int, html string, text string")
     rows = extract_main_text(pages, keep=["page_id", "text"]).orderBy("page_id").collect()
     assert [r["text"] for r in rows] == [want, "", ""]
+
+
+LONG = "<p>" + "These made-up words are the article. " * 8 + "</p>"
+
+
+def test_neighbours_decide_where_evidence_is_weak():
+    """A short, half linked paragraph counts as content only between paragraphs that do."""
+    weak = "<p>See <a href='x'>notes</a></p>"
+    page = f"<body><div>{LONG}{weak}{LONG}</div><div><ul><li>{weak}</li></ul></div></body>"
+    found, elements = blocks(page)
+    labels = label(found, elements)
+    costs = [content_cost(b, elements[b.element].weight) for b in found]
+    assert [c > 0 for c in costs] == [True, False, True, False] and labels == [True, True, True, False]
+
+
+@pytest.mark.parametrize("name", ["has-sidebar", "search-result", "with-header", "social", "menu-open"])
+def test_names_of_the_layout_do_not_cost_the_article(name):
+    menu = "<div class='menu'><p>Home and other places to go</p></div>"
+    assert main_text(f"<body><div class='{name}'>{menu}{LONG}{LONG}</div></body>").count("article") == 16
+    readers = "<div class='comments'><p>" + "What a reader wrote. " * 60 + "</p></div>"
+    assert "reader" not in main_text(f"<body><h1>On words</h1>{LONG}{readers}</body>")
+
+
+def test_broken_pages_take_little_time():
+    quotes = "<p " + "a\"b'c\" " * 2000 + "<p>" + LONG
+    for page in (quotes, "<div>" * 8000 + LONG, "<div>some text " * 8000, "</p></b>" * 8000 + "<span>" * 8000 + LONG):
+        start = time.process_time()
+        assert main_text(page)
+        assert time.process_time() - start < 3
+
+
+def test_signs_are_no_letters(spark):
+    docs = spark.createDataFrame([("²½ 12",), ("été",)], "text string")
+    model = LanguageModel(["fr"], [b"le la les"])
+    assert [r["language"] for r in identify(docs, model).collect()] == ["und", "fr"]
