@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -18,7 +19,7 @@ from ordercast.llm.common import cut_lineage
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _CLEAN = bytes.maketrans(b"\t" + _BREAKS, b" " + b"\n" * len(_BREAKS))
 #: Bytes of text counted at a time; a task's memory grows with it.
-_BLOCK = 1 << 22
+_BLOCK = 3 << 20
 
 
 def phrase_counts(docs: DataFrame, least: int = 30, longest: int = 4, share: float = 0.1,
@@ -170,13 +171,13 @@ def _levels(lang: str, texts: list[bytes], longest: int, slots: int, known: np.n
     Without ``known``, a phrase is counted if both of its shorter parts occur twice here.
     """
     joined = b"\n".join(texts).replace(b"\n", b" \n ")
-    tokens = pc.split_pattern(pa.array([joined], pa.large_binary()), b" ").flatten()
-    tokens = tokens.filter(pc.greater(pc.binary_length(tokens), 0)).dictionary_encode()
-    words, code = tokens.dictionary, tokens.indices.to_numpy().astype(np.int64)
-    stop = pc.index(words, pa.scalar(b"\n", words.type)).as_py()
+    tokens = pc.split_pattern(pa.array([joined], pa.large_binary()), b" ").flatten().dictionary_encode()
+    words, code = tokens.dictionary, tokens.indices.to_numpy()  # 32-bit: half the memory
+    stop, nothing = (pc.index(words, pa.scalar(x, words.type)).as_py() for x in (b"\n", b""))
+    code = code[code != nothing]  # between two blanks
     seed = xxhash.xxh64_intdigest(lang.encode())
-    mark_words = np.array([xxhash.xxh64_intdigest(w, seed) for w in words.to_pylist()], dtype=np.uint64)
-    spot = np.where(code == stop, -1, code)
+    mark_words = np.fromiter(map(partial(xxhash.xxh64_intdigest, seed=seed), words.to_numpy(zero_copy_only=False)), np.uint64)
+    spot = np.where(code == stop, np.int32(-1), code)
     level = Level(1, words, np.arange(len(words)), np.arange(len(words)), mark_words,
                   np.bincount(spot[spot >= 0], minlength=len(words)), np.full(len(words), before is not None))
     while True:
@@ -184,14 +185,15 @@ def _levels(lang: str, texts: list[bytes], longest: int, slots: int, known: np.n
         opens = level.times > 1 if known is None else marked(known, level.marks, slots)
         old = level.old & marked(before, level.marks, slots) if before is not None else level.old
         left, right = spot[:-1], spot[1:]
-        at = np.flatnonzero((left >= 0) & (right >= 0) & opens[left] & opens[right])
+        usable = (spot >= 0) & opens[spot]
+        at = np.flatnonzero(usable[:-1] & usable[1:])
         if level.words == longest or not len(at):
             return
-        ids, pairs = pd.factorize(left[at] * len(words) + code[at + level.words])
-        tail = np.empty(len(pairs), dtype=np.int64)
+        ids, pairs = pd.factorize(left[at].astype(np.int64) * len(words) + code[at + level.words])
+        tail = np.empty(len(pairs), dtype=np.int32)
         tail[ids] = right[at]
-        head, last = pairs // len(words), pairs % len(words)
-        spot = np.full(len(left), -1)
+        head, last = np.divmod(pairs, len(words))
+        spot = np.full(len(left), -1, dtype=np.int32)
         spot[at] = ids
         level = Level(level.words + 1, words, head, last,
                       level.marks[head] * np.uint64(0x9E3779B97F4A7C15) + mark_words[last],
