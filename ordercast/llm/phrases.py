@@ -11,6 +11,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard as zstd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +21,8 @@ _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _CLEAN = bytes.maketrans(b"\t" + _BREAKS, b" " + b"\n" * len(_BREAKS))
 #: Bytes of text counted at a time; a task's memory grows with it.
 _BLOCK = 3 << 20
+#: Stretches of hashes that are added up apart, for each partition of the texts.
+_STRETCHES = 4
 
 
 def phrase_counts(docs: DataFrame, least: int = 30, longest: int = 4, share: float = 0.1,
@@ -40,11 +43,10 @@ def phrase_counts(docs: DataFrame, least: int = 30, longest: int = 4, share: flo
     if not 1 <= longest <= 7:
         raise ValueError("longest must be 1 to 7")
     texts = docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.coalesce(text, F.lit("")).alias("text"))
-    known = _marks(_hashed(texts.sample(share, seed), longest, slots, None, None)
-                   .where(F.col("n") >= max(2, int(least * share * 1.5))), slots)
+    known = _marks(_hashed(texts.sample(share, seed), max(2, int(least * share * 1.5)), longest, slots, None, None), slots)
     before, frequent = None, np.zeros_like(known)
     while True:
-        fresh = cut_lineage(_hashed(texts, longest, slots, before, known).where(F.col("n") >= least))
+        fresh = cut_lineage(_hashed(texts, least, longest, slots, before, known))
         frequent |= _marks(fresh, slots)
         missed = _marks(fresh.where(F.pmod("mark", F.lit(8)) < longest), slots) & ~known
         if not missed.any():
@@ -102,21 +104,52 @@ def _marks(phrases: DataFrame, slots: int) -> np.ndarray:
     return marks
 
 
-def _hashed(texts: DataFrame, longest: int, slots: int, before: np.ndarray | None,
+def _hashed(texts: DataFrame, least: int, longest: int, slots: int, before: np.ndarray | None,
             known: np.ndarray | None) -> DataFrame:
     """(mark, n) of the phrases whose parts ``known`` marks, less those that ``before`` marks.
 
-    The last three bits of a mark are the number of words.
+    Only marks that occur ``least`` times or more.  The last three bits of a mark are the number
+    of words.  Most phrases of a block occur once there, so their hashes travel sorted and packed,
+    in stretches whose number follows that of the partitions and which so stay alike in size.
     """
+    stretches = _STRETCHES * max(16, texts.rdd.getNumPartitions())
+
     def count(lang, parts):
         for level in _levels(lang, parts, longest, slots, known, before):
             new = np.flatnonzero(~level.old & (level.times > 0))
+            hashes = (level.marks[new] >> np.uint64(24)).astype(np.int64)
+            order = np.argsort(hashes)
+            hashes, times = hashes[order], level.times[new[order]]
+            ends = np.searchsorted(hashes, (np.arange(1, stretches + 1) << 40) // stretches)
+            used = np.flatnonzero(np.diff(ends, prepend=0))
+            packed = [_packed(hashes[a:b], times[a:b]) for a, b in zip(np.r_[0, ends][used], ends[used])]
             yield pa.RecordBatch.from_arrays(
-                [pa.array((level.marks[new] >> np.uint64(24)).astype(np.int64) * 8 + level.words),
-                 pa.array(level.times[new])], names=["mark", "n"])
+                [pa.array(np.full(len(used), level.words)), pa.array(used), pa.array(packed, pa.binary())],
+                names=["words", "stretch", "packed"])
+
+    def add_up(key: tuple, rows: pa.Table) -> pa.Table:
+        hashes, times = np.concatenate([_unpacked(x.as_py()) for x in rows["packed"]], axis=1)
+        order = np.argsort(hashes)
+        hashes = hashes[order]
+        first = np.flatnonzero(np.diff(hashes, prepend=-1))
+        n = np.add.reduceat(times[order], first)
+        often = n >= least
+        return pa.table({"mark": hashes[first[often]] * 8 + key[0].as_py(), "n": n[often]})
+
+    return (texts.mapInArrow(lambda batches: _by_block(batches, count), "words bigint, stretch bigint, packed binary")
+            .groupBy("words", "stretch").applyInArrow(add_up, "mark bigint, n bigint"))
+
+
+def _packed(hashes: np.ndarray, times: np.ndarray) -> bytes:
+    """Sorted hashes as steps, and their counts; bytes of equal worth lie together, as most are 0."""
+    numbers = np.concatenate([np.diff(hashes, prepend=0), times])
+    return zstd.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
 
-    return (texts.mapInArrow(lambda batches: _by_block(batches, count), "mark bigint, n bigint")
-            .groupBy("mark").agg(F.sum("n").alias("n")))
+def _unpacked(packed: bytes) -> np.ndarray:
+    numbers = np.frombuffer(zstd.decompress(packed), np.uint8).reshape(8, -1).T.copy().view(np.int64)
+    hashes, times = numbers.reshape(2, -1)
+    return np.stack([hashes.cumsum(), times])
 
 
 def _by_block(batches, count):
