@@ -5,11 +5,11 @@ from __future__ import annotations
 import base64
 import math
 import zlib
-from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Sequence
-from functools import partial
-from itertools import combinations
+from functools import partial, reduce
+from itertools import chain, combinations
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -131,51 +131,107 @@ def best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
     return bins
 
 
-def improve(bins: list[list[int]], lengths: np.ndarray, capacity: int,
-            effort: int = 50_000) -> list[list[int]]:
+class Underfull:
+    """Underfull bins by free room, with the document lengths that each room's bins hold.
+
+    Sets of lengths and of rooms are numbers with a bit for each; length 0 stands for nothing.
+    """
+
+    def __init__(self, capacity: int):
+        self.bins: list[dict[int, int]] = [{} for _ in range(capacity + 1)]
+        self.held = [0] * (capacity + 1)
+        self.rooms = 0
+
+    def add(self, n: int, room: int, lengths: set[int]) -> None:
+        self.bins[room][n] = sum(1 << x for x in lengths | {0})
+        self.held[room] |= self.bins[room][n]
+        self.rooms |= 1 << room
+
+    def remove(self, n: int, room: int) -> None:
+        del self.bins[room][n]
+        if not self.bins[room]:
+            self.rooms ^= 1 << room
+            self.held[room] = 0
+
+    def emptiest(self) -> tuple[int, int]:
+        room = self.rooms.bit_length() - 1
+        return next(iter(self.bins[room])), room
+
+    def place_for(self, size: int) -> tuple[int, int, int, int] | None:
+        """(room left, bin, its room, length taken back) where ``size`` fills a bin most.
+
+        What comes back is shorter than ``size``, so the bin always gains.
+        """
+        best, rooms = None, self.rooms
+        while rooms and (best is None or best[0]):
+            room = (rooms & -rooms).bit_length() - 1
+            least = max(0, size - room)
+            if fitting := self.held[room] >> least:
+                back = least + (fitting & -fitting).bit_length() - 1
+                left = room + back - size
+                if back < size and (best is None or left < best[0]):
+                    n = next((n for n, held in self.bins[room].items() if held >> back & 1), None)
+                    if n is None:  # its bin has gone since: look again at those still here
+                        self.held[room] = reduce(or_, self.bins[room].values())
+                        continue
+                    best = left, n, room, back
+            rooms &= rooms - 1
+        return best
+
+
+def improve(bins: list[list[int]], lengths: np.ndarray, capacity: int) -> list[list[int]]:
     """Shift load from emptier underfull bins to fuller ones until bins fall empty.
 
     One or two documents move over, or are exchanged for one shorter than them,
     whenever the fuller bin has the room.  Each step raises the sum of squared fills, so
-    the search ends; it ends early at the fewest bins that the total length allows, or
-    after comparing ``effort`` pairs of bins.
+    the search ends: at the fewest bins that the total length allows, or when no exchange is left.
     """
-    fewest = -(-int(lengths.sum()) // capacity)
+    size = lengths.tolist()
+    fewest = -(-sum(size) // capacity)
     bins = [list(members) for members in bins]
-    fill = [int(lengths[members].sum()) for members in bins]
-    left = len(bins)
-    under = [n for n, used in enumerate(fill) if used < capacity]
-    while left > fewest and effort > 0:
-        under.sort(key=fill.__getitem__)
-        for low, high in ((a, b) for i, a in enumerate(under) for b in reversed(under[i + 1:])):
-            effort -= 1
-            step = _exchange(bins[low], bins[high], lengths, capacity - fill[high])
-            if step or effort <= 0:
-                break
-        else:
-            break
-        if not step:
-            break
-        out, back = step
-        bins[low] = [i for i in bins[low] if i not in out] + list(back)
-        bins[high] = [i for i in bins[high] if i not in back] + list(out)
-        for n in (low, high):
-            fill[n] = int(lengths[bins[n]].sum())
-        left -= not bins[low]
-        under = [n for n in under if 0 < fill[n] < capacity]
+    left, under = len(bins), Underfull(capacity)
+
+    def put_back(n: int) -> None:
+        if room := capacity - sum(size[i] for i in bins[n]):
+            under.add(n, room, {size[i] for i in bins[n]})
+
+    for n in range(len(bins)):
+        put_back(n)
+    changed = True
+    while changed and left > fewest:
+        changed, stuck = False, []
+        while under.rooms and left > fewest:
+            low, room = under.emptiest()
+            under.remove(low, room)
+            while bins[low] and (step := _exchange(bins[low], size, under)):
+                out, (_, high, room, back) = step
+                under.remove(high, room)
+                returned = [i for i in bins[high] if size[i] == back][:1]
+                bins[low] = [i for i in bins[low] if i not in out] + returned
+                bins[high] = [i for i in bins[high] if i not in returned] + list(out)
+                put_back(high)
+                changed = True
+            left -= not bins[low]
+            stuck += [low] * bool(bins[low])
+        for n in stuck:
+            put_back(n)
     return [members for members in bins if members]
 
 
-def _exchange(low: list[int], high: list[int], lengths: np.ndarray, room: int):
-    """The documents to give and to take back that fill most of the fuller bin's room."""
-    one = {int(lengths[i]): (i,) for i in low}
-    two = {int(lengths[i] + lengths[j]): (i, j) for i, j in combinations(
-        [i for n in one for i in [k for k in low if lengths[k] == n][:2]], 2)}
-    given = two | one
-    sizes = sorted(given)
-    best, step = 0, None
-    for taken, back in ({0: ()} | {int(lengths[i]): (i,) for i in high}).items():
-        size = sizes[at - 1] if (at := bisect_right(sizes, taken + room)) else 0
-        if size - taken > best:
-            best, step = size - taken, (given[size], back)
-    return step
+def _exchange(low: list[int], size: list[int], under: Underfull):
+    """One or two documents of a bin and the place that they fill most, if there is any."""
+    alike = defaultdict(list)
+    for i in low:
+        alike[size[i]].append(i)
+    one = {n: (own[0],) for n, own in alike.items()}
+    pairs = chain(combinations(alike, 2), ((n, n) for n, own in alike.items() if len(own) > 1))
+    two = {a + b: (alike[a][0], alike[b][-1]) for a, b in pairs}
+    best = None
+    for given in (one, two):
+        for total in sorted(given, reverse=True):
+            place = under.place_for(total)
+            if place and (best is None or place[0] < best[1][0]):
+                best = given[total], place
+                if not place[0]:
+                    return best
+    return best

@@ -7,6 +7,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from itertools import combinations, permutations
 
 import numpy as np
 import pytest
@@ -165,6 +166,27 @@ def test_exchanges_empty_bins():
     assert sorted(i for b in best_fit(lengths, 10) for i in b) == list(range(7))
 
 
+@pytest.mark.parametrize("low,high", [(1, 10), (3, 8), (30, 71)])
+def test_swap_search_leaves_no_exchange(low, high):
+    """Every exchange between the bins left over is tried the long way."""
+    capacity = 100 if high > 10 else 10
+    for seed in range(20):
+        lengths = np.random.default_rng(seed).integers(low, high, 60)
+        start = best_fit(lengths, capacity)
+        bins = improve(start, lengths, capacity)
+        assert sorted(i for b in bins for i in b) == list(range(60))
+        fill = [int(lengths[b].sum()) for b in bins]
+        assert max(fill) <= capacity and len(bins) <= len(start)
+        if len(bins) == -(-int(lengths.sum()) // capacity):
+            continue
+        for a, b in permutations(range(len(bins)), 2):
+            if fill[a] < fill[b] < capacity:
+                for out in [*combinations(bins[a], 1), *combinations(bins[a], 2)]:
+                    for back in [0, *lengths[bins[b]]]:
+                        gain = lengths[list(out)].sum() - back
+                        assert not 0 < gain <= capacity - fill[b]
+
+
 def test_mix_keeps_repeated_rows_without_words(spark):
     rows = [(1, None, "a")] * 3 + [(1, " ", "a"), (None, "", None), (None, "", None), (2, "x y", "a"), (2, "x y", "a")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
