@@ -26,19 +26,25 @@ def arma_covariance(ar: float, ma: float, lags: np.ndarray) -> np.ndarray:
                     first * np.power(float(ar), np.maximum(lags - 1, 0)))
 
 
+def _memory(ar: float) -> int:
+    """Lags after which an autocovariance with this AR coefficient has died out."""
+    return 1 if ar == 0 else int(np.ceil(np.log(1e-12) / np.log(abs(ar)))) + 1
+
+
 def covariance(coefficients: np.ndarray, season: int, n: int) -> np.ndarray:
     """Covariance matrix of n values of the seasonal process (ar, ma, seasonal ar, seasonal ma).
 
-    The process filters twice, so its autocovariance is the convolution of the two.
+    The process filters twice, so its autocovariance is the convolution of the two.  It is
+    summed over the seasons for which neither factor has died out.
     """
     ar, ma, seasonal_ar, seasonal_ma = coefficients
-    reach = 1 if seasonal_ar == 0 else int(np.ceil(np.log(1e-12) / np.log(abs(seasonal_ar)))) + 1
-    reach = min(reach, 2000)
+    reach = min(_memory(seasonal_ar), (n + _memory(ar)) // season + 1)
     multiples = np.arange(-reach, reach + 1)
     lags = np.arange(n)
-    near = arma_covariance(ar, ma, np.abs(lags[:, None] - season * multiples))
-    by_lag = near @ arma_covariance(seasonal_ar, seasonal_ma, np.abs(multiples))
-    return by_lag[np.abs(lags[:, None] - lags)]
+    near = arma_covariance(ar, ma, np.arange(n + season * reach))
+    by_lag = near[np.abs(lags[:, None] - season * multiples)] @ arma_covariance(seasonal_ar, seasonal_ma, np.abs(multiples))
+    both_ways = np.concatenate([by_lag[:0:-1], by_lag])
+    return np.lib.stride_tricks.sliding_window_view(both_ways, n)[::-1]
 
 
 @dataclass
@@ -59,8 +65,14 @@ def evaluate(coefficients: np.ndarray, season: int, steps: np.ndarray, effect: n
     ``steps`` are the differences with missing weeks as 0 and ``effect`` what a unit in each
     missing week adds to them.
     """
-    factor = np.linalg.cholesky(covariance(coefficients, season, len(steps)))
-    white = np.linalg.solve(factor, np.c_[steps, effect])
+    # The factor of a covariance bordered by columns holds those columns whitened, so no
+    # separate solution is needed; the border's own variance only has to be large.
+    n = len(steps)
+    bordered = 1e30 * np.eye(n + 1 + effect.shape[1])
+    bordered[:n, :n] = covariance(coefficients, season, n)
+    bordered[n, :n], bordered[n + 1:, :n] = steps, effect.T
+    whole = np.linalg.cholesky(bordered)
+    factor, white = whole[:n, :n], whole[n:, :n].T
     x, design = white[:, 0], -white[:, 1:]
     precision = design.T @ design
     missing = np.linalg.solve(precision, design.T @ x) if design.shape[1] else np.zeros(0)

@@ -315,10 +315,12 @@ def _spread(series: DataFrame, key: str) -> DataFrame:
     """Hash the series over a fixed number of partitions.
 
     An explicit count keeps adaptive execution from merging many CPU-heavy
-    small groups into one task; the grouped call that follows reuses it.
+    small groups into one task; the grouped call that follows reuses it.  It
+    differs from the session's shuffle partitions, as Spark drops a
+    repartitioning that equals the one its input already has.
     """
     from ordercast.session import parallelism
-    return series.repartition(parallelism(series.sparkSession), key)
+    return series.repartition(2 * parallelism(series.sparkSession) + 1, key)
 
 
 def _key_type(df: DataFrame, key: str) -> str:

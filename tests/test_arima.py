@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -42,6 +44,14 @@ def test_covariance_equals_that_of_the_impulse_responses():
     assert covariance(c, season, 12)[0] == pytest.approx(want, abs=1e-9)
 
 
+def test_covariance_of_a_slowly_fading_season_needs_little_memory():
+    tracemalloc.start()
+    covariance(np.array([0.5, 0.1, 0.98, 0.0]), 52, 115)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1_000_000
+
+
 def test_missing_values_are_integrated_out():
     """Leaving a value out equals the density of the others' differences over the gap."""
     y = simulated(40, 0.4, 0.0, 0.0, 4, 3, big_d=0)

@@ -7,12 +7,14 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from ordercast.operators import backtest as bt
 from ordercast.operators import forecasting as fc
 from ordercast.operators import inventory as inv
 from ordercast.operators.models import fit_additive, fit_sarima
+from ordercast.operators.series import fill_weekly_gaps
 from tests.rows import weekly
 
 
@@ -259,3 +261,15 @@ def test_sarima_band_holds_its_share_at_every_length():
             out = fit_sarima(pd.DataFrame({"week": range(n), "value": y[:n]}), 4, clip=False)
             held += list((y[n:] >= out.yhat_lower) & (y[n:] <= out.yhat_upper))
         assert 0.7 <= np.mean(held) <= 0.93
+
+
+def task_number(history, horizon, interval_width=0.8, clip=True):
+    """A forecaster that tells which task it runs in."""
+    return pd.DataFrame({"step": range(1, horizon + 1), "yhat": float(TaskContext.get().partitionId()),
+                         "yhat_lower": 0.0, "yhat_upper": 0.0})
+
+
+def test_fits_of_regularised_series_are_spread_over_tasks(spark):
+    series = fill_weekly_gaps(weekly(spark, {k: [1.0, 2.0, 3.0] for k in range(40)}))
+    tasks = {r.yhat for r in fc.forecast(series, task_number, 1).collect()}
+    assert len(tasks) >= 8
