@@ -4,7 +4,7 @@ Baseline models are scored without copying training rows into each fold: a
 single window pass over each series gives, at every row, the expanding mean
 and spread, the last value and the next ``horizon`` values.  A fold is just
 the row where its training window ends.  Fitted models are refitted per fold
-inside one ``applyInPandas`` call per series (see ``models``).
+on whole series, many at a time (see ``models``).
 """
 
 from __future__ import annotations

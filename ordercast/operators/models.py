@@ -1,8 +1,9 @@
-"""Model-based forecasters, fitted per series in pandas through ``applyInPandas``.
+"""Model-based forecasters, fitted on whole series in pandas.
 
 Spark shuffles the series so each task holds whole series; within a task,
-each series (and, in backtests, each fold) is fitted with NumPy.  A series
-of a few hundred weeks is tiny, so one group always fits in memory.
+each series is fitted with NumPy.  Backtests fit the seasonal ARIMA of a fold
+for many series at once.  A series of a few hundred weeks is tiny, so one
+group always fits in memory.
 
 Two models are provided, written from their published descriptions:
 
@@ -179,18 +180,21 @@ def _difference_poly(d: int, big_d: int, s: int) -> np.ndarray:
     return _ar_poly(0.0, 0.0, d, big_d, s)
 
 
-def _residuals(w: np.ndarray, phi: float, theta: float, sphi: float, stheta: float,
-               s: int) -> np.ndarray:
-    """One-step errors of every differenced value ``w``, with zeros before its start."""
-    n = len(w)
-    u = np.convolve(w, _ar_poly(phi, sphi, 0, 0, s))[:n]
-    # An MA term is undone by its response: the powers of -theta, one lag or season apart.
-    if theta:
-        u = np.convolve(u, (-theta) ** np.arange(n))[:n]
-    if stheta:
-        response = np.zeros(n)
-        response[::s] = (-stheta) ** np.arange(len(response[::s]))
-        u = np.convolve(u, response)[:n]
+def _residuals(w: np.ndarray, coefficients: np.ndarray, s: int) -> np.ndarray:
+    """One-step errors of differenced values, one series a row, with zeros before their start.
+
+    ``coefficients`` holds (phi, theta, seasonal phi, seasonal theta) per series.
+    """
+    phi, theta, sphi, stheta = coefficients.T[:, :, None]
+    u = w.copy()
+    for ar, lag in ((phi, 1), (sphi, s)):
+        u[:, lag:] -= ar * u[:, :-lag]
+    # An MA term is undone by 1 / (1 + x) = (1 - x)(1 + x^2)(1 + x^4)..., x being its lagged part.
+    for ma, lag in ((theta, 1), (stheta, s)):
+        factor = -ma
+        while lag < w.shape[1] and factor.any():
+            u[:, lag:] += factor * u[:, :-lag]
+            factor, lag = factor * factor, 2 * lag
     return u
 
 
@@ -224,63 +228,116 @@ def _nelder_mead(f, x0: np.ndarray, iters: int = 200, step: float = 0.1) -> np.n
     return pts[int(np.argmin(vals))]
 
 
-def _arima_forecast(y: np.ndarray, horizon: int, order: tuple[int, int, int],
-                    seasonal_order: tuple[int, int, int, int], interval_width: float,
-                    clip: bool) -> pd.DataFrame:
-    """Fit (p,d,q)(P,D,Q,s) with p, q, P, Q in {0, 1} and forecast with psi-weight bands.
+def _nelder_mead_many(f, count: int, dim: int, iters: int = 200, step: float = 0.1) -> np.ndarray:
+    """The search of ``_nelder_mead`` from 0 for ``count`` functions side by side.
+
+    ``f(points, rows)`` gives the value of function ``rows[i]`` at ``points[i]``.
+    """
+    live = np.arange(count)
+    pts = np.tile(np.vstack([np.zeros(dim), step * np.eye(dim)]), (count, 1, 1))
+    vals = np.column_stack([f(pts[:, i], live) for i in range(dim + 1)])
+    for _ in range(iters):
+        order = np.argsort(vals[live], axis=1)
+        p, v = np.take_along_axis(pts[live], order[:, :, None], 1), np.take_along_axis(vals[live], order, 1)
+        worst, centroid = p[:, -1], p[:, :-1].mean(axis=1)
+        refl = centroid + (centroid - worst)
+        fr = f(refl, live)
+        best, middling = fr < v[:, 0], (fr >= v[:, 0]) & (fr < v[:, -2])
+        # The second try lies beyond the reflected point if that is the best so far, else inside.
+        other = np.where(best[:, None], centroid + 2.0 * (centroid - worst), centroid + 0.5 * (worst - centroid))
+        fo = np.full(len(live), np.inf)
+        fo[~middling] = f(other[~middling], live[~middling])
+        take_other = fo < np.where(best, fr, v[:, -1])
+        take_refl = middling | (best & ~take_other)
+        shrink = ~(take_other | take_refl)
+        p[take_other, -1], v[take_other, -1] = other[take_other], fo[take_other]
+        p[take_refl, -1], v[take_refl, -1] = refl[take_refl], fr[take_refl]
+        if shrink.any():
+            p[shrink, 1:] = p[shrink, :1] + 0.5 * (p[shrink, 1:] - p[shrink, :1])
+            for i in range(1, dim + 1):
+                v[shrink, i] = f(p[shrink, i], live[shrink])
+        pts[live], vals[live] = p, v
+        live = live[np.max(np.abs(v - v[:, :1]), axis=1) >= 1e-10]
+        if not len(live):
+            break
+    return pts[np.arange(count), np.argmin(vals, axis=1)]
+
+
+def _arima_points(y: np.ndarray, horizon: int, order: tuple[int, int, int],
+                  seasonal_order: tuple[int, int, int, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Fit (p,d,q)(P,D,Q,s) with p, q, P, Q in {0, 1} to series of one length, one a row.
 
-    The series is differenced first, and every differenced value gives a residual, so a
+    Returns their forecasts, coefficients and error variances (not finite where a fit fails).
+    The series are differenced first, and every differenced value gives a residual, so a
     season of history is not lost to start-up.  A small penalty pulls the coefficients
     to 0 where the history says little about them.
     """
     p, d, q = order
     big_p, big_d, big_q, s = seasonal_order
     diff = _difference_poly(d, big_d, s)
-    lags = len(diff) - 1
-    if len(y) - lags < 4:
+    (count, n), lags = y.shape, len(diff) - 1
+    if n - lags < 4:
         raise ValueError("too few observations after differencing")
-    w = np.convolve(y, diff)[lags:len(y)]
+    w = sum(c * y[:, lags - j:n - j] for j, c in enumerate(diff) if c)
     on = np.array([p, q, big_p, big_q], dtype=bool)
-    penalty = SHRINKAGE * float(np.mean(w * w))
+    penalty = SHRINKAGE * np.mean(w * w, axis=1)
 
     def unpack(x):
-        coefficients = np.zeros(4)
-        coefficients[on] = np.tanh(x)
+        coefficients = np.zeros((len(x), 4))
+        coefficients[:, on] = np.tanh(x)
         return coefficients
 
-    def css(x):
+    def css(x, rows):
         c = unpack(x)
-        e = _residuals(w, *c, s)
-        val = float(np.dot(e, e) + penalty * np.dot(c, c))
-        return val if np.isfinite(val) else 1e300
+        e = _residuals(w[rows], c, s)
+        val = np.sum(e * e, axis=1) + penalty[rows] * np.sum(c * c, axis=1)
+        return np.where(np.isfinite(val), val, 1e300)
 
-    phi, theta, sphi, stheta = unpack(_nelder_mead(css, np.zeros(on.sum())) if on.any() else [])
-    e = _residuals(w, phi, theta, sphi, stheta, s)
-    sigma2 = float(np.dot(e, e)) / max(len(e) - on.sum(), 1)
-    if not np.isfinite(sigma2):
-        raise FloatingPointError("non-finite fit")
+    c = unpack(_nelder_mead_many(css, count, on.sum()) if on.any() else np.zeros((count, 0)))
+    e = _residuals(w, c, s)
+    sigma2 = np.sum(e * e, axis=1) / max(w.shape[1] - on.sum(), 1)
 
-    short, ma = _ar_poly(phi, sphi, 0, 0, s), _ma_poly(theta, stheta, s)
-    past = np.zeros(s + 2)  # stands before the first differenced value
-    levels, steps, errs = list(y), [*past, *w], [*past, *e]
+    phi, theta, sphi, stheta = c.T
+    past = [np.zeros(count)] * (s + 2)  # stands before the first differenced value
+    levels, steps, errs = list(y.T), [*past, *w.T], [*past, *e.T]
     for _ in range(horizon):
-        step = sum(-c * steps[-j] for j, c in enumerate(short) if j and c)
-        step += sum(c * errs[-j] for j, c in enumerate(ma) if j and c)
-        steps.append(step)
-        errs.append(0.0)
-        levels.append(step - sum(c * levels[-j] for j, c in enumerate(diff) if j and c))
+        steps.append(phi * steps[-1] + sphi * steps[-s] - phi * sphi * steps[-s - 1]
+                     + theta * errs[-1] + stheta * errs[-s] + theta * stheta * errs[-s - 1])
+        errs.append(np.zeros(count))
+        levels.append(steps[-1] - sum(k * levels[-j] for j, k in enumerate(diff) if j and k))
+    return np.column_stack(levels[n:]), c, sigma2
+
 
-    ar = _ar_poly(phi, sphi, d, big_d, s)
+def _arima_forecast(y: np.ndarray, horizon: int, order: tuple[int, int, int],
+                    seasonal_order: tuple[int, int, int, int], interval_width: float,
+                    clip: bool) -> pd.DataFrame:
+    """The forecast of one series with psi-weight bands; see ``_arima_points``."""
+    points, coefficients, variances = _arima_points(y[None, :], horizon, order, seasonal_order)
+    yhat, (phi, theta, sphi, stheta), sigma2 = points[0], coefficients[0], variances[0]
+    if not np.isfinite(sigma2):
+        raise FloatingPointError("non-finite fit")
+    s = seasonal_order[3]
+    ar, ma = _ar_poly(phi, sphi, order[1], seasonal_order[1], s), _ma_poly(theta, stheta, s)
     psi = np.zeros(horizon)
     psi[0] = 1.0
     for j in range(1, horizon):
         psi[j] = (ma[j] if j < len(ma) else 0.0) - sum(
             ar[i] * psi[j - i] for i in range(1, min(j, len(ar) - 1) + 1))
     half = _z(interval_width) * np.sqrt(sigma2 * np.cumsum(psi ** 2))
-    yhat = np.array(levels[len(y):])
     return _frame(yhat, yhat - half, yhat + half, clip)
 
 
+def sarima_points(y: np.ndarray, horizon: int) -> np.ndarray:
+    """Point forecasts of ``fit_sarima`` for series of one length, one a row; NaN where a fit fails."""
+    for seasonal_order in ((1, 1, 0, 52), (0, 0, 0, 52)):
+        try:
+            yhat, _, variance = _arima_points(y, horizon, (1, 1, 1), seasonal_order)
+        except ValueError:
+            continue
+        return np.where(np.isfinite(variance)[:, None], np.maximum(yhat, 0.0), np.nan)
+    return np.full((len(y), horizon), np.nan)
+
+
 def fit_sarima(history: pd.DataFrame, horizon: int, interval_width: float = 0.8,
                clip: bool = True, order: tuple[int, int, int] = (1, 1, 1),
                seasonal_order: tuple[int, int, int, int] = (1, 1, 0, 52)) -> pd.DataFrame:
@@ -309,6 +366,9 @@ def fit_sarima_exact(history: pd.DataFrame, horizon: int, interval_width: float
 FITTERS: dict[str, Fitter] = {"additive": fit_additive, "sarima": fit_sarima, "sarima_exact": fit_sarima_exact}
 
 
+#: Models that fit many series of one length at once.
+POINTS_OF_MANY = {"sarima": sarima_points}
+
 # Grouped execution -------------------------------------------------------------
 
 def _spread(series: DataFrame, key: str) -> DataFrame:
@@ -373,48 +433,60 @@ def _metrics(a: np.ndarray, f: np.ndarray) -> tuple:
 def cross_validate_grouped(series: DataFrame, models: list[str], initial_train_size: int,
                            horizon: int, step: int, max_folds: int | None, key: str, time: str,
                            value: str, interval_width: float = 0.8) -> DataFrame:
-    """Refit each fitted model on each fold of each series inside one pandas call per series.
+    """Refit each fitted model on each fold of each series.
 
-    Training rows are sliced in the worker, so folds never copy data through
-    the shuffle.  A failed fit keeps its row with NULL metrics and the error.
+    A row holds a whole series, and training values are sliced in the worker, so folds
+    never copy data through the shuffle.  Models in ``POINTS_OF_MANY`` fit the same fold of
+    many series at once.  A failed fit keeps its row with NULL metrics and the error.
     """
+    from ordercast.session import parallelism
     ktype = _key_type(series, key)
     schema = (f"{key} {ktype}, model string, fold_id int, train_end timestamp_ntz, "
               "test_start timestamp_ntz, test_end timestamp_ntz, train_size int, mape double, "
               "smape double, mae double, rmse double, error string")
     fitters = {m: FITTERS[m] for m in models}
+    together = {m: POINTS_OF_MANY[m] for m in models if m in POINTS_OF_MANY}
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(time).reset_index(drop=True)
-        weeks = pdf[time].to_numpy()
-        vals = pdf[value].to_numpy(dtype=float)
-        n = len(pdf)
-        rows = []
-        fold = 0
-        while initial_train_size + fold * step + horizon <= n and (
-                max_folds is None or fold < max_folds):
+    def score(keys: list, weeks: list[np.ndarray], vals: list[np.ndarray]) -> list[tuple]:
+        rows, fold = [], 0
+        while max_folds is None or fold < max_folds:
             size = initial_train_size + fold * step
-            hist = pd.DataFrame({"week": weeks[:size], "value": vals[:size]})
-            actual = vals[size:size + horizon]
-            for m, fitter in fitters.items():
-                err = None
-                try:
-                    fc = fitter(hist, horizon, interval_width=interval_width)
-                    mets = _metrics(actual, fc["yhat"].to_numpy(dtype=float))
-                except Exception as exc:
-                    mets, err = (None, None, None, None), f"{type(exc).__name__}: {exc}"
-                rows.append((pdf[key].iloc[0], m, fold, weeks[size - 1], weeks[size],
-                             weeks[size + horizon - 1], size, *mets, err))
+            long = [i for i, v in enumerate(vals) if size + horizon <= len(v)]
+            if not long:
+                break
+            train = np.array([vals[i][:size] for i in long])
+            points = {m: fit(train, horizon) for m, fit in together.items()}
+            for at, i in enumerate(long):
+                hist = pd.DataFrame({"week": weeks[i][:size], "value": vals[i][:size]})
+                for m, fitter in fitters.items():
+                    err = None
+                    try:
+                        yhat = points[m][at] if m in points else None
+                        if yhat is None or not np.isfinite(yhat).all():
+                            yhat = fitter(hist, horizon, interval_width=interval_width)["yhat"].to_numpy(dtype=float)
+                        mets = _metrics(vals[i][size:size + horizon], yhat)
+                    except Exception as exc:
+                        mets, err = (None, None, None, None), f"{type(exc).__name__}: {exc}"
+                    rows.append((keys[i], m, fold, weeks[i][size - 1], weeks[i][size],
+                                 weeks[i][size + horizon - 1], size, *mets, err))
             fold += 1
+        return rows
+
+    def run(batches):
         cols = [key, "model", "fold_id", "train_end", "test_start", "test_end", "train_size",
                 "mape", "smape", "mae", "rmse", "error"]
-        out = pd.DataFrame(rows, columns=cols)
-        for c in ("fold_id", "train_size"):
-            out[c] = out[c].astype("int32")
-        return out
-
-    src = _spread(series.select(key, time, value), key)
-    return src.groupBy(key).applyInPandas(run, schema)
+        for batch in batches:
+            for start in range(0, len(batch), 200):
+                part = batch.iloc[start:start + 200]
+                weeks = [np.array(x, dtype="datetime64[ns]") for x in part["weeks"]]
+                out = pd.DataFrame(score(part[key].tolist(), weeks,
+                                         [np.array(x, dtype=float) for x in part["vals"]]), columns=cols)
+                yield out.astype({"fold_id": "int32", "train_size": "int32"})
+
+    rows = F.array_sort(F.collect_list(F.struct(F.col(time).alias("week"), F.col(value).cast("double").alias("val"))))
+    whole = series.groupBy(key).agg(rows.alias("rows")).select(
+        key, F.col("rows.week").alias("weeks"), F.col("rows.val").alias("vals"))
+    return whole.repartition(parallelism(series.sparkSession)).mapInPandas(run, schema)
 
 
 def holdout_grouped(split: DataFrame, fitter: Fitter, key: str, time: str, value: str,

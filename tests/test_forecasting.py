@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import time
 
 import numpy as np
 import pandas as pd
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from ordercast.operators import backtest as bt
 from ordercast.operators import forecasting as fc
 from ordercast.operators import inventory as inv
-from ordercast.operators.models import fit_additive, fit_sarima
+from ordercast.operators.models import fit_additive, fit_sarima, sarima_points
 from ordercast.operators.series import fill_weekly_gaps
 from tests.rows import weekly
 
@@ -273,3 +274,17 @@ def test_fits_of_regularised_series_are_spread_over_tasks(spark):
     series = fill_weekly_gaps(weekly(spark, {k: [1.0, 2.0, 3.0] for k in range(40)}))
     tasks = {r.yhat for r in fc.forecast(series, task_number, 1).collect()}
     assert len(tasks) >= 8
+
+
+def test_series_fitted_together_match_single_fits_at_a_fraction_of_the_time():
+    rng = np.random.default_rng(8)
+    for n in (40, 130):  # without and with a season
+        y = 100 + np.cumsum(rng.standard_normal((200, n)), axis=1)
+        y[3, 5] = np.nan
+        begin = time.perf_counter()
+        alone = fit_sarima(pd.DataFrame({"week": range(n), "value": y[0]}), 4)["yhat"].to_numpy()
+        middle = time.perf_counter()
+        together = sarima_points(y, 4)
+        assert time.perf_counter() - middle < 50 * (middle - begin)
+        assert together[0] == pytest.approx(alone, rel=1e-9)
+        assert np.isnan(together[3]).all() and np.isfinite(np.delete(together, 3, axis=0)).all()
