@@ -5,14 +5,15 @@ from __future__ import annotations
 import random
 import re
 import string
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordercast.llm.common import add_columns
+from ordercast.llm.common import add_columns, slices
 
 #: In the order in which spans that start together are listed.
 KINDS = ("assign", "access", "hex", "random")
@@ -21,6 +22,7 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 _STRING = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
+_TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{4,}")
 _DIGIT, _LETTER, _WORD = re.compile(r"[0-9]"), re.compile(r"[A-Za-z]"), re.compile(r"[A-Za-z]+")
 _ALPHABETS = ("0123456789abcdef", string.ascii_letters + string.digits,
               string.ascii_letters + string.digits + "+/", string.ascii_uppercase + string.digits)
@@ -58,58 +60,77 @@ class RandomnessModel:
 
 
 def fit_randomness(secrets: list[str], ordinary: list[str]) -> RandomnessModel:
-    """First-order Markov models of two labelled samples of ASCII strings, compared."""
-    tables = []
-    for sample in (secrets, ordinary):
-        counts = np.full((128, 128), 0.05)
-        for text in sample:
-            codes = np.frombuffer(b"\0" + text.encode("ascii"), dtype=np.uint8)
-            np.add.at(counts, (codes[:-1], codes[1:]), 1)
-        tables.append(np.log(counts / counts.sum(axis=1, keepdims=True)))
-    return RandomnessModel(tables[0] - tables[1])
+    """First-order Markov models of two labelled sets of ASCII strings, compared."""
+    return _compare(_pairs(secrets), _pairs(ordinary))
 
 
-def learn_randomness(docs: DataFrame, texts: int = 1000, strings: int = 20_000,
-                     key: str = "doc_id", text: str = "text") -> RandomnessModel:
-    """Fit the models on strings from at most ``texts`` documents, chosen by a hash.
+def _pairs(strings: Iterable[str]) -> np.ndarray:
+    """How often each character (row; 0: a string's start) comes before each other one."""
+    codes = np.frombuffer("\0".join(["", *strings, ""]).encode("ascii"), dtype=np.uint8).astype(np.int64)
+    counts = np.bincount(128 * codes[:-1] + codes[1:], minlength=128 * 128).reshape(128, 128)
+    counts[:, 0] = 0
+    return counts
+
+
+def _compare(secret: np.ndarray, ordinary: np.ndarray) -> RandomnessModel:
+    shares = [np.log(c / c.sum(axis=1, keepdims=True)) for c in (secret + 0.05, ordinary + 0.05)]
+    return RandomnessModel(shares[0] - shares[1])
+
+
+def learn_randomness(docs: DataFrame, text: str = "text", weight: int = 20_000) -> RandomnessModel:
+    """Fit the models on the strings of all texts.
 
     Strings that a known shape matches are labelled secret, all others ordinary.  As
     few texts hold secrets, seeded random strings over the usual alphabets join them.
-    Long strings without digits are kept from the fit and set their own threshold.
+    Counts are scaled down to those of ``weight`` ordinary strings, so that the random ones
+    and pairs never seen weigh alike in collections of all sizes.  Long strings without
+    digits are kept from the fit and set their own threshold.
     """
-    ids = (docs.select(F.col(key).alias("__key")).orderBy(F.xxhash64("__key"), "__key").limit(texts))
-    sample = docs.select(F.col(key).alias("__key"), F.col(text).alias("text")).join(
-        F.broadcast(ids), "__key", "left_semi")
-    found = add_columns(sample, "secret array<string>, ordinary array<string>, plain array<string>",
-                        lambda: lambda batch: zip(*map(partial(_labelled, strings // texts), batch))
-                        if batch else ([], [], []), keep=[]).collect()
+    def count(batches):
+        found = np.zeros((2, 128, 128), dtype=np.int64)
+        for batch in slices(batches):
+            labelled = [_labelled(x) for x in batch.column(0).to_pylist()]
+            for kind in (0, 1):
+                found[kind] += _pairs(x for strings in labelled for x in strings[kind])
+        place = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(found.ravel()[place])], names=["place", "n"])
+
+    texts = docs.select(F.col(text).alias("text"))
+    counts = np.zeros(2 * 128 * 128)
+    for row in texts.mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).collect():
+        counts[row["place"]] = row["n"]
+    secret, ordinary = counts.reshape(2, 128, 128)
+    scale = min(1.0, weight / max(ordinary[0].sum(), 1.0))
     make = random.Random(7)
-    secrets = ["".join(make.choices(_ALPHABETS[i % 4], k=16 + i % 33)) for i in range(2000)]
-    model = fit_randomness(secrets + [x for row in found for x in row["secret"]],
-                           [x for row in found for x in row["ordinary"]])
-    return replace(model, plain_threshold=_above(
-        [model.plain_score(x) for x in {x for row in found for x in row["plain"]}], model.threshold))
+    made = ["".join(make.choices(_ALPHABETS[i % 4], k=16 + i % 33)) for i in range(2000)]
+    model = _compare(_pairs(made) + scale * secret, scale * ordinary)
+
+    plain = add_columns(texts, "plain array<string>", lambda: lambda batch: [[_labelled(x)[2] for x in batch]], keep=[])
+    scored = add_columns(plain.select(F.explode("plain").alias("text")).distinct(), "score double",
+                         lambda: lambda batch: [[round(model.plain_score(x), 2) for x in batch]], keep=[])
+    # Scores to two decimals are few, however many strings there are.
+    middle, high = (scored.groupBy("score").agg(F.count("*").alias("n"))
+                    .agg(F.percentile("score", [0.5, 0.95], F.col("n"))).first()[0] or (None, None))
+    return replace(model, plain_threshold=_above(middle, high, model.threshold))
 
 
-def _above(scores: list[float], least: float) -> float:
-    """A threshold clear of ordinary strings' scores, of which a few may be unknown secrets'."""
-    if not scores:
-        return least
-    middle, high = np.quantile(scores, [0.5, 0.95])
-    return max(least, float(2 * high - middle))
+def _above(middle: float | None, high: float | None, least: float) -> float:
+    """A threshold clear of ordinary strings' scores, of which a few may be unknown secrets',
+    from their median and 95th percentile."""
+    return least if middle is None else max(least, 2 * high - middle)
 
 
-def _labelled(most: int, text: str | None) -> tuple[list[str], list[str], list[str]]:
-    """A text's strings: secret, ordinary, and long ones without digits; of the last two
-    kinds ``most`` each at random places."""
+def _labelled(text: str | None) -> tuple[list[str], list[str], list[str]]:
+    """A text's strings: secret, ordinary, and long ones without digits."""
     text = text or ""
-    secret = [m[2] for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
-    words = [w for w in re.findall(r"[A-Za-z0-9+/_=-]{4,}", text) if not any(w in s for s in secret)
-             and not _HEX.search(w) and not _ACCESS.search(w)]
-    plain = [w for w in words if _STRING.fullmatch(w) and _LETTER.search(w) and not _DIGIT.search(w)]
-    words = [w for w in words if w not in plain]
-    draw = random.Random(len(text))
-    return secret, draw.sample(words, min(most, len(words))), draw.sample(plain, min(most, len(plain)))
+    secret = [m[2] for m in _ASSIGN.finditer(text) if len(m[2]) >= 6] if "=" in text or ":" in text else []
+    known = [{"start": a, "end": b} for a, _, b in sorted(known_spans(text))]
+    words = _TOKEN.findall(_cut(text, known, " ") if known else text)
+    plain = [w for w in words if len(w) >= 16 and _LETTER.search(w) and not _DIGIT.search(w)]
+    if plain:
+        left_out = set(plain)
+        words = [w for w in words if w not in left_out]
+    return secret, words, plain
 
 
 def known_spans(text: str) -> list[tuple[int, int, int]]:

@@ -124,6 +124,14 @@ def test_secrets(spark):
     assert find_secrets(documents(spark, []), learn_randomness(documents(spark, texts))).count() == 0
 
 
+def test_randomness_is_learned_from_all_texts(spark):
+    rng = random.Random(2)
+    texts = ["".join(rng.choices(string.ascii_letters, k=9)) + " word" for _ in range(1200)]
+    alone, joined = (learn_randomness(documents(spark, x)).log_ratio
+                     for x in (texts, [" ".join(texts[i:i + 3]) for i in range(0, 1200, 3)]))
+    assert np.allclose(alone, joined)
+
+
 def test_random_keys_without_digits(spark):
     # All keys here are made up for the test.
     rng = random.Random(5)
