phrase_collocations: count phrases in at most two hashing passes

Symptom: Every text was read and split five times, and phrases that the sample had proposed were counted by hash and then again by their words.
Evidence: At 0.51 GB the run took 826 CPU seconds a GB and shuffled 1,117 MB; two of the five passes only followed up longer phrases, at 55 s of task time for each pass.
Fix: Proposed phrases go straight to the count by words. One further pass counts all phrases that missed ones may open, instead of one pass for each length.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 1087 -> 734 s, shuffle 1.14 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 2.41 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 203 -> 170 MB; at 6 GB of input CPU 8874 -> 6404 s, shuffle 17.14 -> 13.72 GB, spill 0.00 -> 0.00 GB, read 36.14 -> 24.09 GB, longest task 58 -> 62 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 0.6 GB of input CPU 419 -> 357 s, shuffle 0.27 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 0.71 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 170 -> 135 MB.

@@ -34,26 +34,22 @@ def phrase_counts(docs: DataFrame, least: int = 30, longest: int = 4, share: flo
     phrases end at punctuation and line breaks.  Occurrences may overlap.
 
     A random ``share`` of the rows proposes frequent phrases.  One pass over all rows counts
-    these and their border: phrases that were not proposed but whose shorter parts all
-    were.  Where one from the border proves frequent, it is added and a further pass counts what
-    that opens, until nothing new is frequent.  These passes count 40-bit hashes, which can
-    only make a phrase look more frequent; the last one counts the words of what is left.
+    their border: phrases that were not proposed but whose shorter parts all were.  Where
+    one from the border proves frequent, a second pass counts every longer phrase that this may
+    make frequent.  These passes count 40-bit hashes, which can only make a phrase look more
+    frequent; the last one counts the words of all that was proposed or found.
     Sets of phrases are tables of ``slots`` bits, where a shared bit costs a needless count.
     """
     if not 1 <= longest <= 7:
         raise ValueError("longest must be 1 to 7")
     texts = docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.coalesce(text, F.lit("")).alias("text"))
-    known = _marks(_hashed(texts.sample(share, seed), max(2, int(least * share * 1.5)), longest, slots, None, None), slots)
-    before, frequent = None, np.zeros_like(known)
-    while True:
-        fresh = cut_lineage(_hashed(texts, least, longest, slots, before, known))
-        frequent |= _marks(fresh, slots)
-        missed = _marks(fresh.where(F.pmod("mark", F.lit(8)) < longest), slots) & ~known
-        if not missed.any():
-            break
-        before, known = known, known | missed
+    proposed = _marks(_hashed(texts.sample(share, seed), max(2, int(least * share * 1.5)), longest, slots), slots)
+    missed = cut_lineage(_hashed(texts, least, longest, slots, proposed))
+    frequent = proposed | _marks(missed, slots)
+    if not missed.where(F.pmod("mark", F.lit(8)) < longest).isEmpty():
+        frequent = frequent | _marks(_hashed(texts, least, longest, slots, frequent, proposed), slots)
     named = texts.mapInArrow(lambda batches: _by_block(batches, lambda lang, parts: _named_counts(
-        lang, _levels(lang, parts, longest, slots, frequent), frequent)), "lang string, phrase string, words int, n bigint")
+        lang, _levels(lang, parts, longest, slots, frequent))), "lang string, phrase string, words int, n bigint")
     return cut_lineage(named.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
                        .where((F.col("n") >= least) | (F.col("words") == 0)))
 
@@ -104,9 +100,9 @@ def _marks(phrases: DataFrame, slots: int) -> np.ndarray:
     return marks
 
 
-def _hashed(texts: DataFrame, least: int, longest: int, slots: int, before: np.ndarray | None,
-            known: np.ndarray | None) -> DataFrame:
-    """(mark, n) of the phrases whose parts ``known`` marks, less those that ``before`` marks.
+def _hashed(texts: DataFrame, least: int, longest: int, slots: int, known: np.ndarray | None = None,
+            before: np.ndarray | None = None) -> DataFrame:
+    """(mark, n) of the phrases that :func:`_levels` finds, less those known or counted before.
 
     Only marks that occur ``least`` times or more.  The last three bits of a mark are the number
     of words.  Most phrases of a block occur once there, so their hashes travel sorted and packed,
@@ -116,7 +112,7 @@ def _hashed(texts: DataFrame, least: int, longest: int, slots: int, before: np.n
 
     def count(lang, parts):
         for level in _levels(lang, parts, longest, slots, known, before):
-            new = np.flatnonzero(~level.old & (level.times > 0))
+            new = np.flatnonzero(~level.known & ~level.old & (level.times > 0))
             hashes = (level.marks[new] >> np.uint64(24)).astype(np.int64)
             order = np.argsort(hashes)
             hashes, times = hashes[order], level.times[new[order]]
@@ -186,7 +182,7 @@ class Level:
     """The different phrases of one length in a block; ``head`` and ``last`` make up each one.
 
     ``head`` is the phrase of the level before that it starts with and ``last`` its last word.
-    ``old`` tells which ones an earlier pass has counted.
+    ``known`` tells which ones are marked as frequent and ``old`` which an earlier pass has counted.
     """
     words: int
     vocabulary: pa.Array
@@ -194,6 +190,7 @@ class Level:
     last: np.ndarray
     marks: np.ndarray
     times: np.ndarray
+    known: np.ndarray
     old: np.ndarray
 
 
@@ -202,7 +199,10 @@ def _levels(lang: str, texts: list[bytes], longest: int, slots: int, known: np.n
     """Counts of one block's phrases whose parts are marked in ``known``, from single words on.
 
     Without ``known``, a phrase is counted if both of its shorter parts occur twice here.
+    ``before`` is what was known in an earlier pass.  Parts that it did not count may be
+    frequent too, so phrases are counted with them as if they were.
     """
+    in_known = lambda marks: np.zeros(len(marks), bool) if known is None else marked(known, marks, slots)
     joined = b"\n".join(texts).replace(b"\n", b" \n ")
     tokens = pc.split_pattern(pa.array([joined], pa.large_binary()), b" ").flatten().dictionary_encode()
     words, code = tokens.dictionary, tokens.indices.to_numpy()  # 32-bit: half the memory
@@ -212,11 +212,13 @@ def _levels(lang: str, texts: list[bytes], longest: int, slots: int, known: np.n
     mark_words = np.fromiter(map(partial(xxhash.xxh64_intdigest, seed=seed), words.to_numpy(zero_copy_only=False)), np.uint64)
     spot = np.where(code == stop, np.int32(-1), code)
     level = Level(1, words, np.arange(len(words)), np.arange(len(words)), mark_words,
-                  np.bincount(spot[spot >= 0], minlength=len(words)), np.full(len(words), before is not None))
+                  np.bincount(spot[spot >= 0], minlength=len(words)), in_known(mark_words),
+                  np.full(len(words), before is not None))
     while True:
         yield level
-        opens = level.times > 1 if known is None else marked(known, level.marks, slots)
-        old = level.old & marked(before, level.marks, slots) if before is not None else level.old
+        opens, old = level.times > 1 if known is None else level.known, level.old
+        if before is not None:
+            opens, old = opens | ~old, old & marked(before, level.marks, slots)
         left, right = spot[:-1], spot[1:]
         usable = (spot >= 0) & opens[spot]
         at = np.flatnonzero(usable[:-1] & usable[1:])
@@ -228,9 +230,9 @@ def _levels(lang: str, texts: list[bytes], longest: int, slots: int, known: np.n
         head, last = np.divmod(pairs, len(words))
         spot = np.full(len(left), -1, dtype=np.int32)
         spot[at] = ids
-        level = Level(level.words + 1, words, head, last,
-                      level.marks[head] * np.uint64(0x9E3779B97F4A7C15) + mark_words[last],
-                      np.bincount(ids, minlength=len(pairs)), old[head] & old[tail])
+        marks = level.marks[head] * np.uint64(0x9E3779B97F4A7C15) + mark_words[last]
+        level = Level(level.words + 1, words, head, last, marks, np.bincount(ids, minlength=len(pairs)),
+                      in_known(marks), old[head] & old[tail])
 
 
 def marked(bits: np.ndarray, marks: np.ndarray, slots: int) -> np.ndarray:
@@ -239,8 +241,8 @@ def marked(bits: np.ndarray, marks: np.ndarray, slots: int) -> np.ndarray:
     return bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 > 0
 
 
-def _named_counts(lang: str, levels: Iterator[Level], frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Counts of the phrases in ``frequent`` with their words, after one of all words."""
+def _named_counts(lang: str, levels: Iterator[Level]) -> Iterator[pa.RecordBatch]:
+    """Counts of the known phrases with their words, after one of all words."""
     def rows(names, words, times):
         return pa.RecordBatch.from_arrays(
             [pa.array([lang] * len(names), pa.string()), names.cast(pa.string()),
@@ -253,5 +255,5 @@ def _named_counts(lang: str, levels: Iterator[Level], frequent: np.ndarray) -> I
         else:
             names = pc.binary_join_element_wise(names.take(pa.array(level.head)),
                                                 level.vocabulary.take(pa.array(level.last)), space)
-        own = np.flatnonzero(marked(frequent, level.marks, 8 * len(frequent)) & (level.times > 0))
+        own = np.flatnonzero(level.known & (level.times > 0))
         yield rows(names.take(pa.array(own)), level.words, level.times[own])

@@ -63,6 +63,18 @@ def test_equals_counting_everything(spark, monkeypatch, share, block):
     assert found == expected(rows, 12, 40)
 
 
+def test_two_passes_find_what_the_sample_missed(spark, monkeypatch):
+    """However long the phrases are that open only once their words prove frequent."""
+    passes, hashed = [], phrases._hashed
+    monkeypatch.setattr(phrases, "_hashed", lambda *args: passes.append(args) or hashed(*args))
+    rows = [("en", f"one two three four five w{i}") for i in range(40)] + [(None, None), ("en", "")]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    counts = phrase_counts(docs, share=0.0, slots=1 << 15).where("words > 0").collect()
+    assert {(r["phrase"], r["n"]) for r in counts} == {
+        (" ".join("one two three four five".split()[i:i + size]), 40) for size in range(1, 5) for i in range(6 - size)}
+    assert len(passes) <= 3
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "lang string, text string")
     assert collocations(phrase_counts(docs)).collect() == []
