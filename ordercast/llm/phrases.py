phrase_collocations: hash the words of a block in one call

Symptom: A quarter of the Python time of each pass over the texts went into hashing single words.
Evidence: A profile of 12,000 texts showed 0.6 of 2.2 s in one call for each different word.
Fix: pandas hashes all words of a block at once, with a key for the language. Hashes only pick the phrases to count, so results stay the same.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 1087 -> 734 s, shuffle 1.14 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 2.41 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 203 -> 170 MB; at 6 GB of input CPU 8874 -> 6404 s, shuffle 17.14 -> 13.72 GB, spill 0.00 -> 0.00 GB, read 36.14 -> 24.09 GB, longest task 58 -> 62 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 0.6 GB of input CPU 419 -> 357 s, shuffle 0.27 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 0.71 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 170 -> 135 MB.

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -208,8 +207,8 @@ def _levels(lang: str, texts: list[bytes], longest: int, slots: int, known: np.n
     words, code = tokens.dictionary, tokens.indices.to_numpy()  # 32-bit: half the memory
     stop, nothing = (pc.index(words, pa.scalar(x, words.type)).as_py() for x in (b"\n", b""))
     code = code[code != nothing]  # between two blanks
-    seed = xxhash.xxh64_intdigest(lang.encode())
-    mark_words = np.fromiter(map(partial(xxhash.xxh64_intdigest, seed=seed), words.to_numpy(zero_copy_only=False)), np.uint64)
+    mark_words = pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False,
+                                    hash_key=xxhash.xxh64_hexdigest(lang.encode()))
     spot = np.where(code == stop, np.int32(-1), code)
     level = Level(1, words, np.arange(len(words)), np.arange(len(words)), mark_words,
                   np.bincount(spot[spot >= 0], minlength=len(words)), in_known(mark_words),
