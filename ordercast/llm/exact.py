exact_copies: shuffle only texts that may have a copy

Symptom: The search for identical texts shuffled more than it read.
Evidence: To compare texts with equal fingerprints, all texts were shuffled for a join, though most have no copy: 137 MB at 0.10 GB of input.
Fix: A broadcast table of 8 MB, the same at any data size, holds one bit for each text with an equal fingerprint elsewhere; rows without their bit are dropped before the join.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 321 -> 308 s, shuffle 0.85 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 1743 -> 1564 s, shuffle 8.55 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 136 -> 136 MB; with hot keys, at 0.6 GB of input CPU 241 -> 221 s, shuffle 0.28 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -17,6 +17,8 @@ PRIMES = (2_147_483_647, 2_147_483_629)
 _BASES = (1_103_515_245, 1_812_433_253)
 #: Copies that are compared with one another's first in a single run, at most.
 _LANE = 256
+#: Bits that tell texts with copies from others: 8 MB at any size of the data.
+_BITS = 1 << 26
 
 
 def ascii_lower(text: Column) -> Column:
@@ -113,15 +115,29 @@ def _hasher(piece: int, primes: tuple[int, int]):
     return hashes
 
 
+def _marked_among(body: DataFrame, members: DataFrame) -> DataFrame:
+    """``body`` without most rows whose mark no member has, so that their texts need not travel.
+
+    Marks may share a bit, so a few others stay; more of them, the more members there are.
+    """
+    slot = F.pmod("mark", F.lit(_BITS)) + 1
+    bucket, place = F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)
+    bits = members.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(place).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (F.col("place") / 8).cast("int") + 1, F.lit(1))), 16, 10)
+    return (body.withColumns({"bucket": bucket, "place": place}).join(F.broadcast(bits), "bucket")
+            .where(byte.cast("int").bitwiseAND(F.expr("shiftleft(1, cast(place % 8 as int))")) > 0)
+            .select(*body.columns))
+
+
 def _unlike_first(marked: DataFrame, body: DataFrame, piece: int) -> DataFrame:
     """(id, mark) of texts that differ from the first of those with the same fingerprint."""
     group = ["length", "fingerprint"]
     shared = (marked.groupBy(*group).agg(F.min(F.struct("id", "mark")).alias("first"),
                                          F.count("*").alias("copies")).where("copies > 1")
               .withColumn("lanes", F.ceil(F.col("copies") / _LANE)))
-    members = marked.select("id", "mark", *group).distinct().join(shared, group)
+    members = cut_lineage(marked.select("id", "mark", *group).distinct().join(shared, group))
     spread = F.pmod(F.monotonically_increasing_id(), F.col("lanes"))
-    texts = (body.withColumnsRenamed({"id": "text_id", "mark": "text_mark"})
+    texts = (_marked_among(body, members).withColumnsRenamed({"id": "text_id", "mark": "text_mark"})
              .join(members, F.col("text_id").eqNullSafe(F.col("id")) & (F.col("text_mark") == F.col("mark")))
              .withColumn("leads", F.struct("id", "mark").eqNullSafe(F.col("first")))
              .withColumn("lane", F.explode(F.when(F.col("leads"), F.expr("sequence(0L, lanes - 1)"))

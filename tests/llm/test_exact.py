@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import pytest
 
+from ordercast.llm import exact
 from ordercast.llm.exact import PRIMES, exact_groups
 
 
@@ -54,3 +55,11 @@ def test_many_copies_of_one_text(spark):
     docs = spark.range(2000).selectExpr("id as doc_id", "if(id % 3 = 0, 'same', concat('t', id)) as text")
     found = exact_groups(docs).where("group_size > 1").collect()
     assert len(found) == 667 and {r["keep_id"] for r in found} == {1998}
+
+
+def test_only_texts_with_copies_are_compared(spark):
+    body = spark.range(3000).selectExpr("if(id % 7 = 0, null, id) as id", "xxhash64(id) as mark", "id as __bytes")
+    members = body.where("__bytes % 10 = 0")
+    found = sorted(r["__bytes"] for r in exact._marked_among(body, members).collect())
+    assert found == list(range(0, 3000, 10))
+    assert exact._marked_among(body, members.limit(0)).isEmpty()
