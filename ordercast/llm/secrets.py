document_secrets: learn the randomness model in one reading of the texts

Symptom: Finding secrets took most of its CPU in Python, which went over every text three times.
Evidence: Two of the three passes ran the same search for strings on each text, one to count pairs of characters and one to collect long strings without digits: 409 CPU seconds a GB at 0.10 GB of input.
Fix: One pass returns both; the distinct strings are stored and scored once the model is fitted.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 391 -> 238 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.21 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 68 -> 36 MB; at 6 GB of input CPU 2697 -> 2072 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 18.09 -> 12.07 GB, longest task 29 -> 28 s, peak JVM execution memory of a task 72 -> 42 MB; with hot keys, at 0.6 GB of input CPU 181 -> 175 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.35 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 68 -> 34 MB.

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordercast.llm.common import add_columns, slices
+from ordercast.llm.common import add_columns, cut_lineage, slices
 
 #: In the order in which spans that start together are listed.
 KINDS = ("assign", "access", "hex", "random")
@@ -86,18 +86,26 @@ def learn_randomness(docs: DataFrame, text: str = "text", weight: int = 20_000)
     and pairs never seen weigh alike in collections of all sizes.  Long strings without
     digits are kept from the fit and set their own threshold.
     """
+    names = ["place", "plain", "n"]
+
     def count(batches):
         found = np.zeros((2, 128, 128), dtype=np.int64)
         for batch in slices(batches):
             labelled = [_labelled(x) for x in batch.column(0).to_pylist()]
             for kind in (0, 1):
                 found[kind] += _pairs(x for strings in labelled for x in strings[kind])
+            plain = pa.array({x for strings in labelled for x in strings[2]}, pa.string())
+            yield pa.RecordBatch.from_arrays([pa.nulls(len(plain), pa.int64()), plain, pa.nulls(len(plain), pa.int64())], names)
         place = np.flatnonzero(found)
-        yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(found.ravel()[place])], names=["place", "n"])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(place), pa.nulls(len(place), pa.string()), pa.array(found.ravel()[place])], names)
 
     texts = docs.select(F.col(text).alias("text"))
+    # Pairs and long strings without digits come from one reading of the texts.
+    read = cut_lineage(texts.mapInArrow(count, "place long, plain string, n long")
+                       .groupBy("place", "plain").agg(F.sum("n").alias("n")))
     counts = np.zeros(2 * 128 * 128)
-    for row in texts.mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).collect():
+    for row in read.where("place is not null").collect():
         counts[row["place"]] = row["n"]
     secret, ordinary = counts.reshape(2, 128, 128)
     scale = min(1.0, weight / max(ordinary[0].sum(), 1.0))
@@ -105,8 +113,7 @@ def learn_randomness(docs: DataFrame, text: str = "text", weight: int = 20_000)
     made = ["".join(make.choices(_ALPHABETS[i % 4], k=16 + i % 33)) for i in range(2000)]
     model = _compare(_pairs(made) + scale * secret, scale * ordinary)
 
-    plain = add_columns(texts, "plain array<string>", lambda: lambda batch: [[_labelled(x)[2] for x in batch]], keep=[])
-    scored = add_columns(plain.select(F.explode("plain").alias("text")).distinct(), "score double",
+    scored = add_columns(read.where("plain is not null").select(F.col("plain").alias("text")), "score double",
                          lambda: lambda batch: [[round(model.plain_score(x), 2) for x in batch]], keep=[])
     # Scores to two decimals are few, however many strings there are.
     middle, high = (scored.groupBy("score").agg(F.count("*").alias("n"))

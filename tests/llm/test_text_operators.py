@@ -132,6 +132,21 @@ def test_randomness_is_learned_from_all_texts(spark):
     assert np.allclose(alone, joined)
 
 
+def test_randomness_reads_each_text_once(spark):
+    """Null, empty and repeated texts are read like all others."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    texts = ["an ordinarylongstringhere", "an ordinarylongstringhere", "src/main/resources/words", None, ""] * 8
+    docs = documents(spark, texts).select("text").mapInArrow(counted, "text string")
+    assert learn_randomness(docs).plain_threshold >= 12
+    assert read.value == len(texts)
+
+
 def test_random_keys_without_digits(spark):
     # All keys here are made up for the test.
     rng = random.Random(5)
